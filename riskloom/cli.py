@@ -110,15 +110,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def job_options(arguments: argparse.Namespace) -> dict[str, object]:
+    """The keyword arguments of the chosen job: its defaults, changed by the options given."""
+    defaults = _defaults(jobs()[arguments.job])
+    return {name: _value(name, default, vars(arguments)) for name, default in defaults.items()}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 
-    job = jobs()[arguments.job]
-    options = {name: _value(name, old, vars(arguments)) for name, old in _defaults(job).items()}
+    options = job_options(arguments)
     spark = build_session()
-    result = job(spark, arguments.data_dir, **options)
+    result = jobs()[arguments.job](spark, arguments.data_dir, **options)
     if arguments.result_dir:
         Folder(spark, arguments.result_dir).write(f"{arguments.job}.parquet", result)
     else:

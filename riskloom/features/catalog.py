@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import FRACTIONAL_STATISTICS, STATISTICS
-from riskloom.functions.values import quoted
+from riskloom.functions.values import present, quoted
 from riskloom.operators.reshape import pivot_values, union_all
 from riskloom.sources.folders import Folder
 from riskloom.sources.schemas import CONTACT_LOGS, LOGS, WEB_MEASURES
@@ -40,7 +40,7 @@ def coded_rows(logs: Mapping[str, DataFrame], *carried: str) -> DataFrame:
         return logs[log].unpivot(["uid", *carried], blocks, "block", "code")
 
     coded = union_all(of_log(log) for log in CONTACT_LOGS if log in logs)
-    return coded.where(F.isnotnull("uid") & F.isnotnull("code"))
+    return coded.where(present("uid", "code"))
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class Catalog:
     def names(self, logs: Sequence[str] = LOGS) -> list[str]:
         return [feature.name for feature in self.features(logs)]
 
-    def present(self, table: DataFrame, stored: Catalog, logs: Sequence[str] = LOGS) -> DataFrame:
+    def conform(self, table: DataFrame, stored: Catalog, logs: Sequence[str] = LOGS) -> DataFrame:
         """Show a table that has a column for every code in its data in this catalog's columns.
 
         A code that the table lacks was never used: it counts 0 for users with any code in that

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,13 +15,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def lookup(column: str, values: Mapping[object, object]) -> Column:
     """Translate a column by a short dictionary; values that it lacks become null."""
     source = F.col(column)
-    cases = F
-    for key, value in values.items():
-        cases = cases.when(source == key, value)
-    return cases
+    return F.coalesce(*[F.when(source == key, value) for key, value in values.items()])
 
 
 def double_array(columns: Sequence[str]) -> Column:

@@ -132,7 +132,7 @@ class Learner:
         if self.balancing == "oversampled":
             points, n_rows = oversample(points), 2 * max(counts)
         weight = counts.weight() if self.balancing == "weighted" else F.lit(1.0)
-        matrix = _training_matrix(points.select("label", weight.alias("weight"), "features"), n_rows)
+        matrix = _training_matrix(points.withColumn("weight", weight), n_rows)
         return RiskModel(encoding, self.settings.estimator(n_rows).fit(matrix))
 
 
@@ -145,6 +145,7 @@ def _training_matrix(points: DataFrame, n_rows: int) -> DataFrame:
         math.ceil(n_rows / _MOST_ROWS_PER_TASK),
         min(math.ceil(n_rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
     )
+    dealt = points.select("label", "weight", "features").repartition(tasks)
     # A fixed order within each task keeps sums, and with them tied splits, the same between runs.
-    dealt = points.repartition(tasks).sortWithinPartitions("label", "features")
-    return dealt.withColumn("features", array_to_vector("features"))
+    ordered = dealt.sortWithinPartitions("label", "features")
+    return ordered.withColumn("features", array_to_vector("features"))

@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import quoted
+from riskloom.operators.reshape import to_cells
 
 # Features derive from 64-bit integers, so these lie beyond every value that one can take.
 LOW_FILL = -1e30
 HIGH_FILL = 1e30
 
+# Digits of 24 bits cover 64-bit integers and 14 decimals, and their sums fit for 5e11 rows.
+_DIGIT = 2.0**24
+_DIGIT_UNITS = [_DIGIT**power for power in range(-2, 3)]
+
 
 def feature_means(table: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """The mean of every feature that has a value; features without any are left out.
+    """The mean of every feature that has a value, in order; features without any are left out.
 
-    The sums are decimal, so the means come out the same however the table is partitioned. That
-    keeps distances, neighbours and synthetic rows repeatable.
+    A sum of doubles changes in its last bits with the partitioning, which would be enough to
+    change tied neighbours and with them the synthetic rows. So values are split into fixed-point
+    digits, and those are added up as integers.
     """
-    columns = [quoted(feature) for feature in features]
-    sums = ", ".join(f"sum(cast({column} AS decimal(38, 14)))" for column in columns)
-    counts = ", ".join(f"count({column})" for column in columns)
-    found = table.selectExpr(f"array({sums})", f"array({counts})").first()
+    cells = to_cells(table, [], features).where(F.isnotnull("value"))
+    digit_sums = [F.sum((F.col("value") / unit % _DIGIT).cast("bigint")) for unit in _DIGIT_UNITS]
+    totals = cells.groupBy("position").agg(F.count("*"), *digit_sums).collect()
     return {
-        feature: float(Fraction(total) / count)
-        for feature, total, count in zip(features, *found)
-        if count
+        features[position - 1]: math.fsum(map(mul, sums, _DIGIT_UNITS)) / count
+        for position, count, *sums in sorted(totals)
     }
 
 

@@ -53,9 +53,9 @@ def nearest_neighbours(
     # Only the first k + 1 copies of a point can be anyone's neighbour. Spark applies this limit
     # before the shuffle too, so a flood of copies never meets in one task.
     copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    in_root = points.withColumns({"copy_no": copy_no, "cell": F.lit("")})
     leading, crowded_points = materialize_counted(
-        points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1),
-        F.col("copy_no") == k + 1,
+        in_root.where(F.col("copy_no") <= k + 1), F.col("copy_no") == k + 1
     )
     pairs = _candidate_pairs(leading.drop("copy_no"), k, slack, cell_points)
     if crowded_points:
@@ -85,11 +85,11 @@ def _candidate_pairs(points: DataFrame, k: int, slack: float, cell_points: int)
     bounds = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
     # A cell with too few points gives no bound, but the box that it was cut from holds enough.
     radius = F.coalesce(F.col("bound") / (1 + slack), F.col("parent_diagonal")) * _ROUNDING_MARGIN
-    visits = members.join(bounds, "id", "left").select(
-        "id", "point", radius.alias("radius"), F.col("cell").alias("home"), F.lit("").alias("cell")
-    )
-    for boxes in levels:
-        children = boxes.select("cell", "low", "high", _parent_cell().alias("parent"))
+    # The descent is heavy on arithmetic for its few bytes, so it is spread over all cores.
+    spread = members.repartition(_shuffle_partitions(members), "id").join(bounds, "id", "left")
+    visits = spread.withColumns({"radius": radius, "home": F.col("cell"), "cell": _ancestor(0)})
+    for depth, boxes in enumerate(levels):
+        children = boxes.select("cell", "low", "high", _ancestor(depth).alias("parent"))
         in_reach = _distance_to_box() <= F.col("radius")
         visits = visits.withColumnRenamed("cell", "parent").join(children, "parent").where(in_reach)
         visits = visits.select("id", "point", "radius", "home", "cell")
@@ -107,7 +107,7 @@ def _build_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, list[D
     A cell is named by its path from the root, one digit per level. A cell that is small enough
     passes down whole as child 0, so all paths end up equally long.
     """
-    members = points.withColumns({"cell": F.lit(""), "parent_diagonal": F.lit(float("inf"))})
+    members = points.withColumn("parent_diagonal", F.lit(float("inf")))
     levels = []
     while True:
         boxes = broadcast_if_small(_bounding_boxes(members))
@@ -161,8 +161,12 @@ def _split_cells(members: DataFrame, overfull: DataFrame) -> DataFrame:
     )
 
 
-def _parent_cell() -> Column:
-    return F.left("cell", F.length("cell") - 1)
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _ancestor(depth: int) -> Column:
+    return F.substring("cell", 1, depth)
 
 
 def _length(vector: Column) -> Column:

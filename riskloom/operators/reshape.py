@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.values import double_array
+from riskloom.functions.values import double_array, present, quoted
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -71,20 +71,18 @@ def pivot_values(values: DataFrame) -> list[Row]:
 
 def category_counts(rows: DataFrame, *columns: str) -> DataFrame:
     """``n_rows`` per combination of the columns; rows with a null in any of them are left out."""
-    return rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    return rows.where(present(*columns)).groupBy(*columns).agg(F.count("*").alias("n_rows"))
 
 
-def pivot_counts(rows: DataFrame, key: str, category: str, values: Sequence[object]) -> DataFrame:
-    """Per key, its ``n_rows`` with one of the values and an array of ``counts``, one per value.
+def pivot_counts(
+    rows: DataFrame, key: str, category: str, columns: Mapping[object, str]
+) -> DataFrame:
+    """Per key with any category, its rows for each value; ``columns`` maps values to names.
 
-    Only cells that occur are shuffled; the zeros are filled in afterwards. A key collects at
-    most one entry per value, however many rows it has.
+    Only cells that occur are shuffled. They are spread out, and the zeros filled in, afterwards.
     """
-    wanted = F.lit(list(values)).cast(f"array<{rows.schema[category].dataType.simpleString()}>")
-    cells = category_counts(rows.where(F.col(category).isin(*values)), key, category)
-    sparse = cells.groupBy(key).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.map_from_entries(F.collect_list(F.struct(category, "n_rows"))).alias("cells"),
-    )
-    dense = F.transform(wanted, lambda value: F.coalesce(F.try_element_at("cells", value), F.lit(0)))
-    return sparse.select(key, "n_rows", dense.alias("counts"))
+    cells = category_counts(rows, key, category).repartition(key)
+    spread = cells.groupBy(key).pivot(category, list(columns)).sum("n_rows")
+    numbered = spread.toDF(key, *[f"_{index}" for index in range(len(columns))])
+    counts = [f"coalesce(_{i}, 0) AS {quoted(name)}" for i, name in enumerate(columns.values())]
+    return numbered.selectExpr(key, *counts)

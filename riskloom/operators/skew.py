@@ -64,7 +64,8 @@ class HotKeys:
             return cls()
         rate = min(1.0, _PROBE_ROWS / limit)
         probe = rows.select(F.col(key).alias("_hot_key")).sample(fraction=rate, seed=0)
-        sizes = probe.groupBy("_hot_key").agg(F.ceil(F.count("*") / (rate * limit)).alias("_pieces"))
+        needed = F.ceil(F.count("*") / (rate * limit))
+        sizes = probe.groupBy("_hot_key").agg(needed.alias("_pieces"))
         pieces, any_found = _measured_side(sizes.where(F.col("_pieces") > 1))
         return cls(pieces if any_found else None)
 

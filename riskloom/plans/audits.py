@@ -5,52 +5,60 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.blocks import both_splits, training_rows
 from riskloom.features.catalog import STANDARD_FEATURES
 from riskloom.functions.clock import is_date, is_time
-from riskloom.functions.scores import has_label
 from riskloom.functions.values import rounded
 from riskloom.operators.correlation import pairwise_correlation
 from riskloom.operators.metrics import class_tally, ranked_totals
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.reshape import name_list, small_table, stack, to_cells
+from riskloom.operators.reshape import name_list, small_table, stack, to_cells, union_all
 from riskloom.sources.inputs import Delivery
 from riskloom.sources.schemas import DELIVERY_TABLES, LOG_TABLES, LOGS, SIDES, WEB_MEASURES
 
 # Feature values are ranked at this many decimals, so that rounding noise does not break ties.
 RANKED_DECIMALS = 6
 
-_WHOLE_ROW = "*"
+# Every input column. Cells carry their column's place in this list, which is cheap to group by.
+_INPUT_COLUMNS = [(table, column) for table, names in DELIVERY_TABLES.items() for column in names]
 
 
-def _is_invalid(column: str) -> Column:
-    """Whether a value breaks the rule of its column; never true for a missing value."""
-    if column == "label":
-        return ~has_label()
-    if column in ("start_time", "end_time"):
-        return ~is_time(column)
-    if column == "date":
-        return ~is_date(column)
-    if column in WEB_MEASURES:
-        return F.col(column) < 0
-    return F.lit(False)
+def _cells(name: str, table: DataFrame) -> DataFrame:
+    """One row per cell, so that all columns are counted in a single scan and shuffle."""
 
-
-def _checked_cells(table: DataFrame) -> DataFrame:
-    """One row per cell, and one for the whole row, so that all are counted in a single scan."""
-
-    def cell(name: str, columns: list[str]) -> Column:
+    def cell(column: str, kind: str) -> Column:
+        text, number = (F.col(column), None) if kind == "string" else (None, F.col(column))
         return F.struct(
-            F.lit(name).alias("column_name"),
-            F.array(*[F.col(column).cast("string") for column in columns]).alias("content"),
-            _is_invalid(name).alias("invalid"),
+            F.lit(_INPUT_COLUMNS.index((name, column))).alias("place"),
+            F.lit(text).cast("string").alias("text"),
+            F.lit(number).cast("bigint").alias("number"),
         )
 
-    cells = [cell(column, [column]) for column in table.columns]
-    return table.select(F.inline(F.array(*cells, cell(_WHOLE_ROW, table.columns))))
+    return table.select(F.inline(F.array(*[cell(*column) for column in table.dtypes])))
+
+
+def _is_invalid() -> Column:
+    """Whether a cell breaks the rule of its column; never true for a missing value."""
+
+    def is_in(*columns: str) -> Column:
+        places = [place for place, (_, name) in enumerate(_INPUT_COLUMNS) if name in columns]
+        return F.col("place").isin(places)
+
+    return (
+        F.when(is_in("label"), ~F.col("number").isin(0, 1))
+        .when(is_in("start_time", "end_time"), ~is_time("text"))
+        .when(is_in("date"), ~is_date("text"))
+        .when(is_in(*WEB_MEASURES), F.col("number") < 0)
+    )
+
+
+def _table_size(table: DataFrame) -> DataFrame:
+    distinct_rows = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    n_rows = F.sum("copies")
+    return distinct_rows.agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("repeated_rows"))
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,26 +67,23 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Labels must be 0 or 1, times and dates well formed, and web measures not negative.
     """
     delivery = Delivery.read(spark, data_dir)
-    keys, copies = ["table_name", "column_name"], F.col("copies")
-    cells = {name: _checked_cells(delivery.table(name)) for name in DELIVERY_TABLES}
-    missing = F.col("content")[0].isNull()
+    tables = {name: delivery.table(name) for name in DELIVERY_TABLES}
+    sizes = stack({name: _table_size(rows) for name, rows in tables.items()}, "table_name")
+    missing, copies = F.isnull("text") & F.isnull("number"), F.col("copies")
     counts = (
-        stack(cells, "table_name")
-        .groupBy(*keys, "content", "invalid")
+        union_all(_cells(name, rows) for name, rows in tables.items())
+        .groupBy("place", "text", "number")
         .agg(F.count("*").alias("copies"))
-        .groupBy(*keys)
+        .groupBy("place")
         .agg(
-            F.sum(copies).alias("n_rows"),
-            F.sum(F.when(F.col("column_name") == _WHOLE_ROW, copies - 1)).alias("repeated_rows"),
             F.sum(F.when(missing, copies)).alias("null_values"),
             F.count_if(~missing).alias("distinct_values"),
-            F.sum(F.when(F.col("invalid"), copies)).alias("invalid_values"),
+            F.sum(F.when(_is_invalid(), copies)).alias("invalid_values"),
         )
-        .withColumn("repeated_rows", F.max("repeated_rows").over(Window.partitionBy("table_name")))
     )
-    declared = [(name, column) for name, columns in DELIVERY_TABLES.items() for column in columns]
-    report = small_table(spark, declared, "table_name string, column_name string")
-    return report.join(counts, keys, "left").fillna(0)
+    declared = [(place, *names) for place, names in enumerate(_INPUT_COLUMNS)]
+    report = small_table(spark, declared, "place int, table_name string, column_name string")
+    return report.join(sizes, "table_name").join(counts, "place", "left").drop("place").fillna(0)
 
 
 def _rows_per_user(delivery: Delivery) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.features.blocks import web_summary
 from riskloom.functions.aggregates import total
 from riskloom.functions.clock import SECONDS_PER_DAY, day_of, hour_of, seconds_of
-from riskloom.functions.values import quotient
+from riskloom.functions.values import present, quotient
 from riskloom.operators.reshape import category_counts, pivot_counts, union_all
 from riskloom.operators.summary import Summary, summarise
 from riskloom.sources.inputs import Delivery
@@ -51,8 +51,8 @@ def _gap_counts(starts: DataFrame) -> DataFrame:
     days = starts.groupBy("uid", "day_no").agg(
         F.min("second").alias("first"), F.max("second").alias("last")
     )
-    day_before = F.lag("last").over(Window.partitionBy("uid").orderBy("day_no"))
-    between_days = days.select("uid", (F.col("first") - day_before).alias("gap"), F.lit(1).alias("n"))
+    overnight = F.col("first") - F.lag("last").over(Window.partitionBy("uid").orderBy("day_no"))
+    between_days = days.select("uid", overnight.alias("gap"), F.lit(1).alias("n"))
     same_second = starts.where(F.col("n_rows") > 1).select(
         "uid", F.lit(0).alias("gap"), (F.col("n_rows") - 1).alias("n")
     )
@@ -88,13 +88,14 @@ def hourly_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's calls and messages by hour of the day, and find the busiest hour."""
     contacts = Delivery.read(spark, data_dir).contacts("uid", "start_time")
     slot = hour_of("start_time") + F.when(F.col("log") == "sms", HOURS).otherwise(0)
-    slots = pivot_counts(contacts.select("uid", slot.alias("slot")), "uid", "slot", range(2 * HOURS))
-    calls, messages = F.slice("counts", 1, HOURS), F.slice("counts", HOURS + 1, HOURS)
-    together = F.col("together")
-    return slots.withColumn("together", F.zip_with(calls, messages, lambda a, b: a + b)).select(
+    names = [f"{kind}_{hour}" for kind in ("calls", "messages") for hour in range(HOURS)]
+    slots = pivot_counts(contacts.withColumn("slot", slot), "uid", "slot", dict(enumerate(names)))
+    calls, messages = names[:HOURS], names[HOURS:]
+    together = F.expr(f"array({', '.join(f'{a} + {b}' for a, b in zip(calls, messages))})")
+    return slots.select(
         "uid",
-        calls.alias("calls_by_hour"),
-        messages.alias("messages_by_hour"),
+        F.array(*calls).alias("calls_by_hour"),
+        F.array(*messages).alias("messages_by_hour"),
         (F.array_position(together, F.array_max(together)) - 1).cast("int").alias("peak_hour"),
     )
 
@@ -141,7 +142,7 @@ def _name_turnover(visits: DataFrame, span_days: int) -> DataFrame:
 def rolling_web_features(spark: SparkSession, data_dir: str, span_days: int = 7) -> DataFrame:
     """Build web features over the last ``span_days`` calendar days for each user and active day."""
     web = Delivery.read(spark, data_dir).log("wa")
-    visits = web.withColumn("day_no", day_of("wa")).dropna(subset=["uid", "day_no"])
+    visits = web.withColumn("day_no", day_of("wa")).where(present("uid", "day_no"))
     named = F.isnotnull("wa_name").cast("int").alias("named")
     events = visits.select("uid", "day_no", named, *ROLLING_MEASURES).unionByName(
         _name_turnover(visits, span_days), allowMissingColumns=True
@@ -176,7 +177,7 @@ def contact_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = Delivery.read(spark, data_dir).contacts("uid", "opp_num", "in_out")
     contacts = (
-        rows.where(F.isnotnull("uid") & F.isnotnull("opp_num"))
+        rows.where(present("uid", "opp_num"))
         .groupBy("uid", "opp_num")
         .agg(
             F.count("*").alias("n_rows"),

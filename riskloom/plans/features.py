@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.features.blocks import feature_table, log_features
 from riskloom.features.catalog import STANDARD_CATALOG, Catalog, coded_rows
 from riskloom.features.files import USERS_FILE, FeatureFiles
-from riskloom.functions.values import quoted
+from riskloom.functions.values import present, quoted
 from riskloom.operators import reshape
 from riskloom.sources.csv_files import read_users, write_report, write_users
 from riskloom.sources.folders import Folder, materialize, output_folder
@@ -36,7 +36,7 @@ def _publish_table(delivery: Delivery, users: DataFrame, folder: Folder, name: s
     logs = delivery.logs()
     catalog = Catalog.discover(logs)
     stored = folder.store(name, feature_table(users, logs, catalog))
-    return STANDARD_CATALOG.present(stored, catalog)
+    return STANDARD_CATALOG.conform(stored, catalog)
 
 
 def train_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def _publish_block(delivery: Delivery, log: str, folder: Folder) -> DataFrame:
     rows = delivery.log(log)
     catalog = Catalog.discover({log: rows})
     stored = folder.store(f"{log}_features.parquet", log_features(log, rows, catalog))
-    return STANDARD_CATALOG.present(stored, catalog, [log])
+    return STANDARD_CATALOG.conform(stored, catalog, [log])
 
 
 def voice_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,14 +97,14 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n_rows") / block_rows)
 
 
-def _prefix_columns(prefixes: Sequence[str]) -> list[str]:
-    """Column names for prefixes; Spark ignores case, so later look-alikes are numbered."""
+def _prefix_columns(prefixes: Sequence[str]) -> dict[str, str]:
+    """A column name per prefix; Spark ignores case in names, so later look-alikes are numbered."""
     seen: Counter[str] = Counter()
-    names = []
+    names = {}
     for prefix in prefixes:
         seen[prefix.lower()] += 1
         copy = seen[prefix.lower()]
-        names.append(f"voice_opp_head_{prefix}" + (f"#{copy}" if copy > 1 else ""))
+        names[prefix] = f"voice_opp_head_{prefix}" + (f"#{copy}" if copy > 1 else "")
     return names
 
 
@@ -115,17 +115,15 @@ def pivot_prefix_counts(
 
     The stored table has a column per prefix; the result holds the same counts as an array.
     """
-    calls = Delivery.read(spark, data_dir).log("voice")
-    calls = calls.where(F.isnotnull("uid") & F.isnotnull("opp_head"))
+    calls = Delivery.read(spark, data_dir).log("voice").where(present("uid", "opp_head"))
     prefixes = [row.opp_head for row in reshape.pivot_values(calls.select("opp_head"))]
-    packed = reshape.pivot_counts(calls, "uid", "opp_head", prefixes)
-
-    columns = [quoted(name) for name in _prefix_columns(prefixes)]
-    cells = [f"counts[{index}] AS {column}" for index, column in enumerate(columns)]
-    wide = packed.selectExpr("uid", "n_rows AS calls", *cells)
+    columns = _prefix_columns(prefixes)
+    wide = reshape.pivot_counts(calls, "uid", "opp_head", columns)
     stored = output_folder(spark, output_dir).store("prefix_counts.parquet", wide)
-    counts = F.expr(f"array({', '.join(columns)})").cast("array<bigint>")
-    return stored.select("uid", "calls", counts.alias("counts"))
+
+    counts = F.expr(f"array({', '.join(map(quoted, columns.values()))})").cast("array<bigint>")
+    calls_made = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+    return stored.withColumn("counts", counts).select("uid", calls_made.alias("calls"), "counts")
 
 
 def _catalog_table(spark: SparkSession, catalog: Catalog) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.store import WebFeatureStore
+from riskloom.functions.aggregates import median_of_sorted, total
 from riskloom.functions.clock import day_of
-from riskloom.operators.reshape import stack
+from riskloom.functions.values import present
+from riskloom.operators.reshape import stack, union_all
 from riskloom.operators.skew import HotKeys
-from riskloom.operators.summary import Summary, summarise
-from riskloom.session import map_concurrently, run_concurrently
+from riskloom.operators.summary import exact_medians
+from riskloom.session import map_concurrently
 from riskloom.sources.folders import materialize, output_folder
 from riskloom.sources.inputs import Delivery, read_table
 from riskloom.sources.schemas import LOGS
@@ -23,6 +27,13 @@ _PARTIES = {
     "sms": ("opp_num", "sms_opp_num"),
     "wa": ("wa_name", "wa_name"),
 }
+_COUNTS = {
+    f"{prefix}_{count}": (log, count)
+    for log, (_, prefix) in _PARTIES.items()
+    for count in ("unique_count", "count")
+}
+_SNAPSHOT_KEYS = ["uid", "cutoff_day"]
+_SNAPSHOT_COLUMNS = ["cutoff_day", "uid", *_COUNTS, "wa_down_flow_median", "wa_down_flow_sum"]
 
 
 def upsert_web_features(
@@ -43,44 +54,76 @@ def upsert_web_features(
     return store.read()
 
 
-def _by_week(delivery: Delivery, log: str, *columns: Column | str) -> DataFrame:
-    """The rows of a log that have a user and a day, with the first cut-off that includes them."""
-    dated = delivery.log(log).select("uid", day_of(log).alias("day_no"), *columns)
-    week_end = (F.greatest(F.ceil(F.col("day_no") / WEEK), F.lit(1)) * WEEK).cast("int")
-    return dated.dropna(subset=["uid", "day_no"]).withColumn("week_end", week_end).drop("day_no")
+def _by_week(delivery: Delivery, log: str) -> DataFrame:
+    """A log's rows that have a user and a day, each with the first cut-off that includes it."""
+    flow = F.col("down_flow") if log == "wa" else F.lit(None).cast("bigint")
+    dated = delivery.log(log).withColumn("day_no", day_of(log)).where(present("uid", "day_no"))
+    return dated.select(
+        "uid",
+        (F.greatest(F.ceil(F.col("day_no") / WEEK), F.lit(1)) * WEEK).cast("int").alias("week_end"),
+        F.col(_PARTIES[log][0]).alias("party"),
+        flow.alias("flow"),
+    )
+
 
+def _at_cutoffs(rows: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    """Repeat each row, with a ``cutoff_day``, for every cut-off from its ``week_end`` on."""
+    repeated = rows.withColumn("cutoff_day", F.explode(F.lit(list(cutoffs)).cast("array<int>")))
+    return repeated.where(F.col("week_end") <= F.col("cutoff_day"))
 
-def _weekly_increments(delivery: Delivery) -> DataFrame:
-    """What each week adds to a user's counts. A party is new only in the week it first appears.
 
-    With that, distinct counts add up over weeks and no snapshot has to revisit the logs. Days
-    have two digits, so a user and party collect at most fifteen weeks.
+def _totals_so_far(rows: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    """The counts and the traffic sum, added up from what each week contributes.
+
+    A party is new only in the week in which it first appears, so even distinct counts add up.
     """
-    parties = {log: _by_week(delivery, log, F.col(_PARTIES[log][0]).alias("party")) for log in LOGS}
-    weeks_per_party = (
-        stack(parties, "log")
-        .groupBy("uid", "log", "party", "week_end")
-        .agg(F.count("party").alias("n_rows"))
-        .groupBy("uid", "log", "party")
-        .agg(F.sort_array(F.collect_list(F.struct("week_end", "n_rows"))).alias("weeks"))
+    debuts = rows.groupBy("uid", "log", "party").agg(F.min("week_end").alias("week_end"))
+    debuts = debuts.drop("party").withColumn("debut", F.lit(True))
+    weekly = (
+        rows.unionByName(debuts, allowMissingColumns=True)
+        .groupBy("uid", "log", "week_end")
+        .agg(
+            F.count("debut").alias("unique_count"),
+            F.count("party").alias("count"),
+            total("flow").alias("flow"),
+        )
+    )
+
+    def so_far(log: str, column: str) -> Column:
+        return F.try_sum(F.when(F.col("log") == log, F.col(column)))
+
+    counts = [so_far(*source).alias(name) for name, source in _COUNTS.items()]
+    # A user has at most 15 weeks per log here. Gathering them first saves shuffling the repeats.
+    snapshots = _at_cutoffs(weekly.repartition("uid"), cutoffs).groupBy(*_SNAPSHOT_KEYS)
+    return snapshots.agg(*counts, so_far("wa", "flow").alias("wa_down_flow_sum"))
+
+
+def _medians_so_far(visits: DataFrame, cutoffs: Sequence[int], hot: HotKeys) -> DataFrame:
+    """The exact traffic median. An ordinary user's values are sorted once for all cut-offs."""
+    flows = visits.where(present("flow")).select("uid", "week_end", "flow")
+    ordinary, crowded = hot.split(flows, "uid")
+    in_order = F.sort_array(F.collect_list(F.struct("flow", "week_end")))
+    users = (
+        ordinary.repartition("uid")
+        .groupBy("uid")
+        .agg(in_order.alias("visits"), F.min("week_end").alias("week_end"))
     )
-    weeks = weeks_per_party.select("uid", "log", F.posexplode("weeks").alias("earlier", "week"))
-    return weeks.groupBy("uid", "log", "week.week_end").agg(
-        F.count_if(F.col("earlier") == 0).alias("unique_count"), F.sum("week.n_rows").alias("count")
+    included = F.filter("visits", lambda visit: visit["week_end"] <= F.col("cutoff_day"))
+    medians = (
+        _at_cutoffs(users, cutoffs)
+        .withColumn("flows", included["flow"])
+        .select(*_SNAPSHOT_KEYS, median_of_sorted(F.col("flows")).alias("wa_down_flow_median"))
     )
+    if not hot:
+        return medians
+    repeated = _at_cutoffs(crowded, cutoffs)
+    return medians.unionByName(exact_medians(repeated, _SNAPSHOT_KEYS, {"wa_down_flow": "flow"}))
 
 
-def _snapshot(increments: DataFrame, traffic: DataFrame, hot: HotKeys, cutoff: int) -> DataFrame:
-    included = F.col("week_end") <= cutoff
-    counts = [
-        F.sum(F.when(F.col("log") == log, F.col(count))).alias(f"{prefix}_{count}")
-        for log, (_, prefix) in _PARTIES.items()
-        for count in ("unique_count", "count")
-    ]
-    users = increments.where(included).groupBy("uid").agg(*counts)
-    summary = Summary(measures={"wa_down_flow": "down_flow"})
-    flow = summarise(traffic.where(included), ["uid"], summary, hot)
-    return users.join(flow.select("uid", "wa_down_flow_median", "wa_down_flow_sum"), "uid", "left")
+def _snapshots(logs: Mapping[str, DataFrame], cutoffs: Sequence[int], hot: HotKeys) -> DataFrame:
+    """The features of every user at each cut-off; the cut-offs share their passes over the logs."""
+    totals = _totals_so_far(stack(logs, "log"), cutoffs)
+    return totals.join(_medians_so_far(logs["wa"], cutoffs, hot), _SNAPSHOT_KEYS, "left")
 
 
 def backfill_weekly_features(
@@ -93,20 +136,19 @@ def backfill_weekly_features(
     """
     delivery = Delivery.read(spark, data_dir)
     folder = output_folder(spark, output_dir) / "weekly_features"
-    increments, traffic = run_concurrently(
-        spark,
-        lambda: materialize(_weekly_increments(delivery)),
-        lambda: materialize(_by_week(delivery, "wa", "down_flow")),
-    )
-    hot = HotKeys.find(traffic, "uid")
-    last_cutoff = increments.agg(F.max("week_end")).first()[0] or 0
+    logs = {log: _by_week(delivery, log) for log in LOGS}
+    last_cutoff = union_all(logs.values()).agg(F.max("week_end")).first()[0]
+    if last_cutoff is None:
+        return _snapshots(logs, [], HotKeys()).select(*_SNAPSHOT_COLUMNS)
+
     names = {cutoff: f"cutoff_day={cutoff}" for cutoff in range(WEEK, last_cutoff + 1, WEEK)}
+    if pending := [cutoff for cutoff, name in names.items() if not folder.has_table(name)]:
+        hot = HotKeys.find(delivery.log("wa"), "uid")
+        fresh = materialize(_snapshots(logs, pending, hot), partition_by=["cutoff_day"])
 
-    map_concurrently(
-        spark,
-        lambda cutoff: folder.write(names[cutoff], _snapshot(increments, traffic, hot, cutoff)),
-        [cutoff for cutoff, name in names.items() if not folder.has_table(name)],
-    )
-    layout = _snapshot(increments, traffic, HotKeys(), 0)
-    snapshots = {cutoff: folder.read(name, layout.schema) for cutoff, name in names.items()}
-    return stack(snapshots or {0: layout}, "cutoff_day")
+        def publish(cutoff: int) -> None:
+            snapshot = fresh.where(F.col("cutoff_day") == cutoff)
+            folder.write(names[cutoff], snapshot.drop("cutoff_day"))
+
+        map_concurrently(spark, publish, pending)
+    return folder.read_partitions(names.values()).select(*_SNAPSHOT_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.values import present
 from riskloom.operators.graph import connected_groups, propagate_labels
 from riskloom.operators.skew import HotKeys, skew_join
 from riskloom.operators.summary import Summary, summarise
@@ -53,8 +54,8 @@ def number_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _mobile_links(delivery: Delivery) -> DataFrame:
     """Who called or texted which mobile number. Service numbers would link nearly everyone."""
     rows = delivery.contacts("uid", "opp_num", "opp_len")
-    mobile = rows.where(F.col("opp_len") == MOBILE_NUMBER_LENGTH)
-    return materialize(mobile.select("uid", F.col("opp_num").alias("contact")).dropna().distinct())
+    mobile = rows.where(present("uid", "opp_num") & (F.col("opp_len") == MOBILE_NUMBER_LENGTH))
+    return materialize(mobile.select("uid", F.col("opp_num").alias("contact")).distinct())
 
 
 def contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:

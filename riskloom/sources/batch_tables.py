@@ -35,8 +35,7 @@ class AppendTable:
         numbers = self.batches() if batches is None else batches
         if not numbers:
             raise FileNotFoundError(f"{self.folder.path} holds no finished batch")
-        paths = [self.folder.path_of(f"batch={number}") for number in numbers]
-        return self.folder.spark.read.option("basePath", self.folder.path).parquet(*paths)
+        return self.folder.read_partitions(f"batch={number}" for number in numbers)
 
 
 class UpsertTable:

@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -72,8 +72,8 @@ class Folder:
 
         The folder itself is never replaced, and neither is anything that Spark did not write.
         """
-        foreign = [item for item in (self / name).entries() if not _WRITTEN_BY_SPARK.fullmatch(item)]
-        if foreign:
+        entries = (self / name).entries()
+        if foreign := [entry for entry in entries if not _WRITTEN_BY_SPARK.fullmatch(entry)]:
             raise FileExistsError(f"{self.path_of(name)} holds files of others: {foreign[:3]}")
         writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
         writer.mode("overwrite").save(self.path_of(name))
@@ -82,6 +82,10 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path_of(name))
 
+    def read_partitions(self, names: Iterable[str]) -> DataFrame:
+        """Read chosen ``COLUMN=VALUE`` folders as one table that has that column."""
+        return self.spark.read.option("basePath", self.path).parquet(*map(self.path_of, names))
+
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return what was written, free of its lineage."""
         self.write(name, rows, partition_by=partition_by)

@@ -27,15 +27,11 @@ _NUMBERS = {column: kind for column, kind in PARSED_COLUMNS.items() if kind != "
 QUARANTINE = "quarantine"
 
 
-def _field(column: str) -> Column:
-    """The text of a column in a line of any file; null if it is missing or the file lacks it."""
-    places = {
-        table: list(columns).index(column)
-        for table, columns in DELIVERY_TABLES.items()
-        if column in columns
-    }
-    text = F.get("fields", lookup("source_file", places))
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def _place(column: str) -> Column:
+    """Where a column stands in the line's own file, from 0; -1 if that file lacks it."""
+    layouts = [list(columns) for columns in DELIVERY_TABLES.values()]
+    places = [layout.index(column) if column in layout else -1 for layout in layouts]
+    return F.get(F.lit(places), "file_no")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -45,16 +41,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_number`` and ``ok``. Typed columns are null unless it is ``ok``. Fields are neither
     unquoted nor trimmed, and those that a short line lacks are missing values.
     """
-    fields = F.split(F.regexp_replace("raw_text", r"\r\z", ""), "\t")
+    fields = F.transform(
+        F.split(F.regexp_replace("raw_text", r"\r\z", ""), "\t"),
+        lambda field: F.when(~field.isin(*MISSING_TOKENS), field),
+    )
+    file_no = lookup("source_file", {name: index for index, name in enumerate(DELIVERY_TABLES)})
+    width = F.get(F.lit([len(columns) for columns in DELIVERY_TABLES.values()]), "file_no")
     numbers = {
         f"{column}_number": F.regexp_extract(column, _INTEGER, 1).try_cast(kind)
         for column, kind in _NUMBERS.items()
     }
-    width = lookup("source_file", {name: len(columns) for name, columns in DELIVERY_TABLES.items()})
     unreadable = [F.isnotnull(column) & F.isnull(f"{column}_number") for column in _NUMBERS]
     status = (
-        F.when(width.isNull(), "unknown_file")
-        .when(F.col("fields") == F.array(F.lit("")), "blank")
+        F.when(F.isnull("file_no"), "unknown_file")
+        .when(F.col("raw_text").isin("", "\r"), "blank")
         .when(F.size("fields") > width, "extra_fields")
         .when(reduce(or_, unreadable), "bad_number")
         .otherwise("ok")
@@ -65,8 +65,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for column in PARSED_COLUMNS
     ]
     return (
-        lines.withColumn("fields", fields)
-        .withColumns({column: _field(column) for column in PARSED_COLUMNS})
+        lines.withColumns({"fields": fields, "file_no": file_no})
+        .withColumns({column: F.get("fields", _place(column)) for column in PARSED_COLUMNS})
         .withColumns(numbers)
         .withColumn("status", status)
         .select(*lines.columns, "status", *typed)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.features.catalog import STANDARD_CATALOG, Catalog, Feature, coded_rows
 from riskloom.functions.aggregates import mergeable_statistics, prefixed
 from riskloom.functions.clock import day_of
+from riskloom.functions.values import present
 from riskloom.operators.reshape import stack
 from riskloom.sources.batch_tables import UpsertTable
 from riskloom.sources.folders import Folder
@@ -93,7 +94,7 @@ def daily_activity(calls: DataFrame, messages: DataFrame) -> DataFrame:
         kind: rows.select("uid", day_of(log).alias("day_no"), "opp_num")
         for kind, log, rows in (("calls", "voice", calls), ("messages", "sms", messages))
     }
-    rows = stack(dated, "kind").dropna(subset=keys)
+    rows = stack(dated, "kind").where(present(*keys))
     new_contacts = first_sightings(rows.drop("kind").where(F.isnotnull("opp_num")))
     ticks = rows.unionByName(new_contacts.withColumn("kind", F.lit("contacts")))
     counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in (*dated, "contacts")]

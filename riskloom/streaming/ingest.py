@@ -22,6 +22,8 @@ def start_ingest(lines: DataFrame, destination: Destination) -> StreamingQuery:
         # A cache suits a batch: it leaves nothing behind, and Spark can redo it from the source.
         parsed = ParsedLines(routed.persist())
         try:
+            # Filled up front, or the writers' tasks would hold cores while waiting for it.
+            routed.count()
             tables = {name: parsed.table(name, "line_id") for name in DELIVERY_TABLES}
             tables[QUARANTINE] = parsed.refused()
             map_concurrently(

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.sources.folders import Folder
@@ -39,8 +38,7 @@ def replay(inputs: Folder, table: str, workspace: Folder, batches: int) -> DataF
         source = workspace / "replayed"
         if not source.has_table(stored):
             rows = read_table(spark, inputs.path, table)
-            piece = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-            source.write(stored, rows.withColumn("piece", piece), partition_by=["piece"])
+            source.write(stored, rows.repartition(max(batches, rows.rdd.getNumPartitions())))
     n_files = len(source.read(stored, schema_of(table)).inputFiles())
     return watch(spark, source.path_of(stored), table, max(1, math.ceil(n_files / batches)))
 

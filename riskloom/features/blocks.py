@@ -1,8 +1,12 @@
-"""The features of each log, and the wide table that joins them to a list of users."""
+"""The features of each log, and the wide tables that join them to a list of users.
+
+Wherever a ``catalog`` is taken, None means a column for exactly the codes in the logs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +14,10 @@ from pyspark.sql import functions as F
 from riskloom.features.catalog import CODE_COLUMNS, STANDARD_CATALOG, Catalog
 from riskloom.functions.aggregates import code_counts
 from riskloom.functions.scores import has_label
-from riskloom.operators.reshape import stack, union_all
-from riskloom.operators.skew import HotKeys
+from riskloom.operators.reshape import stack
+from riskloom.operators.skew import SALT, HotKeys
 from riskloom.operators.summary import Summary, summarise
+from riskloom.session import map_concurrently, run_concurrently
 from riskloom.sources.folders import materialize
 from riskloom.sources.inputs import Delivery
 from riskloom.sources.schemas import WEB_MEASURES
@@ -29,59 +34,77 @@ def contact_summary(log: str, catalog: Catalog) -> Summary:
     return Summary(distinct, aggregates)
 
 
-def web_summary(measures: Sequence[str] = WEB_MEASURES) -> Summary:
+def web_summary() -> Summary:
     """Web use: how many sites and apps, and six statistics of each measure."""
     return Summary(
         distinct={"wa_name_unique_count": "wa_name"},
         aggregates={"wa_name_count": F.count("wa_name")},
-        measures={f"wa_{measure}": measure for measure in measures},
+        measures={f"wa_{measure}": measure for measure in WEB_MEASURES},
     )
 
 
-def log_features(
-    log: str, rows: DataFrame, catalog: Catalog = STANDARD_CATALOG, hot: HotKeys | None = None
-) -> DataFrame:
-    """One row per user of a log with that log's features, in catalog order."""
-    summary = web_summary() if log == "wa" else contact_summary(log, catalog)
-    return summarise(rows, ["uid"], summary, hot).select("uid", *catalog.names([log]))
+def log_features(log: str, rows: DataFrame, catalog: Catalog | None = None) -> DataFrame:
+    """One row per user of a log with its features; without a catalog, for the codes it has."""
+    if log == "wa":
+        return summarise(rows, ["uid"], web_summary())
+    catalog = catalog or Catalog.discover({log: rows})
+    block = summarise(rows, ["uid"], contact_summary(log, catalog))
+    return block.select("uid", *catalog.names([log]))
+
 
+def log_blocks(logs: Mapping[str, DataFrame], catalog: Catalog | None) -> list[DataFrame]:
+    """The features of each log. The logs are searched for codes and hot keys side by side."""
+    spark = next(iter(logs.values())).sparkSession
+    return map_concurrently(spark, lambda log: log_features(log, logs[log], catalog), logs)
 
-def busiest_users(tables: Iterable[DataFrame]) -> HotKeys:
-    """The uids that are hot over several tables together, found in one pass."""
-    return HotKeys.find(union_all(rows.select("uid") for rows in tables), "uid")
 
+def join_blocks(
+    users: DataFrame, blocks: Iterable[DataFrame], repeated: HotKeys = HotKeys()
+) -> DataFrame:
+    """Add per-user blocks to every row of ``users``, whose hot uids, if any, are ``repeated``.
 
-def join_blocks(users: DataFrame, blocks: Iterable[DataFrame], hot: HotKeys) -> DataFrame:
-    """Add per-user blocks to every row of ``users``; a block is null for users it lacks."""
-    table = users
+    A block stays null for the users it lacks: never having called is not the same as having made
+    no call of some type. All joins share one partitioning.
+    """
+    if not repeated:
+        return reduce(lambda table, block: table.join(block, "uid", "left"), blocks, users)
+    table = repeated.scatter(users, "uid")
     for block in blocks:
-        table = hot.join(table, block, "uid", "left")
-    return table
+        table = table.join(repeated.replicate(block, "uid"), ["uid", SALT], "left")
+    return table.drop(SALT)
 
 
 def feature_table(
-    users: DataFrame, logs: Mapping[str, DataFrame], catalog: Catalog = STANDARD_CATALOG
+    users: DataFrame, logs: Mapping[str, DataFrame], catalog: Catalog | None = STANDARD_CATALOG
 ) -> DataFrame:
-    """Every row of ``users``, repeats and null uids included, followed by its features.
+    """The features of distinct users. Each log is reduced to a row per user before any join."""
+    return join_blocks(users, log_blocks(logs, catalog))
 
-    Each log is reduced to one row per user before any join, and the joins reuse the partitioning
-    of those reductions. Features stay null for users absent from a log: never having called is
-    not the same as having made no call of some type.
-    """
-    hot = busiest_users([users, *logs.values()])
-    blocks = [log_features(log, rows, catalog, hot) for log, rows in logs.items()]
-    return join_blocks(users, blocks, hot).select(*users.columns, *catalog.names(list(logs)))
 
+def _with_repeats(delivery: Delivery, users: DataFrame, catalog: Catalog | None) -> DataFrame:
+    """The features of rows that include the labels, which may hold a uid any number of times."""
+    blocks, repeated = run_concurrently(
+        users.sparkSession,
+        lambda: log_blocks(delivery.logs(), catalog),
+        lambda: HotKeys.find(delivery.labels, "uid"),
+    )
+    features = [name for block in blocks for name in block.columns[1:]]
+    return join_blocks(users, blocks, repeated).select(*users.columns, *features)
 
-def users_of_both_splits(delivery: Delivery) -> DataFrame:
-    """``split``, ``uid`` and ``label`` of all label rows (train) and all users to score (test)."""
-    unlabelled = delivery.scoring_users().withColumn("label", F.lit(None).cast("int"))
-    return stack({"train": delivery.labels, "test": unlabelled}, "split")
+
+def labelled_table(delivery: Delivery, catalog: Catalog | None = STANDARD_CATALOG) -> DataFrame:
+    """Every label row, repeats and null uids included, followed by its features."""
+    return _with_repeats(delivery, delivery.labels, catalog)
 
 
-def both_splits(delivery: Delivery, catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
-    """The stored feature table of both splits, which share a single pass over the logs."""
-    return materialize(feature_table(users_of_both_splits(delivery), delivery.logs(), catalog))
+def both_splits(delivery: Delivery, catalog: Catalog | None = STANDARD_CATALOG) -> DataFrame:
+    """The label rows (``split`` train) and the users to score (test), stored with their features.
+
+    Both share a single pass over the logs.
+    """
+    unlabelled = delivery.scoring_users().withColumn("label", F.lit(None).cast("int"))
+    users = stack({"train": delivery.labels, "test": unlabelled}, "split")
+    return materialize(_with_repeats(delivery, users, catalog))
 
 
 def train_split(table: DataFrame) -> DataFrame:
@@ -94,4 +117,4 @@ def scoring_split(table: DataFrame) -> DataFrame:
 
 def training_rows(delivery: Delivery) -> DataFrame:
     """The stored standard features of the label rows that can be learned from, repeats kept."""
-    return materialize(feature_table(delivery.labels.where(has_label()), delivery.logs()))
+    return materialize(labelled_table(delivery).where(has_label()))

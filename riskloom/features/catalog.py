@@ -6,6 +6,7 @@ list depends on the codes in the data and has to travel with every model trained
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +25,9 @@ CATALOG_FILE = "catalog.json"
 # The columns whose codes are counted. Each makes a block of features named LOG_COLUMN_CODE.
 CODE_COLUMNS = {"voice": ("opp_len", "call_type", "in_out"), "sms": ("opp_len", "in_out")}
 
+_BLOCKS = [f"{log}_{column}" for log, columns in CODE_COLUMNS.items() for column in columns]
+_CODED_NAME = re.compile(f"({'|'.join(_BLOCKS)})_(-?[0-9]+)")
+
 
 class Feature(NamedTuple):
     name: str
@@ -57,6 +61,12 @@ class Catalog:
             codes.setdefault(block, []).append(code)
         return cls(codes)
 
+    @classmethod
+    def from_names(cls, names: Iterable[str]) -> Catalog:
+        """The catalog behind the columns of a table or the inputs of a model."""
+        coded = filter(None, map(_CODED_NAME.fullmatch, names))
+        return cls.of((name[1], int(name[2])) for name in coded)
+
     @classmethod
     def discover(cls, logs: Mapping[str, DataFrame]) -> Catalog:
         """The catalog with exactly the codes that some user has in these logs."""
@@ -75,12 +85,13 @@ class Catalog:
     def names(self, logs: Sequence[str] = LOGS) -> list[str]:
         return [feature.name for feature in self.features(logs)]
 
-    def conform(self, table: DataFrame, stored: Catalog, logs: Sequence[str] = LOGS) -> DataFrame:
+    def conform(self, table: DataFrame, logs: Sequence[str] = LOGS) -> DataFrame:
         """Show a table that has a column for every code in its data in this catalog's columns.
 
         A code that the table lacks was never used: it counts 0 for users with any code in that
         block, and stays null for the others.
         """
+        stored = Catalog.from_names(table.columns)
         available = set(stored.names(logs))
 
         def column(feature: Feature) -> str:

@@ -31,6 +31,11 @@ def double_array(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(column)})' for column in columns)})")
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """Limit a value to a range. Unlike with ``least`` and ``greatest``, null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def rounded(column: str, decimals: int) -> Column:
     """Round a double. Whole numbers, as most features are, skip Spark's slow decimal rounding."""
     value = F.col(column)

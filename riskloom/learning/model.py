@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.features.catalog import Catalog
 from riskloom.learning.settings import TreeSettings
 from riskloom.operators.classes import ClassCounts
 from riskloom.operators.missing import Encoding
@@ -46,10 +47,18 @@ class RiskModel:
         self.trees.write().overwrite().save(folder.path_of(TREES))
         folder.write_json(INPUTS_FILE, self.encoding.inputs)
 
+    @property
+    def catalog(self) -> Catalog:
+        """The feature list that a table needs in order to be scored."""
+        return Catalog.from_names(self.encoding.features)
+
     def score(self, table: DataFrame, *carried: str) -> DataFrame:
         """The carried columns of each row of a feature table, and its probability ``score``."""
         scored = self.trees.transform(self._vectors(table, carried))
-        return scored.select(*carried, vector_to_array(F.col("probability"))[1].alias("score"))
+        # Spark pushes no filter through a generator. Pushed down, a filter on the score would run
+        # the trees again, and infer constraints for every subset of the computed features.
+        of_label_1 = F.explode(F.slice(vector_to_array(F.col("probability")), 2, 1))
+        return scored.select(*carried, of_label_1.alias("score"))
 
     def leaves(self, table: DataFrame, *carried: str) -> DataFrame:
         """The carried columns and ``leaves``: per tree, the row's leaf counted from the left."""

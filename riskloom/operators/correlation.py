@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import double_array
+from riskloom.functions.values import clamp, double_array
 from riskloom.operators.reshape import small_table
 
 _MOMENTS = ("n", "mean_a", "mean_b", "scatter_aa", "scatter_bb", "scatter_ab")
@@ -80,9 +80,9 @@ def pairwise_correlation(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.sum(F.col(f"scatter_{x}{y}") + n * F.col(f"mean_{x}") * F.col(f"mean_{y}"))
 
     spread = F.sqrt(scatter("a", "a") * scatter("b", "b"))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(scatter("a", "b"), spread)))
     found = parts.groupBy("a", "b").agg(
-        F.sum(n).cast("bigint").alias("n_rows"), F.when(spread > 0, bounded).alias("correlation")
+        F.sum(n).cast("bigint").alias("n_rows"),
+        clamp(F.try_divide(scatter("a", "b"), spread), -1, 1).alias("correlation"),
     )
 
     names = [(*first, *second) for first, second in combinations(enumerate(columns), 2)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import HotKeys, skew_join
-from riskloom.sources.folders import materialize, materialize_counted
+from riskloom.sources.folders import materialize
 
 _STEPS_PER_CHECKPOINT = 5
 _ENDS = ("node", "other")
@@ -25,17 +25,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     anchors = links.groupBy("contact").agg(F.min("uid").alias("other"))
     stars = skew_join(links, anchors, "contact").withColumnRenamed("uid", "node")
-    edges, n_edges = _stored_edges(stars)
+    edges = _stored_edges(stars)
 
-    merges: list[tuple[DataFrame, int]] = []
-    while n_edges:
-        targets, n_nodes = materialize_counted(_merge_targets(edges, seed=len(merges)))
-        merges.append((targets, n_nodes))
+    merges: list[tuple[DataFrame, HotKeys]] = []
+    while n_edges := edges.count():
+        targets = materialize(_merge_targets(edges, seed=len(merges)))
         hubs = HotKeys.find(edges.select(F.explode(F.array(*_ENDS)).alias("end")), "end", n_edges)
+        merges.append((targets, hubs))
         for end in _ENDS:
             moved = hubs.join(edges, targets.withColumnRenamed("node", end), end)
             edges = moved.drop(end).withColumnRenamed("group", end)
-        edges, n_edges = _stored_edges(edges)
+        edges = _stored_edges(edges)
 
     users = links.select("uid").distinct()
     if not merges:
@@ -44,11 +44,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return grouped.withColumn("group", F.coalesce("group", "uid"))
 
 
-def _stored_edges(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct undirected edges among pairs of ``node`` and ``other``, and their number."""
+def _stored_edges(pairs: DataFrame) -> DataFrame:
+    """The distinct undirected edges among pairs of ``node`` and ``other``."""
     proper = pairs.where(F.col("node") != F.col("other"))
     ordered = proper.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("other"))
-    return materialize_counted(ordered.distinct())
+    return materialize(ordered.distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -60,13 +60,16 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(F.col("end").alias("node")).agg(F.min("offer")["node"].alias("group"))
 
 
-def _final_groups(merges: list[tuple[DataFrame, int]]) -> DataFrame:
-    """Follow the merges to their end, starting from the last and smallest table."""
+def _final_groups(merges: list[tuple[DataFrame, HotKeys]]) -> DataFrame:
+    """Follow the merges to their end, starting from the last and smallest table.
+
+    Nodes merge only into a neighbour, so the hubs of a step are also its hot targets.
+    """
     final, _ = merges[-1]
-    for targets, n_nodes in reversed(merges[:-1]):
+    for targets, hubs in reversed(merges[:-1]):
         onward = final.select(F.col("node").alias("via"), F.col("group").alias("onward"))
         stepped = targets.withColumnRenamed("group", "via")
-        followed = skew_join(stepped, onward, "via", "left", n_nodes)
+        followed = hubs.join(stepped, onward, "via", "left")
         final = followed.select("node", F.coalesce("onward", "via").alias("group"))
     return final
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import SALT, HotKeys, broadcast_if_small, skew_join
-from riskloom.sources.folders import materialize, materialize_counted
+from riskloom.sources.folders import materialize
 
 CELL_POINTS = 1024
 _CUT_QUANTILES = (0.25, 0.5, 0.75)
@@ -54,11 +54,9 @@ def nearest_neighbours(
     # before the shuffle too, so a flood of copies never meets in one task.
     copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
     in_root = points.withColumns({"copy_no": copy_no, "cell": F.lit("")})
-    leading, crowded_points = materialize_counted(
-        in_root.where(F.col("copy_no") <= k + 1), F.col("copy_no") == k + 1
-    )
+    leading = materialize(in_root.where(F.col("copy_no") <= k + 1))
     pairs = _candidate_pairs(leading.drop("copy_no"), k, slack, cell_points)
-    if crowded_points:
+    if not leading.where(F.col("copy_no") == k + 1).isEmpty():
         pairs = pairs.unionByName(_pairs_of_later_copies(points, leading))
 
     closest_first = Window.partitionBy("id").orderBy("distance", "neighbour_id")
@@ -94,11 +92,8 @@ def _candidate_pairs(points: DataFrame, k: int, slack: float, cell_points: int)
         visits = visits.withColumnRenamed("cell", "parent").join(children, "parent").where(in_reach)
         visits = visits.select("id", "point", "radius", "home", "cell")
 
-    visits, n_visits = materialize_counted(
-        visits.where(F.col("cell") != F.col("home")).select("id", "point", "cell")
-    )
-    popular = HotKeys.find(visits, "cell", n_visits)
-    return at_home.unionByName(_search_cells(visits, members, popular, k))
+    away = materialize(visits.where(F.col("cell") != F.col("home")).select("id", "point", "cell"))
+    return at_home.unionByName(_search_cells(away, members, HotKeys.find(away, "cell"), k))
 
 
 def _build_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, list[DataFrame]]:

@@ -13,8 +13,8 @@ from riskloom.operators.classes import ClassCounts, class_shares
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshape import stack
-from riskloom.operators.skew import skew_join
-from riskloom.sources.folders import materialize, materialize_counted
+from riskloom.operators.skew import HotKeys
+from riskloom.sources.folders import materialize
 
 NEIGHBOURS = 5
 SAMPLING_SEED = 1234
@@ -26,11 +26,10 @@ def _numbered_minority(rows: DataFrame, label: int) -> DataFrame:
     return materialize(number_rows(minority, ["uid", "point"], "id"))
 
 
-def _with_both_ends(pairs: DataFrame, minority: DataFrame) -> DataFrame:
+def _with_both_ends(pairs: DataFrame, minority: DataFrame, hubs: HotKeys) -> DataFrame:
     """Add ``uid`` and ``point`` of a pair's row, and the same of its neighbour."""
-    pairs, n_pairs = materialize_counted(pairs)
     neighbours = minority.toDF(*[f"neighbour_{column}" for column in minority.columns])
-    return skew_join(pairs, neighbours, "neighbour_id", n_rows=n_pairs).join(minority, "id")
+    return hubs.join(pairs, neighbours, "neighbour_id").join(minority, "id")
 
 
 def neighbours_within_class(
@@ -38,8 +37,9 @@ def neighbours_within_class(
 ) -> DataFrame:
     """For each row of a class, its ``k`` nearest rows of that class; ties go to the lower uid."""
     minority = _numbered_minority(rows, label)
-    pairs = _with_both_ends(nearest_neighbours(minority, k, slack), minority)
-    return pairs.select("uid", "neighbour_no", "neighbour_uid", "distance")
+    pairs = materialize(nearest_neighbours(minority, k, slack))
+    named = _with_both_ends(pairs, minority, HotKeys.find(pairs, "neighbour_id"))
+    return named.select("uid", "neighbour_no", "neighbour_uid", "distance")
 
 
 def _draw(seed: int, purpose: str) -> Column:
@@ -50,7 +50,7 @@ def _draw(seed: int, purpose: str) -> Column:
 def _synthetic_rows(rows: DataFrame, counts: ClassCounts, k: int, seed: int) -> DataFrame:
     minority = _numbered_minority(rows, counts.minority)
     # Stored, so that Spark can see that they are few when a tiny minority has a huge gap to fill.
-    segments = materialize(_with_both_ends(nearest_neighbours(minority, k), minority))
+    pairs = materialize(nearest_neighbours(minority, k))
     samples = rows.sparkSession.range(1, max(counts) - min(counts) + 1).toDF("sample_no")
     draws = samples.withColumns(
         {
@@ -59,11 +59,12 @@ def _synthetic_rows(rows: DataFrame, counts: ClassCounts, k: int, seed: int) ->
             "gap": F.shiftrightunsigned(_draw(seed, "gap"), 11) / 2.0**53,
         }
     )
+    drawn = draws.join(pairs, ["id", "neighbour_no"])
     between = F.zip_with("point", "neighbour_point", lambda a, b: a + F.col("gap") * (b - a))
-    return draws.join(segments.withColumnRenamed("uid", "base_uid"), ["id", "neighbour_no"]).select(
+    return _with_both_ends(drawn, minority, HotKeys.find(pairs, "neighbour_id")).select(
         F.lit(counts.minority).alias("label"),
         "sample_no",
-        "base_uid",
+        F.col("uid").alias("base_uid"),
         "neighbour_uid",
         "gap",
         between.alias("features"),

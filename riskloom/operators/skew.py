@@ -108,8 +108,6 @@ class HotKeys:
         return marked.withColumn("_pieces", F.coalesce("_pieces", one)).drop("_hot_key")
 
 
-def skew_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", n_rows: int | None = None
-) -> DataFrame:
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Find the hot keys of ``rows``, which should be cheap to scan, and join around them."""
-    return HotKeys.find(rows, key, n_rows).join(rows, lookup, key, how)
+    return HotKeys.find(rows, key).join(rows, lookup, key, how)

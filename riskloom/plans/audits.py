@@ -5,13 +5,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.features.blocks import both_splits, training_rows
 from riskloom.features.catalog import STANDARD_FEATURES
 from riskloom.functions.clock import is_date, is_time
-from riskloom.functions.values import rounded
+from riskloom.functions.values import quotient, rounded
 from riskloom.operators.correlation import pairwise_correlation
 from riskloom.operators.metrics import class_tally, ranked_totals
 from riskloom.operators.ordering import running_totals
@@ -189,6 +189,37 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every_feature(classes, ranked).fillna(0, ["positives", "negatives"])
 
 
+def information_value(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Measure what each feature tells about risk, even if the risk does not rise or fall with it.
+
+    Values are cut into bins of equally many rows, equal values staying together, and missing
+    values form one more bin. The information value adds up, over the bins, the difference between
+    the two classes' shares times the log of their ratio. Half a row is added to every count, so
+    that a bin of one class stays finite.
+    """
+    cells = to_cells(training_rows(Delivery.read(spark, data_dir)), ["label"], STANDARD_FEATURES)
+    cells = cells.withColumn("value", rounded("value", RANKED_DECIMALS))
+    known = F.when(F.isnotnull("value"), F.col("positives") + F.col("negatives")).otherwise(0)
+    tally = class_tally(cells, "position", "value").withColumn("known", known)
+    lower = F.col("known_so_far") - F.col("known")
+    bin_no = F.when(F.isnotnull("value"), quotient(bins * lower, F.col("known_total")))
+    binned = (
+        running_totals(tally, ["value"], ["known"], by=["position"])
+        .groupBy("position", bin_no.alias("bin_no"))
+        .agg(*[(F.sum(rows) + 0.5).alias(rows) for rows in ("positives", "negatives")])
+    )
+
+    def share(rows: str) -> Column:
+        return F.col(rows) / F.sum(rows).over(Window.partitionBy("position"))
+
+    risky, other = share("positives"), share("negatives")
+    terms = binned.withColumn("term", (risky - other) * F.log(risky / other))
+    totals = terms.groupBy("position").agg(
+        F.count("*").cast("int").alias("n_bins"), F.sum("term").alias("information_value")
+    )
+    return _for_every_feature(totals).fillna(0, ["n_bins"])
+
+
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find redundant features: the correlation of every pair over the rows that have both."""
     return pairwise_correlation(training_rows(Delivery.read(spark, data_dir)), STANDARD_FEATURES)

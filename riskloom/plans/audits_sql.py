@@ -94,6 +94,24 @@ SELECT feature, count() FILTER (label = 1) AS positives, count() FILTER (label =
 FROM {_EVERY_FEATURE} LEFT JOIN ranked USING (feature) GROUP BY feature
 """
 
+INFORMATION_VALUE = f"""
+WITH placed AS (
+    SELECT feature, label, CASE WHEN value IS NOT NULL THEN
+        10 * (rank() OVER (PARTITION BY feature ORDER BY round(value, 6) NULLS LAST) - 1)
+        // count(value) OVER (PARTITION BY feature) END AS bin_no
+    FROM (SELECT label, {_CELL} FROM ({TRAINING_ROWS}))
+),
+shares AS (
+    SELECT feature,
+        (sum(label) + 0.5) / sum(sum(label) + 0.5) OVER (PARTITION BY feature) AS risky,
+        (sum(1 - label) + 0.5) / sum(sum(1 - label) + 0.5) OVER (PARTITION BY feature) AS other
+    FROM placed GROUP BY feature, bin_no
+)
+SELECT feature, count(risky)::INT AS n_bins,
+    sum((risky - other) * ln(risky / other)) AS information_value
+FROM {_EVERY_FEATURE} LEFT JOIN shares USING (feature) GROUP BY feature
+"""
+
 FEATURE_CORRELATION = f"""
 WITH pair AS (
     SELECT a, unnest(range(a + 1, {len(_NAMES) + 1})) AS b FROM range(1, {len(_NAMES)}) AS first(a)

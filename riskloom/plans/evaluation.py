@@ -6,11 +6,14 @@ without a label of 0 or 1 wherever the label matters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.aggregates import total
 from riskloom.functions.scores import decision, has_score, ranking_order
-from riskloom.functions.values import quotient
+from riskloom.functions.values import clamp, quotient
 from riskloom.learning.calibration import Calibration
 from riskloom.operators.metrics import binary_metrics, cutoff_counts, score_tally
 from riskloom.operators.ordering import number_rows
@@ -24,6 +27,39 @@ def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_metrics(read_table(spark, data_dir, "past_scores")).drop("n_rows")
 
 
+def auc_confidence(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Give the AUC with a confidence interval, to tell real changes in quality from chance.
+
+    The standard error is that of DeLong, DeLong and Clarke-Pearson (1988). It needs only each
+    row's share of the other class that it outranks, and is null below two rows per class.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    shares = {
+        "positives": 1 - F.try_divide(F.col("false_positives") - negatives / 2, "negatives_total"),
+        "negatives": F.try_divide(F.col("true_positives") - positives / 2, "positives_total"),
+    }
+
+    def mean(rows: str, value: Column) -> Column:
+        return F.try_divide(F.sum(F.col(rows) * value), F.sum(rows))
+
+    variance = sum(
+        F.try_divide(F.abs(mean(rows, share * share) - mean(rows, share) ** 2), F.sum(rows) - 1)
+        for rows, share in shares.items()
+    )
+    auc = F.col("auc")
+    margin = NormalDist().inv_cdf((1 + level) / 2) * F.col("standard_error")
+    return (
+        cutoff_counts(read_table(spark, data_dir, "past_scores"))
+        .agg(
+            total("positives").alias("positives"),
+            total("negatives").alias("negatives"),
+            mean("positives", shares["positives"]).alias("auc"),
+            F.sqrt(variance).alias("standard_error"),
+        )
+        .withColumns({"auc_low": clamp(auc - margin, 0, 1), "auc_high": clamp(auc + margin, 0, 1)})
+    )
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full ROC and precision-recall curve: what every possible cut-off would flag."""
     hits, false_alarms = F.col("true_positives"), F.col("false_positives")

@@ -4,6 +4,24 @@ from riskloom.plans.shared_sql import HAS_SCORE, USABLE, metrics
 
 EVALUATE_SCORES = f"SELECT * EXCLUDE n_rows FROM ({metrics('past_scores')})"
 
+AUC_CONFIDENCE = f"""
+WITH placed AS (
+    SELECT label,
+        (rank() OVER (ORDER BY score) + count() OVER (PARTITION BY score) / 2
+            - rank() OVER (PARTITION BY label ORDER BY score)
+            - count() OVER (PARTITION BY label, score) / 2)
+        / nullif(count() OVER () - count() OVER (PARTITION BY label), 0) AS others_below
+    FROM past_scores WHERE {USABLE}
+)
+SELECT count() FILTER (label = 1) AS positives, count() FILTER (label = 0) AS negatives,
+    avg(others_below) FILTER (label = 1) AS auc,
+    sqrt(var_samp(others_below) FILTER (label = 1) / positives
+        + var_samp(others_below) FILTER (label = 0) / negatives) AS standard_error,
+    if(standard_error >= 0, greatest(auc - 1.959963984540 * standard_error, 0), NULL) AS auc_low,
+    if(standard_error >= 0, least(auc + 1.959963984540 * standard_error, 1), NULL) AS auc_high
+FROM placed
+"""
+
 ROC_CURVE = f"""
 SELECT DISTINCT score AS cutoff,
     count() FILTER (label = 1) OVER flagged AS true_positives,

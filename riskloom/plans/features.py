@@ -1,4 +1,8 @@
-"""Jobs that turn the logs into feature tables."""
+"""Jobs that turn the logs into feature tables.
+
+The train and test side of each log are pooled. A stored table has a column for every code in the
+data, while a returned wide table shows the standard codes, so that its schema never changes.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.features.blocks import feature_table, log_features
+from riskloom.features.blocks import feature_table, labelled_table, log_features
 from riskloom.features.catalog import STANDARD_CATALOG, Catalog, coded_rows
 from riskloom.features.files import USERS_FILE, FeatureFiles
 from riskloom.functions.values import present, quoted
@@ -31,33 +35,26 @@ def build_feature_tables(
     return files.cells()
 
 
-def _publish_table(delivery: Delivery, users: DataFrame, folder: Folder, name: str) -> DataFrame:
-    """Store features with a column per code in the data, and show them in the standard columns."""
-    logs = delivery.logs()
-    catalog = Catalog.discover(logs)
-    stored = folder.store(name, feature_table(users, logs, catalog))
-    return STANDARD_CATALOG.conform(stored, catalog)
-
-
 def train_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build one wide row of call, message and web features for each label row."""
-    delivery, folder = Delivery.read(spark, data_dir), output_folder(spark, output_dir)
-    return _publish_table(delivery, delivery.labels, folder, "train_features.parquet")
+    table = labelled_table(Delivery.read(spark, data_dir), catalog=None)
+    stored = output_folder(spark, output_dir).store("train_features.parquet", table)
+    return STANDARD_CATALOG.conform(stored)
 
 
 def scoring_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the same features as in the training table for each user to be scored."""
-    delivery, folder = Delivery.read(spark, data_dir), output_folder(spark, output_dir)
-    return _publish_table(delivery, delivery.scoring_users(), folder, "scoring_features.parquet")
+    delivery = Delivery.read(spark, data_dir)
+    table = feature_table(delivery.scoring_users(), delivery.logs(), catalog=None)
+    stored = output_folder(spark, output_dir).store("scoring_features.parquet", table)
+    return STANDARD_CATALOG.conform(stored)
 
 
 def _publish_block(delivery: Delivery, log: str, folder: Folder) -> DataFrame:
-    rows = delivery.log(log)
-    catalog = Catalog.discover({log: rows})
-    stored = folder.store(f"{log}_features.parquet", log_features(log, rows, catalog))
-    return STANDARD_CATALOG.conform(stored, catalog, [log])
+    stored = folder.store(f"{log}_features.parquet", log_features(log, delivery.log(log)))
+    return STANDARD_CATALOG.conform(stored, [log])
 
 
 def voice_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

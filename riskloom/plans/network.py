@@ -9,7 +9,7 @@ from riskloom.functions.values import present
 from riskloom.operators.graph import connected_groups, propagate_labels
 from riskloom.operators.skew import HotKeys, skew_join
 from riskloom.operators.summary import Summary, summarise
-from riskloom.sources.folders import materialize, materialize_counted
+from riskloom.sources.folders import materialize
 from riskloom.sources.inputs import Delivery
 
 MOBILE_NUMBER_LENGTH = 11
@@ -64,14 +64,43 @@ def contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     A group is named by its lowest uid.
     """
     delivery = Delivery.read(spark, data_dir)
-    members, n_members = materialize_counted(connected_groups(_mobile_links(delivery)))
+    members = materialize(connected_groups(_mobile_links(delivery)))
     labelled = members.join(delivery.known_labels(), "uid", "left")
     groups = labelled.groupBy("group").agg(
         F.min("uid").alias("group_uid"),
         F.count("*").alias("group_users"),
         F.count_if(F.col("known_label") == 1).alias("risky_users"),
     )
-    return skew_join(members, groups, "group", n_rows=n_members).drop("group")
+    return skew_join(members, groups, "group").drop("group")
+
+
+def contact_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how risky the company is that each user keeps, through shared mobile contacts.
+
+    Over a user's numbers, ``labelled_ties`` and ``risky_ties`` count the links that other
+    labelled and other risky users have to them, and ``risky_contacts`` counts the numbers with
+    any such risky user. A user's own label never counts towards that user's row.
+    """
+    delivery = Delivery.read(spark, data_dir)
+    links = _mobile_links(delivery)
+    own = {
+        "labelled": F.isnotnull("known_label").cast("int"),
+        "risky": F.coalesce("known_label", F.lit(0)),
+    }
+    labelled = materialize(skew_join(links, delivery.known_labels(), "uid", "left"))
+    reach = labelled.groupBy("contact").agg(*[F.sum(own[kind]).alias(kind) for kind in own])
+    others = {kind: F.col(kind) - own[kind] for kind in own}
+    return (
+        skew_join(labelled, reach, "contact")
+        .groupBy("uid")
+        .agg(
+            F.count("*").alias("contacts"),
+            F.count_if(others["risky"] > 0).alias("risky_contacts"),
+            F.sum(others["labelled"]).alias("labelled_ties"),
+            F.sum(others["risky"]).alias("risky_ties"),
+        )
+        .withColumn("risky_share", F.try_divide("risky_ties", "labelled_ties"))
+    )
 
 
 def risk_propagation(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:

@@ -49,6 +49,23 @@ FROM member LEFT JOIN known USING (uid)
 WINDOW own_group AS (PARTITION BY group_uid)
 """
 
+CONTACT_RISK = f"""
+WITH {POOLED_LOGS}, {_KNOWN}, {_LINKS},
+ties AS (
+    SELECT uid, count(known_label) OVER company AS labelled,
+        count(nullif(known_label, 0)) OVER company AS risky
+    FROM link LEFT JOIN known USING (uid)
+    WINDOW company AS (
+        PARTITION BY opp_num ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        EXCLUDE CURRENT ROW
+    )
+)
+SELECT uid, count() AS contacts, count() FILTER (risky > 0) AS risky_contacts,
+    sum(labelled)::BIGINT AS labelled_ties, sum(risky)::BIGINT AS risky_ties,
+    risky_ties / nullif(labelled_ties, 0) AS risky_share
+FROM ties GROUP BY uid
+"""
+
 _SPREADING_STEPS = [
     f"""step_{step + 1} AS MATERIALIZED (
         SELECT uid, links, known_label, coalesce(known_label, avg(number_risk)) AS risk

@@ -137,7 +137,7 @@ def smote(
     seed: int = SAMPLING_SEED,
 ) -> DataFrame:
     """Even the classes by adding synthetic minority rows between near minority neighbours."""
-    evened = oversample(_training_points(spark, data_dir), k, seed)
+    evened = materialize(oversample(_training_points(spark, data_dir), k, seed))
     write_report(output_folder(spark, output_dir), "class_shares", shares_before_and_after(evened))
     return evened
 

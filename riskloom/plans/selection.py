@@ -23,7 +23,7 @@ from riskloom.operators.metrics import (
 )
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.skew import broadcast_if_small, skew_join
-from riskloom.sources.folders import materialize_counted
+from riskloom.sources.folders import materialize
 from riskloom.sources.inputs import read_table
 
 SETTING = ("num_leaves", "max_depth")
@@ -115,7 +115,7 @@ def blend_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores = read_table(spark, data_dir, "cv_scores").where(has_score() & F.isnotnull("uid"))
     per_model = _last_round(scores).groupBy("uid", *SETTING).agg(F.avg("score").alias("own"))
-    users, n_users = materialize_counted(
+    users = materialize(
         per_model.groupBy("uid").agg(
             F.count("*").cast("int").alias("models"),
             F.avg("own").alias("score"),
@@ -127,4 +127,4 @@ def blend_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     position = F.col("users_so_far") - F.col("users") + 1
     levels = running_totals(tied, [F.desc("level")], ["users"])
     positions = levels.select("level", position.alias("position"))
-    return skew_join(users, positions, "level", n_rows=n_users).drop("level")
+    return skew_join(users, positions, "level").drop("level")

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Boosting checkpoints its residuals every few rounds.
     "spark.checkpoint.compress": "true",
+    # One feature table takes more generated classes than Spark's default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

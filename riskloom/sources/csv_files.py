@@ -73,7 +73,9 @@ def write_ranking(folder: Folder, name: str, scored: DataFrame, single_file: boo
     if single_file:
         ordered = scored.repartition(1).sortWithinPartitions(*ranking_order())
     else:
-        ordered = scored.orderBy(*ranking_order())
+        # The origin lets a flood of identical rows span several parts.
+        marked = scored.withColumn("origin", F.spark_partition_id())
+        ordered = marked.orderBy(*ranking_order(), "origin")
     write_csv(folder, name, ordered.select("uid", decision().alias("label")), header=False)
 
 

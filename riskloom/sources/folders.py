@@ -6,12 +6,13 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,6 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-).*|[^=]+=.*")
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
+_scoped_scratch: ContextVar[list[Folder]] = ContextVar("scoped_scratch")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -145,25 +148,37 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return shared_folder(spark) / f"riskloom-output-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """Make a new folder on shared storage that lasts until this application ends."""
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block when the block ends.
+
+    A stream would otherwise pile up the tables of all its batches until the application ends.
+    """
+    made: list[Folder] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in made:
+            files, path = folder._locate("")
+            files.cancelDeleteOnExit(path)
+            files.delete(path, True)
+
+
+def _new_scratch_folder(spark: SparkSession) -> Folder:
     folder = shared_folder(spark) / f"riskloom-scratch-{uuid.uuid4().hex}"
     files, path = folder._locate("")
     files.mkdirs(path)
     files.deleteOnExit(path)
+    _scoped_scratch.get([]).append(folder)
     return folder
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a scratch table that survives the loss of any executor.
 
-    Unlike a cache, the table also gives later steps column pruning and true size statistics.
+    Unlike a cache, the table also gives later steps column pruning, true size statistics and a
+    row count from its footers. It lies in a new folder that lasts until the application ends.
     """
-    return scratch_folder(rows.sparkSession).store("rows", rows, partition_by)
-
-
-def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize rows and, in the same pass, count them or those that meet a condition."""
-    seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    return materialize(rows.observe(seen, count.alias("n"))), seen.get["n"]
+    return _new_scratch_folder(rows.sparkSession).store("rows", rows, partition_by)

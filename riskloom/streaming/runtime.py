@@ -14,8 +14,12 @@ from riskloom.sources.folders import Folder
 from riskloom.sources.inputs import TABLE_SUFFIX, read_table
 from riskloom.sources.schemas import schema_of
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -74,11 +78,11 @@ class Destination:
         """A writer that resumes from this destination's checkpoint.
 
         No row is too late to count, so state is kept for every key ever seen. Unless the session
-        chose a state store, it is kept in RocksDB, off the executors' heap.
+        chose otherwise, it lies in RocksDB, off the heap, and a batch uploads only its changes.
         """
         settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE_SETTING, None) is None:
-            settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+        for key, default in _STATE_STORE_DEFAULTS.items():
+            settings.set(key, settings.get(key, default))
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.folder.path_of("checkpoint"))

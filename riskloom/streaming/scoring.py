@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.features.blocks import join_blocks, log_features, web_summary
+from riskloom.features.blocks import join_blocks, log_blocks, web_summary
 from riskloom.features.store import summarise_touched, web_history
 from riskloom.functions.scores import (
     decision,
@@ -17,9 +17,8 @@ from riskloom.functions.scores import (
     surprise,
 )
 from riskloom.learning.model import RiskModel
-from riskloom.operators.skew import HotKeys
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
-from riskloom.sources.folders import Folder, materialize
+from riskloom.sources.folders import Folder, materialize, scratch_scope
 from riskloom.sources.inputs import Delivery
 from riskloom.sources.schemas import CONTACT_LOGS
 from riskloom.streaming.runtime import Destination, first_sightings
@@ -83,16 +82,18 @@ def start_rescoring(
     kept in a table and the features of the touched users are rebuilt from it.
     """
     earlier = web_history(background.table("wa_train"))
-    blocks = [materialize(log_features(log, background.log(log))) for log in CONTACT_LOGS]
+    contact_logs = {log: background.log(log) for log in CONTACT_LOGS}
+    blocks = [materialize(block) for block in log_blocks(contact_logs, model.catalog)]
     arrivals = AppendTable(destination.folder / "web_history")
     scores = UpsertTable(destination.folder / SCORES, ["uid"])
 
     def rescore(rows: DataFrame, batch: int) -> None:
         arrivals.write(batch, web_history(rows))
         history = earlier.unionByName(arrivals.read(range(batch + 1)).drop("batch"))
-        touched = summarise_touched(history, arrivals.read([batch]), web_summary())
-        scored = model.score(join_blocks(touched, blocks, HotKeys()), "uid", *SHOWN_FEATURES)
-        scores.upsert(batch, scored.withColumn("label", decision()))
+        with scratch_scope():
+            touched = summarise_touched(history, arrivals.read([batch]), web_summary())
+            scored = model.score(join_blocks(touched, blocks), "uid", *SHOWN_FEATURES)
+            scores.upsert(batch, scored.withColumn("label", decision()))
 
     return destination.writer(visits, "append").foreachBatch(rescore).start()
 

@@ -39,7 +39,8 @@ def test_unique_counts(spark, data_dir):
         FULL JOIN ({features_sql.WEB_FEATURES}) USING (uid)"""
     exact = sorted(run_sql(sql, data_dir).fetchall())
     for row, expected in zip(sorted(found.collect()), exact, strict=True):
-        assert row.uid == expected[0] and row[1:] == pytest.approx(expected[1:], rel=0.05)
+        assert row.uid == expected[0]
+        np.testing.assert_allclose(np.array(row[1:], float), np.array(expected[1:], float), 0.05)
 
 
 def test_unique_count_of_a_gateway_line(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskloom.features.blocks import feature_table
+from riskloom.features.blocks import labelled_table
 from riskloom.features.catalog import STANDARD_FEATURES, Catalog
 from riskloom.features.files import TEST_FILE, TRAIN_FILE, USERS_FILE, FeatureFiles
 from riskloom.plans import features, features_sql
@@ -61,7 +61,7 @@ def test_stored_table_has_exactly_the_codes_seen_in_numeric_order(spark, publish
 def test_each_input_is_shuffled_once_and_only_needed_columns_are_read(spark, small_dir):
     delivery = Delivery.read(spark, small_dir)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = physical_plan(feature_table(delivery.labels, delivery.logs()))
+        plan = physical_plan(labelled_table(delivery))
     assert plan.count(") Exchange") == 4
     assert plan.count("PushedFilters: [IsNotNull(uid)]") == 6
     assert "start_time" not in plan and "Python" not in plan
@@ -132,6 +132,11 @@ def test_a_new_batch_follows_a_saved_catalog(spark, small_dir, folder):
     assert (values["voice_opp_len_8"], values["voice_opp_len_99"]) == (1, 0)
 
 
+def test_a_catalog_can_be_rebuilt_from_its_names():
+    catalog = Catalog({"voice_opp_len": [-1, 8, 11], "sms_in_out": [0]})
+    assert Catalog.from_names(["uid", *reversed(catalog.names())]) == catalog
+
+
 def test_prefixes_become_columns_in_text_order(spark, small_dir, folder):
     features.pivot_prefix_counts(spark, small_dir, folder.path)
     expected = ["uid", "voice_opp_head_1", "voice_opp_head_130", "voice_opp_head_170"]

@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.learning.explanation import gain_shares, with_contributions
+from riskloom.learning.explanation import gain_shares, with_contributions, with_one_feature_swapped
 from riskloom.learning.model import Learner, RiskModel
 from riskloom.learning.search import Grid, Trial, choose, search_grid
 from riskloom.learning.settings import BASELINE, TreeSettings
 from riskloom.learning.validation import Folds, Stopping, validation_history
 from riskloom.operators.reshape import small_table
 from riskloom.sources.folders import materialize
-from tests.support import assert_same_rows, pair_counting_auc
+from tests.support import assert_same_rows, pair_counting_auc, physical_plan
 
 LEARNER = Learner(
     ["signal", "gappy", "noise"], TreeSettings(rounds=6, num_leaves=4, min_rows_per_leaf=5)
@@ -80,6 +80,12 @@ def test_a_feature_that_was_never_missing_may_be_missing_later(model, rows):
     assert all(0 < row.score < 1 for row in scores.collect())
 
 
+def test_filtering_on_the_score_does_not_run_the_trees_again(model, rows):
+    scored = model.score(rows, "uid")
+    filtered = scored.where("score >= 0.5")
+    assert physical_plan(filtered).count("UDF(") == physical_plan(scored).count("UDF(") > 0
+
+
 def test_a_loaded_model_scores_exactly_as_before(model, rows, folder):
     model.save(folder)
     shuffled = rows.select(*reversed(rows.columns))
@@ -107,6 +113,17 @@ def test_contributions_add_up_to_the_log_odds(model, rows, folder):
     assert quiet and all(np.argmax(row.contributions) == 1 for row in quiet)
 
 
+def test_swapping_permutes_one_feature_and_leaves_the_rest(rows):
+    original = rows.toPandas().sort_values("noise", ignore_index=True)
+    copies = with_one_feature_swapped(rows, LEARNER.features).toPandas()
+    swapped = copies[copies.position == 1].sort_values("noise", ignore_index=True)
+
+    assert len(copies) == 4 * len(original)
+    assert swapped[["label", "gappy", "noise"]].equals(original[["label", "gappy", "noise"]])
+    assert sorted(swapped.signal) == sorted(original.signal)
+    assert abs(swapped.signal.corr(original.signal)) < 0.2
+
+
 def test_held_out_scores_find_real_rules_but_cannot_memorise(folds):
     def held_out_auc(learner: Learner) -> float:
         return pair_counting_auc(folds.scores(learner).select("label", "score").collect())

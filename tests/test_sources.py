@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from riskloom.operators.reshape import small_table
 from riskloom.plans import evaluation, ingest
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
 from riskloom.sources.csv_files import RANKING_FILE, read_csv, read_users, write_csv, write_users
-from riskloom.sources.folders import materialize, shared_folder
+from riskloom.sources.folders import materialize, scratch_scope, shared_folder
 from riskloom.sources.inputs import read_table
 from riskloom.sources.lines import parse_lines
 from riskloom.sources.schemas import DELIVERY_TABLES
@@ -128,6 +129,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope():
+        within = stored_file()
+        assert within.exists()
+    assert before.exists() and not within.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

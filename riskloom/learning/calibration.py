@@ -41,7 +41,7 @@ class Calibration:
         return cls(IsotonicRegressionModel.load(folder.path_of(CALIBRATION)))
 
     def save(self, folder: Folder) -> None:
-        self.model.write().overwrite().save(folder.path_of(CALIBRATION))
+        folder.write_model(CALIBRATION, self.model)
 
     def apply(self, scored: DataFrame) -> DataFrame:
         """Add the calibrated ``probability`` to rows that all have a score."""

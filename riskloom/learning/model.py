@@ -6,7 +6,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Literal
+from typing import Literal, get_args
 
 import numpy as np
 import pandas as pd
@@ -22,12 +22,15 @@ from riskloom.operators.missing import Encoding
 from riskloom.operators.oversampling import oversample
 from riskloom.sources.folders import Folder, shared_folder
 
+Missing = Literal["learned", "mean"]
+Balancing = Literal["plain", "weighted", "oversampled"]
+
 TREES = "trees"
 INPUTS_FILE = "inputs.json"
 
 # Each task fills and shuffles a whole set of split histograms at every level of every tree, so
 # training wants fewer and larger partitions than a scan gives.
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 500_000
 
 
@@ -44,7 +47,7 @@ class RiskModel:
         return cls(Encoding(inputs), GBTClassificationModel.load(folder.path_of(TREES)))
 
     def save(self, folder: Folder) -> None:
-        self.trees.write().overwrite().save(folder.path_of(TREES))
+        folder.write_model(TREES, self.trees)
         folder.write_json(INPUTS_FILE, self.encoding.inputs)
 
     @property
@@ -118,10 +121,12 @@ class Learner:
 
     features: Sequence[str]
     settings: TreeSettings
-    missing: Literal["learned", "mean"] = "learned"
-    balancing: Literal["plain", "weighted", "oversampled"] = "plain"
+    missing: Missing = "learned"
+    balancing: Balancing = "plain"
 
     def __post_init__(self) -> None:
+        if self.missing not in get_args(Missing) or self.balancing not in get_args(Balancing):
+            raise ValueError(f"unknown treatment: {self.missing!r} with {self.balancing!r}")
         if self.balancing == "oversampled" and self.missing != "mean":
             raise ValueError("synthetic rows can only be placed between mean-filled rows")
 

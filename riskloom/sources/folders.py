@@ -12,13 +12,15 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # What Spark's writers leave in a table folder: parts, markers, checksums and partition folders.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-).*|[^=]+=.*")
+_TABLE_ENTRY = re.compile(r"\.?(part-|_|spark-staging-).*|[^=]+=.*")
+_MODEL_ENTRY = re.compile(r"data|metadata|treesMetadata")
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 _scoped_scratch: ContextVar[list[Folder]] = ContextVar("scoped_scratch")
@@ -71,15 +73,13 @@ class Folder:
         partition_by: Sequence[str] = (),
         **options: str | bool,
     ) -> None:
-        """Write the table ``name`` below this folder, in place of an earlier version of it.
-
-        The folder itself is never replaced, and neither is anything that Spark did not write.
-        """
-        entries = (self / name).entries()
-        if foreign := [entry for entry in entries if not _WRITTEN_BY_SPARK.fullmatch(entry)]:
-            raise FileExistsError(f"{self.path_of(name)} holds files of others: {foreign[:3]}")
+        """Write the table ``name`` below this folder, in place of an earlier version of it."""
         writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
-        writer.mode("overwrite").save(self.path_of(name))
+        writer.mode("overwrite").save(self._own_output(name, _TABLE_ENTRY))
+
+    def write_model(self, name: str, model: MLWritable) -> None:
+        """Save a ``pyspark.ml`` model below this folder, in place of an earlier version of it."""
+        model.write().overwrite().save(self._own_output(name, _MODEL_ENTRY))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -119,6 +119,12 @@ class Folder:
         except (FileNotFoundError, json.JSONDecodeError):
             return None
 
+    def _own_output(self, name: str, expected: re.Pattern) -> str:
+        """The path of an output, unless writing there would replace something of another kind."""
+        if foreign := [entry for entry in (self / name).entries() if not expected.fullmatch(entry)]:
+            raise FileExistsError(f"{self.path_of(name)} holds files of others: {foreign[:3]}")
+        return self.path_of(name)
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path_of(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

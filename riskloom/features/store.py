@@ -11,7 +11,7 @@ from riskloom.features.blocks import web_summary
 from riskloom.operators.skew import HotKeys
 from riskloom.operators.summary import Summary, summarise
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
-from riskloom.sources.folders import Folder, materialize
+from riskloom.sources.folders import Folder, materialize, scratch_scope
 from riskloom.sources.schemas import WEB_MEASURES
 
 # Exact medians and distinct counts cannot be merged from earlier results, so these are kept.
@@ -31,7 +31,9 @@ def summarise_touched(history: DataFrame, arrived: DataFrame, summary: Summary)
     """
     touched = materialize(arrived.select("uid").distinct())
     hot = HotKeys.find(history, "uid")
-    return summarise(hot.join(history, touched, "uid", "left_semi"), ["uid"], summary, hot)
+    affected = hot.join(history, touched, "uid", "left_semi")
+    # Hot users take several passes, none of which should go back to the whole history.
+    return summarise(materialize(affected) if hot else affected, ["uid"], summary, hot)
 
 
 class WebFeatureStore:
@@ -64,11 +66,12 @@ class WebFeatureStore:
         summary = web_summary()
         summary = replace(summary, aggregates={**summary.aggregates, "added_in": F.min("batch")})
         history, arrived = self._history.read(range(batch + 1)), self._history.read([batch])
-        if merged:
-            changed = summarise_touched(history, arrived, summary)
-        else:
-            changed = summarise(arrived, ["uid"], summary)
-        self._features.upsert(batch, changed)
+        with scratch_scope():
+            if merged:
+                changed = summarise_touched(history, arrived, summary)
+            else:
+                changed = summarise(arrived, ["uid"], summary)
+            self._features.upsert(batch, changed)
         self._ledger.write_json(f"{batch}.json", {"delivery": name})
         return True
 

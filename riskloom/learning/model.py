@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, get_args
 
@@ -117,12 +117,14 @@ class Learner:
     Attributes:
         missing: ``learned`` lets each split choose a side for missing values; ``mean`` fills them.
         balancing: how the rare class is given equal say. ``oversampled`` needs mean filling.
+        means: means that were found beforehand, to be used in place of those of the fitted rows.
     """
 
     features: Sequence[str]
     settings: TreeSettings
     missing: Missing = "learned"
     balancing: Balancing = "plain"
+    means: Mapping[str, float] | None = None
 
     def __post_init__(self) -> None:
         if self.missing not in get_args(Missing) or self.balancing not in get_args(Balancing):
@@ -137,11 +139,7 @@ class Learner:
         """Fit on a stored table of ``uid``, a ``label`` of 0 or 1, and the features."""
         counts = ClassCounts.of(rows)
         counts.require(1, "fitting a model")
-        if self.missing == "mean":
-            encoding = Encoding.mean_filled(rows, self.features)
-        else:
-            encoding = Encoding.two_sided(self.features)
-
+        encoding = self._encoding(rows)
         points, n_rows = encoding.points(rows), sum(counts)
         if self.balancing == "oversampled":
             points, n_rows = oversample(points), 2 * max(counts)
@@ -149,6 +147,13 @@ class Learner:
         matrix = _training_matrix(points.withColumn("weight", weight), n_rows)
         return RiskModel(encoding, self.settings.estimator(n_rows).fit(matrix))
 
+    def _encoding(self, rows: DataFrame) -> Encoding:
+        if self.missing == "learned":
+            return Encoding.two_sided(self.features)
+        if self.means is None:
+            return Encoding.mean_filled(rows, self.features)
+        return Encoding([(feature, self.means[feature]) for feature in self.features])
+
 
 def _training_matrix(points: DataFrame, n_rows: int) -> DataFrame:
     """Deal the rows evenly over a number of tasks that suits boosting, and vectorize them."""

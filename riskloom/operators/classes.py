@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import lookup, percent_text
+from riskloom.functions.values import lookup, percent_text, quotient
 from riskloom.operators.metrics import class_tally
 from riskloom.operators.ordering import number_rows
 
@@ -74,14 +74,16 @@ def class_shares(rows: DataFrame) -> DataFrame:
 def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = FOLD_SEED) -> DataFrame:
     """Add a ``fold`` from 0; within each label, fold sizes differ by at most one.
 
-    Rows are shuffled by a seeded hash of their content and dealt out in turn, so the outcome
-    does not depend on how the input is ordered or divided.
+    Rows are shuffled by a seeded hash of their uid, or of their content if they have none, so the
+    outcome does not depend on how the input is ordered or divided. Each class is then cut into
+    equal stretches. Repeats of a row therefore share a fold, unless a cut falls between them, and
+    a model is not tested on copies of what it was fitted on.
     """
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
-    draws = {
-        "_user_draw": F.xxhash64(F.lit(seed), "uid"),
-        "_row_draw": F.xxhash64(F.lit(seed), F.struct(rows["*"])),
-    }
-    numbered = number_rows(rows.withColumns(draws), list(draws), "fold", by=["label"])
-    return numbered.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int")).drop(*draws)
+    by_content = F.xxhash64(F.lit(seed), F.struct(rows["*"]))
+    by_user = F.when(F.isnotnull("uid"), F.xxhash64(F.lit(seed), "uid")).otherwise(by_content)
+    draws = {"_user_draw": by_user, "_row_draw": by_content}
+    numbered = number_rows(rows.withColumns(draws), list(draws), "_place", ["label"], "_size")
+    fold = quotient((F.col("_place") - 1) * folds, F.col("_size"))
+    return numbered.withColumn("fold", fold.cast("int")).drop(*draws, "_place", "_size")

@@ -55,12 +55,18 @@ def running_totals(
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    by: Sequence[str] = (),
+    size_name: str | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1 without gaps; rows that tie get consecutive numbers.
+    """Number the rows of each group from 1 without gaps, and optionally add the group's size.
 
-    Ties are cut by the partition they came from, so even a flood of identical rows is spread.
+    Rows that tie get consecutive numbers. Ties are cut by the partition they came from, so even
+    a flood of identical rows is spread over slices.
     """
     units = rows.withColumns({"_unit": F.lit(1), "_origin": F.spark_partition_id()})
     numbered = running_totals(units, [*order, "_origin"], ["_unit"], by)
-    return numbered.withColumnRenamed("_unit_so_far", name).drop("_unit", "_unit_total", "_origin")
+    names = {"_unit_so_far": name, "_unit_total": size_name or "_unit_total"}
+    return numbered.withColumnsRenamed(names).drop("_unit", "_unit_total", "_origin")

@@ -25,7 +25,7 @@ POINTS = f"{LABELS}, features array<double>"
 
 
 def test_folds_are_even_shuffled_and_repeatable(spark, as_if_large):
-    rows = [(f"u{n:03}", int(n % 5 == 0)) for n in range(200)] + [(None, 0)] * 101 + [("u000", 1)]
+    rows = [(f"u{n:03}", int(n % 5 == 0)) for n in range(900)] + [(None, 0)] * 101 + [("u000", 1)]
     table = small_table(spark, rows, LABELS)
     folds = assign_folds(table, 4).collect()
 
@@ -39,6 +39,12 @@ def test_folds_are_even_shuffled_and_repeatable(spark, as_if_large):
     assert Counter(assign_folds(table, 4, seed=1).collect()) != Counter(folds)
 
 
+def test_repeats_share_a_fold_except_at_a_cut(spark):
+    rows = [(f"u{n}", 0) for n in range(100)] * 2
+    folds = assign_folds(small_table(spark, rows, LABELS), 3)
+    assert folds.distinct().count() <= 100 + 2
+
+
 def test_percentages_round_halves_up(spark):
     rows = [("u", 1)] + [("u", 0)] * 799 + [("u", None)] * 200
     shares = class_shares(small_table(spark, rows, LABELS)).collect()

@@ -43,10 +43,15 @@ class RiskModel:
 
     @classmethod
     def load(cls, folder: Folder) -> RiskModel:
-        inputs = [(feature, fill) for feature, fill in folder.read_json(INPUTS_FILE)]
+        saved = folder.finished_json(INPUTS_FILE)
+        if saved is None:
+            raise FileNotFoundError(f"{folder.path} holds no completely saved model")
+        inputs = [(feature, fill) for feature, fill in saved]
         return cls(Encoding(inputs), GBTClassificationModel.load(folder.path_of(TREES)))
 
     def save(self, folder: Folder) -> None:
+        """Save the inputs last, so that a stop cannot pair new trees with an earlier model's."""
+        folder.write_json(INPUTS_FILE, None)
         folder.write_model(TREES, self.trees)
         folder.write_json(INPUTS_FILE, self.encoding.inputs)
 

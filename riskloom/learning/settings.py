@@ -12,7 +12,12 @@ _MAX_DEPTH = 30
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Limits that every tree of a boosted model respects."""
+    """Limits that every tree of a boosted model respects.
+
+    ``min_split_gain`` is how much a tree's first split has to lower the sum of squared gradients,
+    to which one wholly misjudged row adds 16; deeper splits owe their share of it. Once the rows
+    are fitted that closely, trees stop spending passes over the data on nothing.
+    """
 
     rounds: int = 300
     learning_rate: float = 0.1
@@ -22,6 +27,7 @@ class TreeSettings:
     max_bins: int = 255
     min_rows_per_bin: int = 1
     feature_fraction: float = 1.0
+    min_split_gain: float = 0.02
     seed: int = 2018
 
     def __post_init__(self) -> None:
@@ -50,6 +56,7 @@ class TreeSettings:
             stepSize=self.learning_rate,
             maxDepth=self.depth(n_rows),
             minInstancesPerNode=self.min_rows_per_leaf,
+            minInfoGain=self.min_split_gain / n_rows,
             # Bins hold equally many rows, so a smallest bin size limits the number of bins.
             maxBins=max(2, min(self.max_bins, n_rows // self.min_rows_per_bin)),
             featureSubsetStrategy=subset,

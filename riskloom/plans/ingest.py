@@ -1,4 +1,7 @@
-"""Jobs that bring deliveries into typed, stored tables."""
+"""Jobs that bring deliveries into typed, stored tables.
+
+Raw lines come from the ``raw_lines`` table or, without one, straight from the delivered text files.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from riskloom.operators.reshape import stack
 from riskloom.session import map_concurrently
 from riskloom.sources.csv_files import write_report
 from riskloom.sources.folders import Folder, output_folder
-from riskloom.sources.inputs import TABLE_SUFFIX, Delivery, check_log_columns, read_table
+from riskloom.sources.inputs import TABLE_SUFFIX, Delivery, check_log_columns, read_raw_lines
 from riskloom.sources.lines import PARSED_COLUMNS, QUARANTINE, ParsedLines
 from riskloom.sources.schemas import DELIVERY_TABLES, LOGS, SIDES
 
@@ -25,7 +28,7 @@ def ingest_log_files(
     than quarantined. Returns every line with its status and parsed columns.
     """
     folder = output_folder(spark, output_dir)
-    parsed = ParsedLines.parse(read_table(spark, data_dir, "raw_lines")).stored()
+    parsed = ParsedLines.parse(read_raw_lines(spark, data_dir)).stored()
     tables = {name: parsed.table(name) for name in DELIVERY_TABLES}
     tables[QUARANTINE] = parsed.refused().where(F.col("status") != "blank")
     map_concurrently(spark, lambda name: folder.write(name + TABLE_SUFFIX, tables[name]), tables)
@@ -40,7 +43,7 @@ def features_from_raw_lines(
     Refused lines count nowhere and are reported per file. Returns the cells of the feature files.
     """
     folder = output_folder(spark, output_dir)
-    parsed = ParsedLines.parse(read_table(spark, data_dir, "raw_lines").drop("line_id")).stored()
+    parsed = ParsedLines.parse(read_raw_lines(spark, data_dir).drop("line_id")).stored()
     write_report(folder, "refused_lines", parsed.refusals())
     return FeatureFiles.build(Delivery(parsed.table), folder).cells()
 

@@ -30,12 +30,27 @@ def find_input(folder: Folder, table: str) -> str:
     raise FileNotFoundError(f"{folder.path} has no {table} ending in {' or '.join(suffixes)}")
 
 
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").toDF("raw_text")
+
+
+def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``raw_lines`` table, or else the lines of the folder's text files, each given an id."""
+    folder = Folder(spark, data_dir)
+    texts = {
+        table: _text_lines(spark, folder.path_of(table + suffix))
+        for table in DELIVERY_TABLES
+        for suffix in TEXT_SUFFIXES
+        if folder.has(table + suffix)
+    }
+    if not texts or folder.has(f"raw_lines{TABLE_SUFFIX}"):
+        return read_table(spark, data_dir, "raw_lines")
+    return stack(texts, "source_file").select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
 def read_log_file(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read headerless tab-separated text under a table's schema, logging the lines it refuses."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.lit(table).alias("source_file"), F.col("value").alias("raw_text")
-    )
-    parsed = ParsedLines.parse(lines).stored()
+    parsed = ParsedLines.parse(stack({table: _text_lines(spark, path)}, "source_file")).stored()
     for refusal in parsed.refusals().collect():
         logger.warning("%s: refused %d lines as %s", path, refusal.n_lines, refusal.status)
     return parsed.table(table)
@@ -50,21 +65,23 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_log_file(spark, folder.path_of(entry), table)
 
 
-def check_log_columns(folder: Folder, log: str) -> None:
-    """Fail unless both sides of a log are stored with the same columns, all declared ones too.
+def checked_columns(folder: Folder, table: str) -> set[str]:
+    """The columns that a table is stored with, which have to include the declared ones.
 
     A column that a Parquet file lacks would otherwise be read as missing values.
     """
+    entry, declared = find_input(folder, table), set(TABLES[table])
+    stored = set(folder.read(entry).columns) if entry.endswith(TABLE_SUFFIX) else declared
+    if absent := declared - stored:
+        raise ValueError(f"{table} lacks the columns {sorted(absent)}")
+    return stored
 
-    def stored_columns(table: str) -> set[str]:
-        entry = find_input(folder, table)
-        return set(folder.read(entry).columns if entry.endswith(TABLE_SUFFIX) else TABLES[table])
 
-    train, test = (stored_columns(f"{log}_{side}") for side in SIDES)
+def check_log_columns(folder: Folder, log: str) -> None:
+    """Fail unless both sides of a log are stored with the same columns."""
+    train, test = (checked_columns(folder, f"{log}_{side}") for side in SIDES)
     if train != test:
         raise ValueError(f"{log}: only one side has the columns {sorted(train ^ test)}")
-    if absent := set(TABLES[f"{log}_train"]) - train:
-        raise ValueError(f"{log}: neither side has the columns {sorted(absent)}")
 
 
 @dataclass(frozen=True)

@@ -12,12 +12,14 @@ from riskloom.sources.folders import Folder
 from riskloom.sources.inputs import Delivery
 from tests.samples import SMALL_DELIVERY, as_line
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     csv_lines,
     modification_times,
     physical_plan,
     report_rows,
     session_settings,
+    stopping_at,
     write_tables,
 )
 
@@ -104,6 +106,15 @@ def test_saved_files_are_reused_until_the_inputs_change(spark, folder, tmp_path)
     assert FeatureFiles.obtain(inputs, folder).train.count() == 1
 
 
+def test_files_of_a_stopped_build_are_refused_until_it_is_rerun(spark, small_dir, folder):
+    with stopping_at(Folder, "write", USERS_FILE), pytest.raises(Stopped):
+        features.build_feature_tables(spark, small_dir, folder.path)
+    with pytest.raises(ValueError, match="has not finished"):
+        features.read_features(spark, folder.path)
+    result = features.read_features(spark, small_dir, folder.path)
+    assert_matches_sql(result, features_sql.READ_FEATURES, small_dir)
+
+
 @pytest.mark.parametrize("test_header", ["uid,b,a", "uid,a", "uid,a,b,c"])
 def test_files_with_different_features_are_refused(spark, tmp_path, test_header):
     (tmp_path / TRAIN_FILE).write_text("uid,label,a,b\n")

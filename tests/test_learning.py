@@ -104,6 +104,12 @@ def test_staged_scores_are_those_of_shorter_models(model, rows):
     assert_same_rows(model.staged_scores(rows, "uid", every=3).collect(), expected)
 
 
+def test_trees_without_a_worthwhile_split_still_count_as_rounds(rows):
+    flat = LEARNER.with_settings(min_split_gain=1e6).fit(rows)
+    staged = flat.staged_scores(rows).distinct().collect()
+    assert sorted(row.round_no for row in staged) == [1, 2, 3, 4, 5, 6]
+
+
 def test_contributions_add_up_to_the_log_odds(model, rows, folder):
     model.save(folder)
     explained = with_contributions(model, folder, model.score(rows, *LEARNER.features)).collect()

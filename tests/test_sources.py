@@ -46,6 +46,18 @@ def test_ingesting_twice_stores_every_line_once(spark, awkward_dir, folder):
     assert_same_rows(folder.read("quarantine.parquet").collect(), expected.collect())
 
 
+def test_text_files_are_ingested_without_a_table_of_lines(spark, tmp_path, folder):
+    # Made up for the test, with a stray header and a blank line.
+    (tmp_path / "user_labels.txt").write_text("uid\tlabel\nu1\t1\n\nu1\t1\n")
+    (tmp_path / "wa_test.tsv").write_text("u2\tsite\n")
+    lines = ingest.ingest_log_files(spark, str(tmp_path), folder.path)
+
+    assert lines.select("line_id").distinct().count() == 5
+    assert read_table(spark, folder.path, "user_labels").collect() == [("u1", 1)] * 2
+    refused = folder.read("quarantine.parquet").drop("line_id").collect()
+    assert refused == [("user_labels", "uid\tlabel", "bad_number")]
+
+
 def test_pooled_logs_are_stored_unchanged_by_day(spark, small_dir, folder):
     for _ in range(2):
         ingest.union_logs(spark, small_dir, folder.path)
@@ -64,6 +76,14 @@ def test_logs_with_different_columns_are_not_pooled(spark, tmp_path):
         ingest.union_logs(spark, data_dir)
 
 
+def test_a_column_that_only_one_side_adds_stops_the_pooling(spark, tmp_path):
+    data_dir = write_tables(tmp_path, SMALL_DELIVERY)
+    widened = pq.read_table(tmp_path / "sms_test.parquet").append_column("carrier", [["x"]])
+    pq.write_table(widened, tmp_path / "sms_test.parquet")
+    with pytest.raises(ValueError, match="only one side"):
+        ingest.union_logs(spark, data_dir)
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="voice_train"):
         read_table(spark, str(tmp_path), "voice_train")

@@ -77,8 +77,9 @@ def test_a_running_job_follows_its_folder(spark, tmp_path, folder):
         assert scoring.read_latest_metrics(folder).first().f1 == 1
         write_table(tmp_path / "1.parquet", "past_scores", [("u2", 0, 0.5)])
         (tmp_path / "1.parquet").rename(landing / "1.parquet")
-        while len(AppendTable(folder / scoring.METRICS).batches()) < 2:
-            query.processAllAvailable()
+        # The first wait may end with a trigger that listed the folder just before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
         assert scoring.read_latest_metrics(folder).first().f1 == pytest.approx(2 / 3)
     finally:
         query.stop()

@@ -132,7 +132,7 @@ def backfill_weekly_features(
     """Store each user's features as they stood at the end of each week, for training on the past.
 
     No later day affects an earlier snapshot. Each cut-off has a folder of its own, and a restart
-    keeps the finished ones.
+    keeps the finished ones. Use a new output folder if rows were added to weeks already stored.
     """
     delivery = Delivery.read(spark, data_dir)
     folder = output_folder(spark, output_dir) / "weekly_features"

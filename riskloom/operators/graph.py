@@ -6,49 +6,75 @@ costs no more than its links.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import HotKeys, skew_join
-from riskloom.sources.folders import materialize
+from riskloom.sources.folders import RollingTable, materialize
 
 _STEPS_PER_CHECKPOINT = 5
 _ENDS = ("node", "other")
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """``uid`` and ``group``, some member's uid, for users joined by chains of shared contacts.
+@dataclass(frozen=True)
+class Contraction:
+    """A graph shrunk by merging neighbours: the ``edges`` that are left, and the merges made.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node
     merges into whichever of itself and its neighbours has the lowest hash. The graph shrinks by
     a constant factor each time, so even long chains take logarithmically many steps.
     """
+
+    edges: DataFrame
+    merges: list[tuple[DataFrame, HotKeys]]
+
+    @classmethod
+    def of(cls, pairs: DataFrame, most_edges: int = 0) -> Contraction:
+        """Contract pairs of ``node`` and ``other`` until at most ``most_edges`` edges are left."""
+        table = RollingTable()
+        edges, merges = table.store(_distinct_edges(pairs)), []
+        while (n_edges := edges.count()) > most_edges:
+            targets = materialize(_merge_targets(edges, seed=len(merges)))
+            ends = edges.select(F.explode(F.array(*_ENDS)).alias("end"))
+            hubs = HotKeys.find(ends, "end", n_edges)
+            merges.append((targets, hubs))
+            for end in _ENDS:
+                moved = hubs.join(edges, targets.withColumnRenamed("node", end), end)
+                edges = moved.drop(end).withColumnRenamed("group", end)
+            edges = table.store(_distinct_edges(edges))
+        return cls(edges, merges)
+
+    def groups(self, of_remaining: DataFrame | None = None) -> DataFrame:
+        """``node`` and ``group`` for every linked node, given the groups of the remaining edges.
+
+        The merges are followed from the last and smallest table. Nodes merge only into a
+        neighbour, so the hubs of a step are also its hot targets.
+        """
+        final = self.edges.toDF("node", "group").limit(0) if of_remaining is None else of_remaining
+        for targets, hubs in reversed(self.merges):
+            onward = final.select(F.col("node").alias("via"), F.col("group").alias("onward"))
+            stepped = targets.withColumnRenamed("group", "via")
+            followed = hubs.join(stepped, onward, "via", "left")
+            final = followed.select("node", F.coalesce("onward", "via").alias("group"))
+        return final
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """``uid`` and ``group``, some member's uid, for users joined by chains of shared contacts."""
     anchors = links.groupBy("contact").agg(F.min("uid").alias("other"))
     stars = skew_join(links, anchors, "contact").withColumnRenamed("uid", "node")
-    edges = _stored_edges(stars)
-
-    merges: list[tuple[DataFrame, HotKeys]] = []
-    while n_edges := edges.count():
-        targets = materialize(_merge_targets(edges, seed=len(merges)))
-        hubs = HotKeys.find(edges.select(F.explode(F.array(*_ENDS)).alias("end")), "end", n_edges)
-        merges.append((targets, hubs))
-        for end in _ENDS:
-            moved = hubs.join(edges, targets.withColumnRenamed("node", end), end)
-            edges = moved.drop(end).withColumnRenamed("group", end)
-        edges = _stored_edges(edges)
-
-    users = links.select("uid").distinct()
-    if not merges:
-        return users.withColumn("group", F.col("uid"))
-    grouped = users.join(_final_groups(merges).withColumnRenamed("node", "uid"), "uid", "left")
+    groups = Contraction.of(stars).groups().withColumnRenamed("node", "uid")
+    grouped = links.select("uid").distinct().join(groups, "uid", "left")
     return grouped.withColumn("group", F.coalesce("group", "uid"))
 
 
-def _stored_edges(pairs: DataFrame) -> DataFrame:
-    """The distinct undirected edges among pairs of ``node`` and ``other``."""
+def _distinct_edges(pairs: DataFrame) -> DataFrame:
+    """The undirected edges among pairs of ``node`` and ``other``."""
     proper = pairs.where(F.col("node") != F.col("other"))
     ordered = proper.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("other"))
-    return materialize(ordered.distinct())
+    return ordered.distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -60,20 +86,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(F.col("end").alias("node")).agg(F.min("offer")["node"].alias("group"))
 
 
-def _final_groups(merges: list[tuple[DataFrame, HotKeys]]) -> DataFrame:
-    """Follow the merges to their end, starting from the last and smallest table.
-
-    Nodes merge only into a neighbour, so the hubs of a step are also its hot targets.
-    """
-    final, _ = merges[-1]
-    for targets, hubs in reversed(merges[:-1]):
-        onward = final.select(F.col("node").alias("via"), F.col("group").alias("onward"))
-        stepped = targets.withColumnRenamed("group", "via")
-        followed = hubs.join(stepped, onward, "via", "left")
-        final = followed.select("node", F.coalesce("onward", "via").alias("group"))
-    return final
-
-
 def propagate_labels(links: DataFrame, known: DataFrame, steps: int) -> DataFrame:
     """Spread ``known_label`` over the links: ``uid``, ``links``, ``known_label`` and ``risk``.
 
@@ -94,6 +106,7 @@ def propagate_labels(links: DataFrame, known: DataFrame, steps: int) -> DataFram
     open_links = materialize(busy_contacts.join(unknown, contacts, "contact"))
 
     risks = users.where(F.isnull("known_label")).select("uid", F.lit(prior).alias("risk"))
+    checkpoint = RollingTable()
     for step in range(1, steps + 1):
         contact_risk = (F.max("known_risk") + F.sum("risk")) / F.max("reach")
         given = busy_users.join(open_links, risks, "uid")
@@ -101,7 +114,7 @@ def propagate_labels(links: DataFrame, known: DataFrame, steps: int) -> DataFram
         received = busy_contacts.join(open_links.select("uid", "contact"), contact_risks, "contact")
         risks = received.groupBy("uid").agg(F.avg("risk").alias("risk"))
         if step % _STEPS_PER_CHECKPOINT == 0:
-            risks = materialize(risks)
+            risks = checkpoint.store(risks)
 
     settled = F.coalesce(F.col("known_label").cast("double"), "risk")
     return users.join(risks, "uid", "left").withColumn("risk", settled)

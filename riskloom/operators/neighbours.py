@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import SALT, HotKeys, broadcast_if_small, skew_join
-from riskloom.sources.folders import materialize
+from riskloom.sources.folders import RollingTable, materialize
 
 CELL_POINTS = 1024
 _CUT_QUANTILES = (0.25, 0.5, 0.75)
@@ -103,14 +103,14 @@ def _build_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, list[D
     passes down whole as child 0, so all paths end up equally long.
     """
     members = points.withColumn("parent_diagonal", F.lit(float("inf")))
-    levels = []
+    table, levels = RollingTable(), []
     while True:
         boxes = broadcast_if_small(_bounding_boxes(members))
         levels.append(boxes)
         overfull = boxes.where(F.col("n_points") > cell_points)
         if overfull.isEmpty():
             return members, levels[1:]
-        members = materialize(_split_cells(members, overfull))
+        members = table.store(_split_cells(members, overfull))
 
 
 def _bounding_boxes(members: DataFrame) -> DataFrame:

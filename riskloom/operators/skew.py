@@ -6,9 +6,10 @@ the hot keys only decides which of two exact routes a row takes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources.folders import materialize
@@ -23,6 +24,12 @@ BROADCAST_BYTES = 32 * 2**20
 # that a key of twice the limit passes for an ordinary one is then below 1e-50.
 _PROBE_ROWS = 500
 
+# So many hot keys are written into the plan itself, where they cost no join and can prune a scan.
+_MOST_NAMED_KEYS = 64
+
+# Hot keys that are too many to broadcast are looked up under this many salts.
+_LOOKUP_SALTS = 256
+
 SALT = "_salt"
 
 
@@ -31,14 +38,14 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _measured_side(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """A join side, broadcast only if it measures small, and whether it has any rows."""
+def _as_broadcast(rows: DataFrame) -> DataFrame | None:
+    """The rows as a broadcast join side, or None if they measure too large for one."""
     spark = rows.sparkSession
     allowed = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     head = rows.limit(allowed + 1).toArrow()
     if head.num_rows > allowed or head.nbytes > BROADCAST_BYTES:
-        return materialize(rows), True
-    return F.broadcast(spark.createDataFrame(head, rows.schema)), head.num_rows > 0
+        return None
+    return F.broadcast(spark.createDataFrame(head, rows.schema))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -47,45 +54,76 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     It is broadcast if its rows and bytes are within bounds. Otherwise it becomes a stored table
     for a shuffle join, whose skewed partitions adaptive execution can split.
     """
-    return _measured_side(rows)[0]
+    side = _as_broadcast(rows)
+    return materialize(rows) if side is None else side
+
+
+def _draw(rows: DataFrame) -> Column:
+    """A hash of each row. The partition number spreads identical rows too.
+
+    It is the same when a lost task runs again, which a random salt would not be.
+    """
+    return F.xxhash64(F.struct(rows["*"]), F.spark_partition_id())
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key column that are too frequent for one task; false if there are none."""
+    """The values of a key column that are too frequent for one task; false if there are none.
 
-    pieces: DataFrame | None = None
+    Attributes:
+        named: each hot key with the number of pieces that it needs, if the keys are few.
+        table: otherwise, the same as a table.
+        lookup_salts: the salts of the join to that table; 1 if it is broadcast.
+    """
+
+    named: Sequence[tuple[object, int]] = ()
+    table: DataFrame | None = None
+    lookup_salts: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, n_rows: int | None = None) -> HotKeys:
         """Size the keys in one pass over the key column, unless ``n_rows`` rules hot keys out."""
-        limit = hot_key_rows(rows.sparkSession)
-        if n_rows is not None and n_rows <= limit:
+        if n_rows is not None and n_rows <= hot_key_rows(rows.sparkSession):
             return cls()
-        rate = min(1.0, _PROBE_ROWS / limit)
-        probe = rows.select(F.col(key).alias("_hot_key")).sample(fraction=rate, seed=0)
-        needed = F.ceil(F.count("*") / (rate * limit))
-        sizes = probe.groupBy("_hot_key").agg(needed.alias("_pieces"))
-        pieces, any_found = _measured_side(sizes.where(F.col("_pieces") > 1))
-        return cls(pieces if any_found else None)
+        probe = rows.select(key).sample(fraction=cls.probe_rate(rows.sparkSession), seed=0)
+        return cls.from_probe(probe.groupBy(key).count())
+
+    @staticmethod
+    def probe_rate(spark: SparkSession) -> float:
+        """The share of the rows that is enough to size their keys."""
+        return min(1.0, _PROBE_ROWS / hot_key_rows(spark))
+
+    @classmethod
+    def from_probe(cls, counts: DataFrame) -> HotKeys:
+        """The hot keys among pairs of a key and its rows in a sample of ``probe_rate``."""
+        spark = counts.sparkSession
+        needed = F.ceil(F.col("count") / (cls.probe_rate(spark) * hot_key_rows(spark)))
+        sizes = counts.toDF("_hot_key", "count").select("_hot_key", needed.alias("_pieces"))
+        sizes = sizes.where(F.col("_pieces") > 1)
+        largest = sizes.orderBy(F.desc("_pieces")).take(_MOST_NAMED_KEYS + 1)
+        if len(largest) <= _MOST_NAMED_KEYS:
+            return cls(named=largest)
+        if (side := _as_broadcast(sizes)) is not None:
+            return cls(table=side)
+        return cls(table=materialize(sizes), lookup_salts=_LOOKUP_SALTS)
 
     def __bool__(self) -> bool:
-        return self.pieces is not None
+        return bool(self.named) or self.table is not None
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
-        marked = self._with_pieces(rows, key)
-        ordinary = F.col("_pieces") == 1
-        return marked.where(ordinary).drop("_pieces"), marked.where(~ordinary).drop("_pieces")
+        if self.table is not None:
+            marked = self._with_pieces(rows, key)
+            ordinary = F.col("_pieces") == 1
+            return marked.where(ordinary).drop("_pieces"), marked.where(~ordinary).drop("_pieces")
+        values = [value for value, _ in self.named]
+        listed = F.col(key).isin([value for value in values if value is not None])
+        hot = F.isnull(key) | listed if None in values else F.isnotnull(key) & listed
+        return rows.where(~hot), rows.where(hot)
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add a salt that deals the rows of each hot key over its pieces.
-
-        The partition number spreads identical rows too. It is the same when a lost task runs
-        again, which a random salt would not be.
-        """
-        draw = F.xxhash64(F.struct(rows["*"]), F.spark_partition_id())
-        salted = self._with_pieces(rows, key).withColumn(SALT, F.pmod(draw, "_pieces"))
+        """Add a salt that deals the rows of each hot key over its pieces."""
+        salted = self._with_pieces(rows, key).withColumn(SALT, F.pmod(_draw(rows), "_pieces"))
         return salted.drop("_pieces")
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:
@@ -101,11 +139,19 @@ class HotKeys:
         return joined.drop(SALT)
 
     def _with_pieces(self, rows: DataFrame, key: str) -> DataFrame:
-        one = F.lit(1).cast("bigint")
-        if not self:
-            return rows.withColumn("_pieces", one)
-        marked = rows.join(self.pieces, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.withColumn("_pieces", F.coalesce("_pieces", one)).drop("_hot_key")
+        one, same = F.lit(1).cast("bigint"), F.col(key).eqNullSafe
+        if self.table is None:
+            cases = [F.when(same(F.lit(value)), pieces) for value, pieces in self.named]
+            return rows.withColumn("_pieces", F.coalesce(*cases, one))
+        salts = F.explode(F.sequence(F.lit(0), F.lit(self.lookup_salts - 1)))
+        own_salt = F.pmod(_draw(rows), self.lookup_salts) if self.lookup_salts > 1 else F.lit(0)
+        marked = rows.withColumn("_own_salt", own_salt).join(
+            self.table.withColumn("_hot_salt", salts),
+            same(F.col("_hot_key")) & (F.col("_own_salt") == F.col("_hot_salt")),
+            "left",
+        )
+        marked = marked.drop("_hot_key", "_hot_salt", "_own_salt")
+        return marked.withColumn("_pieces", F.coalesce("_pieces", one))
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

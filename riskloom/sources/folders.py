@@ -94,14 +94,17 @@ class Folder:
         self.write(name, rows, partition_by=partition_by)
         return self.read(name, rows.schema)
 
-    def write_json(self, name: str, document: Any) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         files, path = self._locate(name)
         stream = files.create(path, True)
         try:
-            stream.write(json.dumps(document, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, document: Any) -> None:
+        self.write_bytes(name, json.dumps(document, indent=1).encode())
+
     def read_json(self, name: str) -> Any:
         files, path = self._locate(name)
         if not files.exists(path):
@@ -167,16 +170,26 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scoped_scratch.reset(token)
         for folder in made:
-            files, path = folder._locate("")
-            files.cancelDeleteOnExit(path)
-            files.delete(path, True)
+            _discard(folder)
 
 
-def _new_scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder on shared storage that lasts until the application ends."""
     folder = shared_folder(spark) / f"riskloom-scratch-{uuid.uuid4().hex}"
     files, path = folder._locate("")
     files.mkdirs(path)
     files.deleteOnExit(path)
+    return folder
+
+
+def _discard(scratch: Folder) -> None:
+    files, path = scratch._locate("")
+    files.cancelDeleteOnExit(path)
+    files.delete(path, True)
+
+
+def _table_folder(spark: SparkSession) -> Folder:
+    folder = scratch_folder(spark)
     _scoped_scratch.get([]).append(folder)
     return folder
 
@@ -187,4 +200,19 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a cache, the table also gives later steps column pruning, true size statistics and a
     row count from its footers. It lies in a new folder that lasts until the application ends.
     """
-    return _new_scratch_folder(rows.sparkSession).store("rows", rows, partition_by)
+    return _table_folder(rows.sparkSession).store("rows", rows, partition_by)
+
+
+class RollingTable:
+    """The state of a loop: each stored version replaces the one before, which is removed."""
+
+    def __init__(self) -> None:
+        self._current: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = _table_folder(rows.sparkSession)
+        stored = folder.store("rows", rows)
+        if self._current is not None:
+            _discard(self._current)
+        self._current = folder
+        return stored

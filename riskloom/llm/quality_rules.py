@@ -20,8 +20,7 @@ SYMBOL = r"[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WINDOW_WORDS = 3
-# Any white space within a line other than a single blank.
-_ODD_SPACING = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
+_OTHER_SPACES = "\t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,9 @@ class QualityRules:
 
 def _hashed_lines(host: Column, text: Column) -> Column:
     """Per line, the hash of its host and normal form, or null if it is blank, and its words."""
-    spaced = F.regexp_replace(F.regexp_replace(text, "[0-9]+", "0"), _ODD_SPACING, " ")
+    for space in _OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    spaced = F.regexp_replace(F.regexp_replace(text, "[0-9]+", "0"), "  +", " ")
 
     def describe(line: Column) -> Column:
         line = F.trim(line)

@@ -37,7 +37,7 @@ def build_feature_tables(
 
 def train_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build one wide row of call, message and web features for each label row."""
-    table = labelled_table(Delivery.read(spark, data_dir), catalog=None)
+    table = labelled_table(Delivery.read(spark, data_dir, output_dir), catalog=None)
     stored = output_folder(spark, output_dir).store("train_features.parquet", table)
     return STANDARD_CATALOG.conform(stored)
 
@@ -46,25 +46,26 @@ def scoring_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the same features as in the training table for each user to be scored."""
-    delivery = Delivery.read(spark, data_dir)
+    delivery = Delivery.read(spark, data_dir, output_dir)
     table = feature_table(delivery.scoring_users(), delivery.logs(), catalog=None)
     stored = output_folder(spark, output_dir).store("scoring_features.parquet", table)
     return STANDARD_CATALOG.conform(stored)
 
 
-def _publish_block(delivery: Delivery, log: str, folder: Folder) -> DataFrame:
+def _publish_block(data_dir: str, log: str, folder: Folder) -> DataFrame:
+    delivery = Delivery.read(folder.spark, data_dir, folder.path)
     stored = folder.store(f"{log}_features.parquet", log_features(log, delivery.log(log)))
     return STANDARD_CATALOG.conform(stored, [log])
 
 
 def voice_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each caller's contacts and prefixes, and calls by number length, type and direction."""
-    return _publish_block(Delivery.read(spark, data_dir), "voice", output_folder(spark, output_dir))
+    return _publish_block(data_dir, "voice", output_folder(spark, output_dir))
 
 
 def sms_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each texter's contacts and prefixes, and messages by number length and direction."""
-    return _publish_block(Delivery.read(spark, data_dir), "sms", output_folder(spark, output_dir))
+    return _publish_block(data_dir, "sms", output_folder(spark, output_dir))
 
 
 def web_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ def new_batch_features(
     The feature list is loaded from ``catalog_dir``; without one it is first frozen on the train
     logs and saved. Codes that the list lacks get no column and are reported.
     """
-    delivery, folder = Delivery.read(spark, data_dir), output_folder(spark, output_dir)
+    delivery, folder = Delivery.read(spark, data_dir, output_dir), output_folder(spark, output_dir)
     if catalog_dir is None:
         Catalog.discover(_contact_logs(delivery, ["train"])).save(folder)
     catalog = Catalog.load(folder if catalog_dir is None else Folder(spark, catalog_dir))

@@ -54,7 +54,7 @@ def union_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Later jobs can then read just the days they need. Rows without a valid day are kept under a
     null day. Returns the stored rows per side and the distinct users for each log and day.
     """
-    delivery, folder = Delivery.read(spark, data_dir), output_folder(spark, output_dir)
+    delivery, folder = Delivery.read(spark, data_dir, output_dir), output_folder(spark, output_dir)
 
     def store(log: str) -> DataFrame:
         check_log_columns(Folder(spark, data_dir), log)

@@ -107,7 +107,7 @@ def stream_score_users(
 
     Without ``model_dir`` the first run fits and saves a model, and restarts keep using it.
     """
-    delivery, folder = Delivery.read(spark, data_dir), output_folder(spark, output_dir)
+    delivery, folder = Delivery.read(spark, data_dir, output_dir), output_folder(spark, output_dir)
     if model_dir is None and (folder / MODEL).finished_json(INPUTS_FILE):
         model_dir = folder.path_of(MODEL)
     model = RiskModel.load(saved_model(delivery, folder, settings, model_dir))

@@ -45,7 +45,15 @@ def read_csv(folder: Folder, name: str, types: Mapping[str, str], other_type: st
     path = folder.path_of(name)
     header = folder.spark.read.options(**_READING).csv(path).columns
     schema = ", ".join(f"{quoted(column)} {types.get(column, other_type)}" for column in header)
-    return folder.spark.read.options(**_READING).schema(schema).csv(path)
+    # Allowing for line breaks within fields keeps a file from being split among tasks.
+    whole_files = folder.is_folder(name) or _has_broken_fields(folder.spark.read.text(path))
+    options = {**_READING, "multiLine": whole_files}
+    return folder.spark.read.options(**options).schema(schema).csv(path)
+
+
+def _has_broken_fields(lines: DataFrame) -> bool:
+    """Whether any line ends within quotes."""
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def write_users(folder: Folder, name: str, users: DataFrame) -> None:

@@ -21,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # What Spark's writers leave in a table folder: parts, markers, checksums and partition folders.
 _TABLE_ENTRY = re.compile(r"\.?(part-|_|spark-staging-).*|[^=]+=.*")
 _MODEL_ENTRY = re.compile(r"data|metadata|treesMetadata")
+_ABSOLUTE = re.compile(r"/|[a-z][a-z0-9+.-]*:/")
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 _scoped_scratch: ContextVar[list[Folder]] = ContextVar("scoped_scratch")
@@ -37,7 +38,8 @@ class Folder:
         return Folder(self.spark, self.path_of(name))
 
     def path_of(self, name: str) -> str:
-        return f"{str(self.path).rstrip('/')}/{name}"
+        """Where an entry lies; an absolute path or a URI stands for itself."""
+        return name if _ABSOLUTE.match(name) else f"{str(self.path).rstrip('/')}/{name}"
 
     def has(self, name: str) -> bool:
         files, path = self._locate(name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.reshape import stack
-from riskloom.sources.folders import Folder
+from riskloom.sources.csv_files import write_report
+from riskloom.sources.folders import Folder, output_folder
 from riskloom.sources.lines import ParsedLines
 from riskloom.sources.schemas import CONTACT_LOGS, DELIVERY_TABLES, LOGS, SIDES, TABLES, schema_of
 
@@ -20,49 +21,72 @@ logger = logging.getLogger(__name__)
 TABLE_SUFFIX = ".parquet"
 TEXT_SUFFIXES = (".txt", ".tsv")
 
+# An optional document in an input folder that gives tables a path of their own. A path may be
+# relative to that folder. It is read as Parquet if it ends in ``.parquet``, and else as text.
+PATHS_FILE = "paths.json"
 
-def find_input(folder: Folder, table: str) -> str:
-    """The entry of the folder that holds a table: Parquet, or text for the delivered files."""
+
+def _stored_entries(folder: Folder, table: str) -> list[str]:
+    """Where a table is found: at its own path, or else under its name in the folder."""
+    if folder.has(PATHS_FILE) and (path := folder.read_json(PATHS_FILE).get(table)):
+        if not folder.has(path):
+            raise FileNotFoundError(f"{table} is not at {folder.path_of(path)}")
+        return [path.rstrip("/")]
     suffixes = (TABLE_SUFFIX, *TEXT_SUFFIXES) if table in DELIVERY_TABLES else (TABLE_SUFFIX,)
-    for suffix in suffixes:
-        if folder.has(table + suffix):
-            return table + suffix
-    raise FileNotFoundError(f"{folder.path} has no {table} ending in {' or '.join(suffixes)}")
+    return [table + suffix for suffix in suffixes if folder.has(table + suffix)]
+
 
+def find_input(folder: Folder, table: str) -> str:
+    """The entry that holds a table: Parquet, or text for the delivered files."""
+    if entries := _stored_entries(folder, table):
+        return entries[0]
+    raise FileNotFoundError(f"{folder.path} has no {table}, and no {PATHS_FILE} that names it")
 
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").toDF("raw_text")
+
+def text_lines(folder: Folder, entries: Mapping[str, str]) -> DataFrame:
+    """``raw_text`` of some text files, with the table that each belongs to as ``source_file``."""
+    if absent := [folder.path_of(entry) for entry in entries.values() if not folder.has(entry)]:
+        raise FileNotFoundError(f"missing input: {', '.join(absent)}")
+    texts = {
+        table: folder.spark.read.text(folder.path_of(entry), lineSep="\n").toDF("raw_text")
+        for table, entry in entries.items()
+    }
+    return stack(texts, "source_file")
 
 
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``raw_lines`` table, or else the lines of the folder's text files, each given an id."""
     folder = Folder(spark, data_dir)
     texts = {
-        table: _text_lines(spark, folder.path_of(table + suffix))
+        table: entry
         for table in DELIVERY_TABLES
-        for suffix in TEXT_SUFFIXES
-        if folder.has(table + suffix)
+        for entry in _stored_entries(folder, table)
+        if not entry.endswith(TABLE_SUFFIX)
     }
-    if not texts or folder.has(f"raw_lines{TABLE_SUFFIX}"):
+    if not texts or _stored_entries(folder, "raw_lines"):
         return read_table(spark, data_dir, "raw_lines")
-    return stack(texts, "source_file").select(F.monotonically_increasing_id().alias("line_id"), "*")
-
+    return text_lines(folder, texts).select(F.monotonically_increasing_id().alias("line_id"), "*")
 
-def read_log_file(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read headerless tab-separated text under a table's schema, logging the lines it refuses."""
-    parsed = ParsedLines.parse(stack({table: _text_lines(spark, path)}, "source_file")).stored()
-    for refusal in parsed.refusals().collect():
-        logger.warning("%s: refused %d lines as %s", path, refusal.n_lines, refusal.status)
-    return parsed.table(table)
 
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read an input table under its declared schema; a missing column is an error.
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table under its declared schema."""
+    Of headerless tab-separated text, the lines that do not fit are written with their reason to
+    the report ``refused_TABLE`` in the output folder.
+    """
     folder = Folder(spark, data_dir)
     entry = find_input(folder, table)
     if entry.endswith(TABLE_SUFFIX):
+        checked_columns(folder, table)
         return folder.read(entry, schema_of(table))
-    return read_log_file(spark, folder.path_of(entry), table)
+    parsed = ParsedLines.parse(text_lines(folder, {table: entry})).stored()
+    if n_refused := parsed.refused().count():
+        reports = output_folder(spark, output_dir)
+        write_report(reports, f"refused_{table}", parsed.refused())
+        logger.warning("%s: refused %d lines, listed in %s", entry, n_refused, reports.path)
+    return parsed.table(table)
 
 
 def checked_columns(folder: Folder, table: str) -> set[str]:
@@ -91,8 +115,9 @@ class Delivery:
     table: Callable[[str], DataFrame]
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Delivery:
-        return cls(cache(partial(read_table, spark, data_dir)))
+    def read(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Delivery:
+        """The tables of an input folder; refused text lines are reported in ``output_dir``."""
+        return cls(cache(partial(read_table, spark, data_dir, output_dir=output_dir)))
 
     @property
     def labels(self) -> DataFrame:

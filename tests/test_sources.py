@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,12 +14,12 @@ from riskloom.operators.reshape import small_table
 from riskloom.plans import evaluation, ingest
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
 from riskloom.sources.csv_files import RANKING_FILE, read_csv, read_users, write_csv, write_users
-from riskloom.sources.folders import materialize, scratch_scope, shared_folder
+from riskloom.sources.folders import Folder, materialize, scratch_scope, shared_folder
 from riskloom.sources.inputs import read_table
 from riskloom.sources.lines import parse_lines
 from riskloom.sources.schemas import DELIVERY_TABLES
 from tests.samples import AWKWARD_UIDS, DAMAGED_LINES, SMALL_DELIVERY
-from tests.support import assert_same_rows, csv_lines, write_tables
+from tests.support import assert_same_rows, csv_lines, report_rows, session_settings, write_tables
 
 LINES = "source_file string, raw_text string"
 
@@ -89,6 +90,36 @@ def test_a_missing_input_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "voice_train")
 
 
+def test_a_missing_column_is_an_error_wherever_a_table_is_read(spark, tmp_path):
+    data_dir, path = write_tables(tmp_path, SMALL_DELIVERY), tmp_path / "wa_train.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("down_flow"), path)
+    with pytest.raises(ValueError, match="wa_train lacks.*down_flow"):
+        read_table(spark, data_dir, "wa_train")
+
+
+def test_inputs_may_lie_anywhere_and_refused_lines_are_reported(spark, small_dir, tmp_path, folder):
+    # Made up for the test, with a damaged line.
+    (tmp_path / "labels of May").write_text("u1\t1\nu2\tone\n")
+    paths = {"user_labels": "labels of May", "wa_test": f"{small_dir}/wa_train.parquet"}
+    (tmp_path / "paths.json").write_text(json.dumps({**paths, "sms_test": "absent.txt"}))
+
+    assert read_table(spark, str(tmp_path), "wa_test").count() == 5
+    assert read_table(spark, str(tmp_path), "user_labels", folder.path).collect() == [("u1", 1)]
+    [refused] = report_rows(folder.path, "refused_user_labels")
+    assert (refused["raw_text"], refused["status"]) == ("u2\tone", "bad_number")
+    with pytest.raises(FileNotFoundError, match="absent.txt"):
+        read_table(spark, str(tmp_path), "sms_test")
+
+
+@pytest.mark.parametrize(("uid", "split"), [("a,b", True), ("a\nb", False)])
+def test_one_large_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, uid, split):
+    (tmp_path / "rows.csv").write_text("uid,value\n" + f'"{uid}",1\n' * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_csv(Folder(spark, str(tmp_path)), "rows.csv", {"uid": "string"}, "bigint")
+        assert rows.collect() == [(uid, 1)] * 1000
+        assert (rows.rdd.getNumPartitions() > 1) == split
+
+
 def test_csv_round_trip_keeps_awkward_values(spark, folder):
     rows = [(uid, value) for uid in [None, *AWKWARD_UIDS] for value in (None, 0, 2**62 + 1)]
     write_csv(folder, "rows.csv", small_table(spark, rows, "uid string, value bigint"))

@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 from riskloom.features.catalog import CODE_COLUMNS, STANDARD_CATALOG, Catalog
 from riskloom.functions.aggregates import code_counts
 from riskloom.functions.scores import has_label
+from riskloom.operators.prefilter import KeyFilter
 from riskloom.operators.reshape import stack
-from riskloom.operators.skew import SALT, HotKeys
+from riskloom.operators.skew import SALT, HotKeys, skew_join
 from riskloom.operators.summary import Summary, summarise
 from riskloom.session import map_concurrently, run_concurrently
 from riskloom.sources.folders import materialize
 from riskloom.sources.inputs import Delivery
 from riskloom.sources.schemas import WEB_MEASURES
 
+# The columns of each log that its features depend on.
+SOURCE_COLUMNS = {
+    **{log: ("uid", "opp_num", "opp_head", *codes) for log, codes in CODE_COLUMNS.items()},
+    "wa": ("uid", "wa_name", *WEB_MEASURES),
+}
+
 
 def contact_summary(log: str, catalog: Catalog) -> Summary:
     """Calls or messages: how many contacts and prefixes, and the rows per code."""
@@ -43,19 +50,47 @@ def web_summary() -> Summary:
     )
 
 
-def log_features(log: str, rows: DataFrame, catalog: Catalog | None = None) -> DataFrame:
-    """One row per user of a log with its features; without a catalog, for the codes it has."""
+def _scout(log: str, rows: DataFrame) -> tuple[Catalog, HotKeys]:
+    """The catalog and the hot uids of a contact log, from a single pass over its narrow columns."""
+    spark, codes = rows.sparkSession, CODE_COLUMNS[log]
+    probed = F.when(F.rand(seed=0) < HotKeys.probe_rate(spark), F.col("uid")).alias("probed")
+    seen = rows.where(F.isnotnull("uid")).select(probed, *codes)
+    tally = materialize(seen.groupBy("probed", *codes).count())
+    per_user = tally.where(F.isnotnull("probed")).groupBy("probed").sum("count")
+    catalog, hot = run_concurrently(
+        spark,
+        lambda: Catalog.discover({log: tally.withColumn("uid", F.lit("someone"))}),
+        lambda: HotKeys.from_probe(per_user),
+    )
+    return catalog, hot
+
+
+def log_features(
+    log: str, rows: DataFrame, catalog: Catalog | None = None, wanted: KeyFilter | None = None
+) -> DataFrame:
+    """One row per user of a log with its features; without a catalog, for the codes it has.
+
+    The log gets one narrow pass and one wide one, and a second wide one if it has hot users. Users
+    who are not ``wanted`` are dropped before the shuffle, but their codes still get columns.
+    """
+    if log == "wa" or catalog:
+        hot = HotKeys.find(rows.where(F.isnotnull("uid")), "uid")
+    else:
+        catalog, hot = _scout(log, rows)
+    rows = rows.select(*SOURCE_COLUMNS[log])
+    rows = wanted.apply(rows) if wanted else rows
     if log == "wa":
-        return summarise(rows, ["uid"], web_summary())
-    catalog = catalog or Catalog.discover({log: rows})
-    block = summarise(rows, ["uid"], contact_summary(log, catalog))
+        return summarise(rows, ["uid"], web_summary(), hot)
+    block = summarise(rows, ["uid"], contact_summary(log, catalog), hot)
     return block.select("uid", *catalog.names([log]))
 
 
-def log_blocks(logs: Mapping[str, DataFrame], catalog: Catalog | None) -> list[DataFrame]:
+def log_blocks(
+    logs: Mapping[str, DataFrame], catalog: Catalog | None, wanted: KeyFilter | None = None
+) -> list[DataFrame]:
     """The features of each log. The logs are searched for codes and hot keys side by side."""
     spark = next(iter(logs.values())).sparkSession
-    return map_concurrently(spark, lambda log: log_features(log, logs[log], catalog), logs)
+    return map_concurrently(spark, lambda log: log_features(log, logs[log], catalog, wanted), logs)
 
 
 def join_blocks(
@@ -78,7 +113,14 @@ def feature_table(
     users: DataFrame, logs: Mapping[str, DataFrame], catalog: Catalog | None = STANDARD_CATALOG
 ) -> DataFrame:
     """The features of distinct users. Each log is reduced to a row per user before any join."""
-    return join_blocks(users, log_blocks(logs, catalog))
+    users = materialize(users)
+    return join_blocks(users, log_blocks(logs, catalog, KeyFilter.of(users, "uid")))
+
+
+def active_users(logs: Mapping[str, DataFrame], catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
+    """The stored features of every user who is in any of the logs."""
+    blocks = log_blocks(logs, catalog)
+    return materialize(reduce(lambda table, block: table.join(block, "uid", "full"), blocks))
 
 
 def _with_repeats(delivery: Delivery, users: DataFrame, catalog: Catalog | None) -> DataFrame:
@@ -115,6 +157,11 @@ def scoring_split(table: DataFrame) -> DataFrame:
     return table.where(F.col("split") == "test").drop("split", "label")
 
 
-def training_rows(delivery: Delivery) -> DataFrame:
-    """The stored standard features of the label rows that can be learned from, repeats kept."""
-    return materialize(labelled_table(delivery).where(has_label()))
+def training_rows(delivery: Delivery, active: DataFrame | None = None) -> DataFrame:
+    """The stored standard features of the label rows that can be learned from, repeats kept.
+
+    Given the table of ``active_users``, the logs are not read again.
+    """
+    if active is None:
+        return materialize(labelled_table(delivery).where(has_label()))
+    return materialize(skew_join(delivery.labels.where(has_label()), active, "uid", "left"))

@@ -19,6 +19,7 @@ from riskloom.functions.aggregates import (
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import join_null_safe, to_cells
 from riskloom.operators.skew import HotKeys
+from riskloom.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ def summarise(
     """One row per combination of keys; rows whose first key is null belong to nobody.
 
     Ordinary keys are summarised after a single shuffle. The hot values of the first key, found
-    here unless given, take a longer route on which no task sees all rows of a key.
+    here unless given, take a longer route on which no task sees all rows of a key. That route
+    makes several passes, so their rows are stored first: pass only the columns that are needed.
     """
     owner = keys[0]
     rows = rows.where(F.isnotnull(owner))
@@ -56,7 +58,7 @@ def summarise(
         return _summarise_in_place(rows, keys, summary)
     ordinary, crowded = hot.split(rows, owner)
     return _summarise_in_place(ordinary, keys, summary).unionByName(
-        _summarise_spread_out(crowded, keys, summary)
+        _summarise_spread_out(materialize(crowded), keys, summary)
     )
 
 

@@ -33,7 +33,8 @@ def site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     visitors = visits.groupBy("wa_name", "uid").agg(F.count("*").alias("n_rows"))
     labelled = HotKeys.find(visits, "uid").join(visitors, delivery.known_labels(), "uid", "left")
     reach = labelled.groupBy("wa_name").agg(F.sum("n_rows").alias("n_rows"), *_audience())
-    traffic = summarise(visits, ["wa_name"], Summary(measures={"down_flow": "down_flow"}))
+    flows = visits.select("wa_name", "down_flow")
+    traffic = summarise(flows, ["wa_name"], Summary(measures={"down_flow": "down_flow"}))
     return reach.join(traffic, "wa_name")
 
 

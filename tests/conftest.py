@@ -54,6 +54,9 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def nothing_broadcast(spark: SparkSession, as_if_large: None) -> Iterator[None]:
+def nothing_broadcast(
+    spark: SparkSession, as_if_large: None, monkeypatch: pytest.MonkeyPatch
+) -> Iterator[None]:
+    monkeypatch.setattr("riskloom.operators.skew._MOST_NAMED_KEYS", 0)
     with session_settings(spark, {BROADCAST_SETTING: "0"}):
         yield

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.features.blocks import labelled_table
 from riskloom.features.catalog import STANDARD_FEATURES, Catalog
 from riskloom.features.files import TEST_FILE, TRAIN_FILE, USERS_FILE, FeatureFiles
+from riskloom.operators.prefilter import KeyFilter
+from riskloom.operators.skew import HotKeys
 from riskloom.plans import features, features_sql
 from riskloom.sources.folders import Folder
 from riskloom.sources.inputs import Delivery
@@ -69,6 +74,31 @@ def test_each_input_is_shuffled_once_and_only_needed_columns_are_read(spark, sma
     assert "start_time" not in plan and "Python" not in plan
 
 
+def test_a_log_with_a_hot_user_gets_one_narrow_and_two_wide_passes(
+    spark, awkward_dir, as_if_large, monkeypatch
+):
+    plans, write = [], Folder.write
+
+    def recording(self, name, rows, **options):
+        plans.append(physical_plan(rows))
+        write(self, name, rows, **options)
+
+    monkeypatch.setattr(Folder, "write", recording)
+    monkeypatch.setattr(HotKeys, "find", None)
+    features.voice_features(spark, awkward_dir)
+    scan = r"voice_train.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)"
+    narrow, hot, ordinary = re.findall(scan, "".join(plans))
+    assert "opp_num" not in narrow[1] and "start_time" not in hot[1]
+    assert "gateway" in hot[0] and "Not(" in ordinary[0]
+
+
+def test_unwanted_users_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(100_000).select((F.col("id") % 20_000).cast("string").alias("uid"))
+    wanted = spark.range(1_000).select(F.col("id").cast("string").alias("uid"))
+    passed = KeyFilter.of(wanted, "uid").apply(rows)
+    assert passed.join(wanted, "uid").count() == 5_000 <= passed.count() < 6_500
+
+
 def test_features_stay_exact_when_hot_keys_are_too_many_to_broadcast(
     spark, awkward_dir, nothing_broadcast
 ):

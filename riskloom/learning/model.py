@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, get_args
 
@@ -12,21 +11,23 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.catalog import Catalog
+from riskloom.learning.binning import Bins
 from riskloom.learning.settings import TreeSettings
 from riskloom.operators.classes import ClassCounts
 from riskloom.operators.missing import Encoding
 from riskloom.operators.oversampling import oversample
-from riskloom.sources.folders import Folder, shared_folder
+from riskloom.sources.folders import Folder, materialize, scratch_folder, shared_folder
 
 Missing = Literal["learned", "mean"]
 Balancing = Literal["plain", "weighted", "oversampled"]
 
 TREES = "trees"
 INPUTS_FILE = "inputs.json"
+BINS_FILE = "bins.json"
 
 # Each task fills and shuffles a whole set of split histograms at every level of every tree, so
 # training wants fewer and larger partitions than a scan gives.
@@ -36,10 +37,11 @@ _MOST_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Boosted trees, with the feature order and missing-value treatment they were fitted on."""
+    """Boosted trees, with the feature order, fills and bins they were fitted on."""
 
     encoding: Encoding
     trees: GBTClassificationModel
+    bins: Bins | None = None
 
     @classmethod
     def load(cls, folder: Folder) -> RiskModel:
@@ -47,12 +49,15 @@ class RiskModel:
         if saved is None:
             raise FileNotFoundError(f"{folder.path} holds no completely saved model")
         inputs = [(feature, fill) for feature, fill in saved]
-        return cls(Encoding(inputs), GBTClassificationModel.load(folder.path_of(TREES)))
+        trees = GBTClassificationModel.load(folder.path_of(TREES))
+        edges = folder.read_json(BINS_FILE) if folder.has(BINS_FILE) else None
+        return cls(Encoding(inputs), trees, edges and Bins(edges))
 
     def save(self, folder: Folder) -> None:
         """Save the inputs last, so that a stop cannot pair new trees with an earlier model's."""
         folder.write_json(INPUTS_FILE, None)
         folder.write_model(TREES, self.trees)
+        folder.write_json(BINS_FILE, self.bins and self.bins.edges)
         folder.write_json(INPUTS_FILE, self.encoding.inputs)
 
     @property
@@ -79,7 +84,7 @@ class RiskModel:
 
         The log-odds after a round are a running sum over the leaves that the row reaches.
         """
-        steps = self._leaf_steps()
+        steps = self._leaf_steps(table.sparkSession)
 
         @F.pandas_udf("array<double>")
         def running_scores(leaves: pd.Series) -> pd.Series:
@@ -95,21 +100,40 @@ class RiskModel:
         """What one unit of each tree's output adds to the log-odds, which are twice the margin."""
         return 2 * np.array(self.trees.treeWeights)
 
-    def _leaf_steps(self) -> np.ndarray:
-        """The log-odds that each leaf adds, by tree and by leaf from the left.
-
-        The model's text form lists them in full precision and takes one call to fetch, where
-        walking the nodes would take several calls for each.
-        """
-        texts = re.split(r"^ +Tree \d+ ", self.trees.toDebugString, flags=re.MULTILINE)[1:]
-        outputs = [re.findall(r"Predict: (\S+)", text) for text in texts]
-        steps = np.zeros((len(outputs), max(map(len, outputs))))
-        for tree, values in enumerate(outputs):
-            steps[tree, : len(values)] = [float(value) for value in values]
+    def _leaf_steps(self, spark: SparkSession) -> np.ndarray:
+        """The log-odds that each leaf adds, by tree and by leaf from the left."""
+        folder = scratch_folder(spark)
+        folder.write_model(TREES, self.trees)
+        trees = leaf_paths(folder)
+        steps = np.zeros((len(trees), max(map(len, trees))))
+        for tree, paths in enumerate(trees):
+            steps[tree, : len(paths)] = [path[-1].prediction for path in paths]
         return steps * self.log_odds_weights()[:, None]
 
     def _vectors(self, table: DataFrame, carried: Sequence[str]) -> DataFrame:
-        return table.select(*carried, array_to_vector(self.encoding.array()).alias("features"))
+        points = table.select(*carried, self.encoding.array().alias("features"))
+        points = self.bins.apply(points) if self.bins else points
+        return points.withColumn("features", array_to_vector("features"))
+
+
+def leaf_paths(saved_in: Folder) -> list[list[tuple[Row, ...]]]:
+    """By tree and by leaf from the left, the nodes of a saved model from the root to that leaf.
+
+    A node has its ``prediction`` and the ``featureIndex`` of the input that it splits on.
+    """
+    fields = ["id", "prediction", "leftChild", "rightChild", "split.featureIndex"]
+    saved = saved_in.read(f"{TREES}/data").select("treeID", *[f"nodeData.{f}" for f in fields])
+    nodes = {(node.treeID, node.id): node for node in saved.collect()}
+
+    def walk(*path: Row) -> Iterator[tuple[Row, ...]]:
+        node = path[-1]
+        if node.leftChild < 0:
+            yield path
+            return
+        for child in (node.leftChild, node.rightChild):
+            yield from walk(*path, nodes[node.treeID, child])
+
+    return [list(walk(nodes[key])) for key in sorted(nodes) if key[1] == 0]
 
 
 @dataclass(frozen=True)
@@ -147,10 +171,16 @@ class Learner:
         encoding = self._encoding(rows)
         points, n_rows = encoding.points(rows), sum(counts)
         if self.balancing == "oversampled":
-            points, n_rows = oversample(points), 2 * max(counts)
+            points, n_rows = materialize(oversample(points)), 2 * max(counts)
+        bins, settings = None, self.settings
+        if settings.min_rows_per_bin > 1:
+            bins = Bins.fit(points, n_rows, encoding, settings.max_bins, settings.min_rows_per_bin)
+            points = bins.apply(points)
         weight = counts.weight() if self.balancing == "weighted" else F.lit(1.0)
         matrix = _training_matrix(points.withColumn("weight", weight), n_rows)
-        return RiskModel(encoding, self.settings.estimator(n_rows).fit(matrix))
+        n_features = len(encoding.features)
+        estimator = settings.estimator(n_features, copies=len(encoding.inputs) // n_features)
+        return RiskModel(encoding, estimator.fit(matrix), bins)
 
     def _encoding(self, rows: DataFrame) -> Encoding:
         if self.missing == "learned":

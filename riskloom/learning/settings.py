@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import comb
 
 from pyspark.ml.classification import GBTClassifier
 
@@ -12,11 +13,9 @@ _MAX_DEPTH = 30
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Limits that every tree of a boosted model respects.
+    """Limits that every tree of a boosted model respects, however many rows it is fitted on.
 
-    ``min_split_gain`` is how much a tree's first split has to lower the sum of squared gradients,
-    to which one wholly misjudged row adds 16; deeper splits owe their share of it. Once the rows
-    are fitted that closely, trees stop spending passes over the data on nothing.
+    ``min_split_gain`` is how much a split has to lower the variance of its rows' gradients.
     """
 
     rounds: int = 300
@@ -27,7 +26,7 @@ class TreeSettings:
     max_bins: int = 255
     min_rows_per_bin: int = 1
     feature_fraction: float = 1.0
-    min_split_gain: float = 0.02
+    min_split_gain: float = 0.0
     seed: int = 2018
 
     def __post_init__(self) -> None:
@@ -38,28 +37,35 @@ class TreeSettings:
         if not (0 < self.learning_rate <= 1 and 0 < self.feature_fraction <= 1):
             raise ValueError(f"learning rate and feature fraction must lie in (0, 1]: {self}")
 
-    def depth(self, n_rows: int) -> int:
-        """The depth to which trees are grown on this many rows.
+    @property
+    def depth(self) -> int:
+        """Spark has no leaf limit, so trees get the greatest depth that cannot exceed ours."""
+        return min(self.num_leaves.bit_length() - 1, self.max_depth, _MAX_DEPTH)
 
-        Spark grows a tree level by level, one pass over the data each, and has no leaf limit.
-        So trees get the deepest full shape whose leaves are both allowed and can be filled.
+    def inputs_per_split(self, n_features: int, copies: int) -> int:
+        """How many inputs to draw for a split, so that it has ``feature_fraction`` of the features.
+
+        A feature is on offer as soon as any one of its copies is drawn.
         """
-        leaves = max(2, min(self.num_leaves, n_rows // self.min_rows_per_leaf))
-        return min(leaves.bit_length() - 1, self.max_depth, _MAX_DEPTH)
+        n_inputs = n_features * copies
+
+        def miss(drawn: int) -> float:
+            offered = 1 - comb(n_inputs - copies, drawn) / comb(n_inputs, drawn)
+            return abs(offered - self.feature_fraction)
+
+        return min(range(n_inputs, 0, -1), key=miss)
 
-    def estimator(self, n_rows: int) -> GBTClassifier:
+    def estimator(self, n_features: int, copies: int = 1) -> GBTClassifier:
         """A log-loss classifier over the columns ``features``, ``label`` and ``weight``."""
-        subset = "all" if self.feature_fraction == 1 else str(self.feature_fraction)
         return GBTClassifier(
             weightCol="weight",
             maxIter=self.rounds,
             stepSize=self.learning_rate,
-            maxDepth=self.depth(n_rows),
+            maxDepth=self.depth,
             minInstancesPerNode=self.min_rows_per_leaf,
-            minInfoGain=self.min_split_gain / n_rows,
-            # Bins hold equally many rows, so a smallest bin size limits the number of bins.
-            maxBins=max(2, min(self.max_bins, n_rows // self.min_rows_per_bin)),
-            featureSubsetStrategy=subset,
+            minInfoGain=self.min_split_gain,
+            maxBins=self.max_bins,
+            featureSubsetStrategy=str(self.inputs_per_split(n_features, copies)),
             seed=self.seed,
         )
 

@@ -155,6 +155,15 @@ LOG_LOSS = Metric("log_loss", higher_is_better=False)
 STANDARD_METRICS = (AUC, F1, BLENDED, ERROR, LOG_LOSS)
 
 
+def example_metrics() -> tuple[Metric, Metric]:
+    """One metric of each kind that a caller can define: ``res`` and ``brier``."""
+    squared_error = F.pow(F.col("score") - F.col("label"), 2)
+    return (
+        Metric.of_standard("res", F.col("blended"), higher_is_better=True),
+        Metric.of_rows("brier", F.avg(squared_error), higher_is_better=False),
+    )
+
+
 def measure(
     scored: DataFrame, by: Sequence[str], metrics: Sequence[Metric] = STANDARD_METRICS
 ) -> DataFrame:

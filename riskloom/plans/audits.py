@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from riskloom.features.blocks import both_splits, training_rows
 from riskloom.features.catalog import STANDARD_FEATURES
 from riskloom.functions.clock import is_date, is_time
-from riskloom.functions.values import quotient, rounded
+from riskloom.functions.values import rounded
+from riskloom.learning.scorecard import RANKED_DECIMALS, class_counts_by_bin
 from riskloom.operators.correlation import pairwise_correlation
 from riskloom.operators.metrics import class_tally, ranked_totals
 from riskloom.operators.ordering import running_totals
@@ -19,9 +20,6 @@ from riskloom.operators.reshape import name_list, small_table, stack, to_cells,
 from riskloom.sources.inputs import Delivery
 from riskloom.sources.schemas import DELIVERY_TABLES, LOG_TABLES, LOGS, SIDES, WEB_MEASURES
 
-# Feature values are ranked at this many decimals, so that rounding noise does not break ties.
-RANKED_DECIMALS = 6
-
 # Every input column. Cells carry their column's place in this list, which is cheap to group by.
 _INPUT_COLUMNS = [(table, column) for table, names in DELIVERY_TABLES.items() for column in names]
 
@@ -197,17 +195,9 @@ def information_value(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     the two classes' shares times the log of their ratio. Half a row is added to every count, so
     that a bin of one class stays finite.
     """
-    cells = to_cells(training_rows(Delivery.read(spark, data_dir)), ["label"], STANDARD_FEATURES)
-    cells = cells.withColumn("value", rounded("value", RANKED_DECIMALS))
-    known = F.when(F.isnotnull("value"), F.col("positives") + F.col("negatives")).otherwise(0)
-    tally = class_tally(cells, "position", "value").withColumn("known", known)
-    lower = F.col("known_so_far") - F.col("known")
-    bin_no = F.when(F.isnotnull("value"), quotient(bins * lower, F.col("known_total")))
-    binned = (
-        running_totals(tally, ["value"], ["known"], by=["position"])
-        .groupBy("position", bin_no.alias("bin_no"))
-        .agg(*[(F.sum(rows) + 0.5).alias(rows) for rows in ("positives", "negatives")])
-    )
+    training = training_rows(Delivery.read(spark, data_dir))
+    smoothed = {rows: F.col(rows) + 0.5 for rows in ("positives", "negatives")}
+    binned = class_counts_by_bin(training, STANDARD_FEATURES, bins).withColumns(smoothed)
 
     def share(rows: str) -> Column:
         return F.col(rows) / F.sum(rows).over(Window.partitionBy("position"))

@@ -20,6 +20,7 @@ from riskloom.operators.metrics import (
     Metric,
     binary_metrics,
     cutoff_counts,
+    example_metrics,
 )
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.skew import broadcast_if_small, skew_join
@@ -71,12 +72,7 @@ def custom_metric(
     The defaults show both kinds: ``res`` is a formula over the standard metrics, and ``brier``
     is an aggregate over the scored rows.
     """
-    if metrics is None:
-        squared_error = F.pow(F.col("score") - F.col("label"), 2)
-        metrics = [
-            Metric.of_standard("res", F.col("blended"), higher_is_better=True),
-            Metric.of_rows("brier", F.avg(squared_error), higher_is_better=False),
-        ]
+    metrics = example_metrics() if metrics is None else metrics
     curves = fold_curve(read_table(spark, data_dir, "cv_scores"), SETTING, metrics)
     direction = lookup("metric", {metric.name: metric.higher_is_better for metric in metrics})
     return best_rounds(curves, SETTING, metrics).select(

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.learning.binning import Bins
 from riskloom.learning.explanation import gain_shares, with_contributions, with_one_feature_swapped
 from riskloom.learning.model import Learner, RiskModel
 from riskloom.learning.search import Grid, Trial, choose, search_grid
 from riskloom.learning.settings import BASELINE, TreeSettings
-from riskloom.learning.validation import Folds, Stopping, validation_history
+from riskloom.learning.validation import Folds, Stopping, training_history, validation_history
+from riskloom.operators.metrics import STANDARD_METRICS, Metric
+from riskloom.operators.missing import Encoding
 from riskloom.operators.reshape import small_table
 from riskloom.sources.folders import materialize
 from tests.support import assert_same_rows, pair_counting_auc, physical_plan
@@ -42,19 +47,76 @@ def folds(rows) -> Folds:
     return Folds.split(rows)
 
 
+@pytest.fixture(scope="module")
+def lopsided_rows(spark):
+    """600 rows: a noisy feature, one with rare values, and one that is rarely missing."""
+    dice = np.random.default_rng(3)
+    records = [
+        (f"u{n}", int(luck < wide), wide, float(int(wide**8 * 9)), None if n < 10 else n % 200 / 1)
+        for n, (wide, luck) in enumerate(dice.random((600, 2)).tolist())
+    ]
+    schema = "uid string, label int, wide double, rare double, gappy double"
+    return materialize(small_table(spark, records, schema))
+
+
 @pytest.mark.parametrize(
-    ("num_leaves", "max_depth", "n_rows", "depth"),
-    [(200, 30, 9000, 7), (20, 7, 9000, 4), (32, 7, 9000, 5), (195, 3, 9000, 3), (200, 7, 900, 5)],
+    ("num_leaves", "max_depth", "depth"), [(200, 30, 7), (20, 7, 4), (32, 7, 5), (195, 3, 3)]
 )
-def test_trees_respect_every_limit(num_leaves, max_depth, n_rows, depth):
-    assert TreeSettings(num_leaves=num_leaves, max_depth=max_depth).depth(n_rows) == depth
+def test_trees_respect_the_leaf_and_the_depth_limit(num_leaves, max_depth, depth):
+    assert TreeSettings(num_leaves=num_leaves, max_depth=max_depth).depth == depth
 
 
 def test_settings_reach_the_estimator(spark):
-    small, large = BASELINE.estimator(900), BASELINE.estimator(10**9)
-    assert (small.getMaxBins(), large.getMaxBins()) == (20, 600)
-    assert (large.getMaxIter(), large.getStepSize(), large.getMaxDepth()) == (300, 0.125, 7)
-    assert (large.getFeatureSubsetStrategy(), large.getSubsamplingRate()) == ("0.8", 1.0)
+    trees = BASELINE.estimator(n_features=50)
+    assert (trees.getMaxIter(), trees.getStepSize(), trees.getMaxDepth()) == (300, 0.125, 7)
+    assert (trees.getMaxBins(), trees.getMinInfoGain()) == (600, 0)
+    assert (trees.getFeatureSubsetStrategy(), trees.getSubsamplingRate()) == ("40", 1.0)
+
+
+def test_trees_grow_deep_on_few_rows(lopsided_rows):
+    model = Learner(["wide", "rare", "gappy"], BASELINE).with_settings(rounds=2).fit(lopsided_rows)
+    assert max(tree.depth for tree in model.trees.trees) > 4
+
+
+def test_the_default_grid_tries_five_depths(folds, folder, monkeypatch):
+    tried, curve = [], folds.curve(LEARNER, Stopping(1, 1), STANDARD_METRICS)
+    monkeypatch.setattr(Folds, "curve", lambda _, learner, stopping: tried.append(learner) or curve)
+    assert len(search_grid(folds, LEARNER, Grid(), folder)) == 180
+    assert sorted(learner.settings.depth for learner in tried) == [3, 4, 5, 6, 7]
+
+
+@pytest.mark.parametrize("missing", ["mean", "learned"])
+def test_a_split_chooses_from_four_fifths_of_the_features(lopsided_rows, missing):
+    names = [f"x{n}" for n in range(54)]
+    wide = lopsided_rows.withColumns({name: F.col("wide") for name in names})
+    model = Learner(names, TreeSettings(1, max_depth=1, feature_fraction=0.8), missing).fit(wide)
+    dice, features = np.random.default_rng(0), [name for name, _ in model.encoding.inputs]
+    n_drawn = int(model.trees.getFeatureSubsetStrategy())
+    offered = [len(set(dice.choice(features, n_drawn, replace=False))) for _ in range(500)]
+    assert np.mean(offered) / len(names) == pytest.approx(0.8, abs=0.01)
+
+
+@pytest.mark.parametrize("missing", ["mean", "learned"])
+def test_at_least_45_rows_lie_between_any_two_split_points(lopsided_rows, folder, missing):
+    learner = Learner(["wide", "rare", "gappy"], BASELINE, missing).with_settings(rounds=4)
+    model = learner.fit(lopsided_rows)
+    values = np.array([row.features for row in model.encoding.points(lopsided_rows).collect()])
+    for own, edges in zip(values.T, model.bins.edges):
+        assert edges and min(np.histogram(own, [-np.inf, *edges, np.inf])[0]) >= 45
+
+    # With all else equal, the score changes only where a tree splits on the one feature left.
+    probes = lopsided_rows.withColumns({"rare": F.lit(0.0), "gappy": F.lit(1.0)})
+    scores = sorted(model.score(probes, "wide").collect())
+    runs = [len(list(run)) for _, run in groupby(row.score for row in scores)]
+    assert len(runs) > 3 and min(runs) >= 45
+    model.save(folder)
+    assert sorted(RiskModel.load(folder).score(probes, "wide").collect()) == scores
+
+
+def test_bins_keep_to_their_number_and_set_enough_missing_values_apart(rows):
+    encoding = Encoding.two_sided(["gappy"])
+    low, high = Bins.fit(encoding.points(rows), 400, encoding, max_bins=5, min_rows=40).edges
+    assert len(low) == 4 and low[0] < 0 and high[-1] > 1 and low[1:] == high[:-1]
 
 
 def test_impossible_requests_fail_clearly(rows):
@@ -130,6 +192,24 @@ def test_swapping_permutes_one_feature_and_leaves_the_rest(rows):
     assert abs(swapped.signal.corr(original.signal)) < 0.2
 
 
+def test_swapping_does_not_depend_on_the_partitioning(rows):
+    doubled = rows.union(rows)
+    one, three = (with_one_feature_swapped(doubled.repartition(n), ["signal"]) for n in (1, 3))
+    assert_same_rows(one.collect(), three.collect())
+
+
+def test_a_callers_metric_is_reported_and_decides_the_best_round(folds, model, rows):
+    # Turned the wrong way, so that its best round cannot be that of the blended score.
+    spite = Metric.of_standard("spite", F.col("blended"), higher_is_better=False)
+    history = validation_history(folds, LEARNER, Stopping(9, 5, watched=[spite])).toPandas()
+    assert list(history.spite_mean) == pytest.approx(list(history.blended_mean))
+    assert history.spite_mean[history.is_best].item() == min(history.spite_mean)
+    assert history.spite_mean.nunique() > 1
+
+    curve = training_history(model, rows, 3, [spite]).toPandas()
+    assert len(curve) == 2 and list(curve.spite) == pytest.approx(list(curve.blended))
+
+
 def test_held_out_scores_find_real_rules_but_cannot_memorise(folds):
     def held_out_auc(learner: Learner) -> float:
         return pair_counting_auc(folds.scores(learner).select("label", "score").collect())

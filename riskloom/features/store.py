@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.blocks import web_summary
-from riskloom.operators.skew import HotKeys
+from riskloom.features.blocks import SOURCE_COLUMNS, web_summary
+from riskloom.operators.prefilter import KeyFilter
 from riskloom.operators.summary import Summary, summarise
-from riskloom.sources.batch_tables import AppendTable, UpsertTable
+from riskloom.sources.batch_tables import UpsertTable
+from riskloom.sources.clustered import ClusteredHistory, slots_of
 from riskloom.sources.folders import Folder, materialize, scratch_scope
-from riskloom.sources.schemas import WEB_MEASURES
-
-# Exact medians and distinct counts cannot be merged from earlier results, so these are kept.
-HISTORY_COLUMNS = ("uid", "wa_name", *WEB_MEASURES)
 
 
 def web_history(rows: DataFrame) -> DataFrame:
-    """The part of some web rows that features can depend on."""
-    return rows.where(F.isnotnull("uid")).select(*HISTORY_COLUMNS)
+    """What is kept of web rows, as exact medians and distinct counts cannot be merged."""
+    return rows.where(F.isnotnull("uid")).select(*SOURCE_COLUMNS["wa"])
 
 
-def summarise_touched(history: DataFrame, arrived: DataFrame, summary: Summary) -> DataFrame:
-    """Summarise the whole history of just those users for whom rows have arrived.
+@dataclass(frozen=True)
+class Touched:
+    """The users for whom rows have arrived, and where clustered tables keep them."""
 
-    The touched users are stored first. Spark then knows their true size, and filters the history
-    without shuffling it whenever they are few enough to broadcast.
-    """
-    touched = materialize(arrived.select("uid").distinct())
-    hot = HotKeys.find(history, "uid")
-    affected = hot.join(history, touched, "uid", "left_semi")
-    # Hot users take several passes, none of which should go back to the whole history.
-    return summarise(materialize(affected) if hot else affected, ["uid"], summary, hot)
+    users: DataFrame
+    slots: list[int]
+    wanted: KeyFilter
+
+    @classmethod
+    def by(cls, arrived: DataFrame) -> Touched:
+        users = materialize(arrived.select("uid").distinct())
+        return cls(users, slots_of(users), KeyFilter.of(users, "uid"))
+
+    def summarise(self, history: DataFrame, summary: Summary) -> DataFrame:
+        """Summarise just these users. The history is read once, and only their rows go on."""
+        affected = materialize(self.wanted.apply(history))
+        return summarise(affected, ["uid"], summary).join(self.users, "uid", "left_semi")
 
 
 class WebFeatureStore:
@@ -41,12 +44,13 @@ class WebFeatureStore:
 
     A merge appends the delivery to the history, rewrites the features of the users it touches
     and only then enters its name in the ledger. Work that is not in the ledger is invisible and
-    is redone, so a stopped merge loses nothing and a repeated one adds nothing.
+    is redone, so a stopped merge loses nothing and a repeated one adds nothing. Of the history, a
+    merge opens only the files that hold a touched user.
     """
 
     def __init__(self, folder: Folder):
         self._ledger = folder / "ledger"
-        self._history = AppendTable(folder / "history")
+        self._history = ClusteredHistory(folder / "history")
         self._features = UpsertTable(folder / "features", ["uid"])
 
     def deliveries(self) -> list[str]:
@@ -62,13 +66,13 @@ class WebFeatureStore:
         if name in merged:
             return False
         batch = len(merged)
-        self._history.write(batch, web_history(rows))
+        arrived = self._history.append(batch, web_history(rows))
         summary = web_summary()
         summary = replace(summary, aggregates={**summary.aggregates, "added_in": F.min("batch")})
-        history, arrived = self._history.read(range(batch + 1)), self._history.read([batch])
         with scratch_scope():
             if merged:
-                changed = summarise_touched(history, arrived, summary)
+                touched = Touched.by(arrived)
+                changed = touched.summarise(self._history.read(batch, touched.slots), summary)
             else:
                 changed = summarise(arrived, ["uid"], summary)
             self._features.upsert(batch, changed)

@@ -31,6 +31,11 @@ def total(column: str) -> Column:
     return F.when(F.count(column) > 0, F.try_sum(column)).otherwise(0)
 
 
+def subtotal(column: str) -> Column:
+    """A sum that is added up further. It cannot overflow, so only the last sum needs narrowing."""
+    return F.coalesce(F.sum(F.col(column).cast("decimal(38, 0)")), F.lit(0))
+
+
 def code_counts(column: str, codes: Iterable[int]) -> dict[int, Column]:
     """Rows per code: 0 for an unused code, null if the group has no code at all."""
     source, any_code = F.col(column), F.count(column) > 0

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.features.blocks import web_summary
-from riskloom.functions.aggregates import total
+from riskloom.features.blocks import SOURCE_COLUMNS, web_summary
+from riskloom.functions.aggregates import subtotal, total
 from riskloom.functions.clock import SECONDS_PER_DAY, day_of, hour_of, seconds_of
 from riskloom.functions.values import present, quotient
 from riskloom.operators.reshape import category_counts, pivot_counts, union_all
@@ -151,7 +151,7 @@ def rolling_web_features(spark: SparkSession, data_dir: str, span_days: int = 7)
     days = events.groupBy("uid", "day_no").agg(
         (F.count("named") > 0).alias("active"),
         total("change").alias("change"),
-        *[total(column).alias(name) for name, column in sums.items()],
+        *[subtotal(column).alias(name) for name, column in sums.items()],
     )
     so_far = Window.partitionBy("uid").orderBy("day_no")
     span = so_far.rangeBetween(1 - span_days, 0)
@@ -160,14 +160,15 @@ def rolling_web_features(spark: SparkSession, data_dir: str, span_days: int = 7)
         "day_no",
         "active",
         F.sum("change").over(so_far).alias("wa_name_unique_count"),
-        *[F.try_sum(name).over(span).alias(name) for name in sums],
+        *[F.sum(name).over(span).try_cast("bigint").alias(name) for name in sums],
     )
     return rolled.where("active").drop("active")
 
 
 def web_profile_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each user's web features into site use, app use and rows of unknown type."""
-    return summarise(Delivery.read(spark, data_dir).log("wa"), ["uid", "wa_type"], web_summary())
+    visits = Delivery.read(spark, data_dir).log("wa").select(*SOURCE_COLUMNS["wa"], "wa_type")
+    return summarise(visits, ["uid", "wa_type"], web_summary())
 
 
 def contact_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.store import WebFeatureStore
-from riskloom.functions.aggregates import median_of_sorted, total
+from riskloom.functions.aggregates import median_of_sorted, subtotal
 from riskloom.functions.clock import day_of
 from riskloom.functions.values import present
 from riskloom.operators.reshape import stack, union_all
@@ -21,6 +22,9 @@ from riskloom.sources.schemas import LOGS
 
 WEEK = 7
 
+# Written last into the folder of a cut-off: how many log rows its snapshot covers.
+_COVERED = "_log_rows.json"
+
 # Per log, the column that names the other party and the prefix of its two count features.
 _PARTIES = {
     "voice": ("opp_num", "voice_opp_num"),
@@ -54,13 +58,18 @@ def upsert_web_features(
     return store.read()
 
 
+def week_end() -> Column:
+    """The first cut-off that includes ``day_no``."""
+    return (F.greatest(F.ceil(F.col("day_no") / WEEK), F.lit(1)) * WEEK).cast("int")
+
+
 def _by_week(delivery: Delivery, log: str) -> DataFrame:
     """A log's rows that have a user and a day, each with the first cut-off that includes it."""
     flow = F.col("down_flow") if log == "wa" else F.lit(None).cast("bigint")
     dated = delivery.log(log).withColumn("day_no", day_of(log)).where(present("uid", "day_no"))
     return dated.select(
         "uid",
-        (F.greatest(F.ceil(F.col("day_no") / WEEK), F.lit(1)) * WEEK).cast("int").alias("week_end"),
+        week_end().alias("week_end"),
         F.col(_PARTIES[log][0]).alias("party"),
         flow.alias("flow"),
     )
@@ -85,12 +94,12 @@ def _totals_so_far(rows: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
         .agg(
             F.count("debut").alias("unique_count"),
             F.count("party").alias("count"),
-            total("flow").alias("flow"),
+            subtotal("flow").alias("flow"),
         )
     )
 
     def so_far(log: str, column: str) -> Column:
-        return F.try_sum(F.when(F.col("log") == log, F.col(column)))
+        return F.sum(F.when(F.col("log") == log, F.col(column))).try_cast("bigint")
 
     counts = [so_far(*source).alias(name) for name, source in _COUNTS.items()]
     # A user has at most 15 weeks per log here. Gathering them first saves shuffling the repeats.
@@ -132,23 +141,27 @@ def backfill_weekly_features(
     """Store each user's features as they stood at the end of each week, for training on the past.
 
     No later day affects an earlier snapshot. Each cut-off has a folder of its own, and a restart
-    keeps the finished ones. Use a new output folder if rows were added to weeks already stored.
+    keeps the finished ones. A cut-off is redone if rows up to its day were added since, as they
+    are to a week that was still open, or when they come late.
     """
-    delivery = Delivery.read(spark, data_dir)
+    delivery = Delivery.read(spark, data_dir, output_dir)
     folder = output_folder(spark, output_dir) / "weekly_features"
     logs = {log: _by_week(delivery, log) for log in LOGS}
-    last_cutoff = union_all(logs.values()).agg(F.max("week_end")).first()[0]
-    if last_cutoff is None:
+    weekly_rows = dict(union_all(logs.values()).groupBy("week_end").count().collect())
+    if not weekly_rows:
         return _snapshots(logs, [], HotKeys()).select(*_SNAPSHOT_COLUMNS)
 
-    names = {cutoff: f"cutoff_day={cutoff}" for cutoff in range(WEEK, last_cutoff + 1, WEEK)}
-    if pending := [cutoff for cutoff, name in names.items() if not folder.has_table(name)]:
+    names = {cutoff: f"cutoff_day={cutoff}" for cutoff in range(WEEK, max(weekly_rows) + 1, WEEK)}
+    n_rows = dict(zip(names, accumulate(weekly_rows.get(cutoff, 0) for cutoff in names)))
+    covered = {cutoff: (folder / name).finished_json(_COVERED) for cutoff, name in names.items()}
+    if pending := [cutoff for cutoff in names if covered[cutoff] != n_rows[cutoff]]:
         hot = HotKeys.find(delivery.log("wa"), "uid")
         fresh = materialize(_snapshots(logs, pending, hot), partition_by=["cutoff_day"])
 
         def publish(cutoff: int) -> None:
             snapshot = fresh.where(F.col("cutoff_day") == cutoff)
             folder.write(names[cutoff], snapshot.drop("cutoff_day"))
+            (folder / names[cutoff]).write_json(_COVERED, n_rows[cutoff])
 
         map_concurrently(spark, publish, pending)
     return folder.read_partitions(names.values()).select(*_SNAPSHOT_COLUMNS)

@@ -35,8 +35,7 @@ class LiveTable:
     def follow(self, aggregate: DataFrame, destination: Destination) -> StreamingQuery:
         """Start upserting the rows of the aggregate that change in each batch."""
         table = UpsertTable(destination.folder / self.name, self.keys)
-        writer = destination.writer(aggregate, "update")
-        return writer.foreachBatch(lambda changed, batch: table.upsert(batch, changed)).start()
+        return destination.start(aggregate, "update", lambda rows, batch: table.upsert(batch, rows))
 
     def read(self, folder: Folder) -> DataFrame:
         return UpsertTable(folder / self.name, self.keys).read().drop("changed_in")

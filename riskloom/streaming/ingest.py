@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.reshape import stack
 from riskloom.session import map_concurrently
 from riskloom.sources.batch_tables import AppendTable
-from riskloom.sources.folders import Folder
+from riskloom.sources.folders import Folder, scratch_scope
 from riskloom.sources.lines import QUARANTINE, ParsedLines
 from riskloom.sources.schemas import DELIVERY_TABLES
 from riskloom.streaming.runtime import Destination
@@ -19,11 +19,8 @@ def start_ingest(lines: DataFrame, destination: Destination) -> StreamingQuery:
     """Append each line exactly once to the typed table of its file, or else to the quarantine."""
 
     def store(routed: DataFrame, batch: int) -> None:
-        # A cache suits a batch: it leaves nothing behind, and Spark can redo it from the source.
-        parsed = ParsedLines(routed.persist())
-        try:
-            # Filled up front, or the writers' tasks would hold cores while waiting for it.
-            routed.count()
+        with scratch_scope():
+            parsed = ParsedLines(routed).stored()
             tables = {name: parsed.table(name, "line_id") for name in DELIVERY_TABLES}
             tables[QUARANTINE] = parsed.refused()
             map_concurrently(
@@ -31,10 +28,8 @@ def start_ingest(lines: DataFrame, destination: Destination) -> StreamingQuery:
                 lambda name: AppendTable(destination.folder / name).write(batch, tables[name]),
                 tables,
             )
-        finally:
-            routed.unpersist()
 
-    return destination.writer(ParsedLines.parse(lines).rows, "append").foreachBatch(store).start()
+    return destination.start(ParsedLines.parse(lines).rows, "append", store)
 
 
 def stored_lines(folder: Folder) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.folders import Folder
-from riskloom.sources.inputs import TABLE_SUFFIX, read_table
+from riskloom.sources.inputs import TABLE_SUFFIX, checked_columns, find_input, read_table
 from riskloom.sources.schemas import schema_of
 
 _STATE_STORE_DEFAULTS = {
@@ -21,30 +22,40 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so starts that change them take turns.
+_starting = threading.Lock()
 
-def watch(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that land in a folder, under the schema of an input table."""
+BATCH_BYTES = 16 * 2**30
+
+
+def watch(spark: SparkSession, path: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files that land in a folder, under the schema of an input table.
+
+    A batch takes files up to ``batch_bytes``, but at least one; the others wait for the next.
+    """
     reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def replay(inputs: Folder, table: str, workspace: Folder, batches: int) -> DataFrame:
     """Stream a stored table in about ``batches`` batches, to build a job's state from history.
 
+    It takes more batches if one would otherwise exceed ``BATCH_BYTES``.
+
     A table of many files is read where it lies, and files added to it later are picked up by the
     next run. A single file is first cut into pieces in the workspace, once: a restart has to see
     the same pieces, or it would take their rows for new ones.
     """
-    spark, stored = inputs.spark, table + TABLE_SUFFIX
-    if inputs.is_folder(stored):
-        source = inputs
+    spark, source, stored = inputs.spark, inputs, find_input(inputs, table)
+    if stored.endswith(TABLE_SUFFIX) and inputs.is_folder(stored):
+        checked_columns(inputs, table)
     else:
-        source = workspace / "replayed"
+        source, stored = workspace / "replayed", table + TABLE_SUFFIX
         if not source.has_table(stored):
-            rows = read_table(spark, inputs.path, table)
+            rows = read_table(spark, inputs.path, table, workspace.path)
             source.write(stored, rows.repartition(max(batches, rows.rdd.getNumPartitions())))
-    n_files = len(source.read(stored, schema_of(table)).inputFiles())
-    return watch(spark, source.path_of(stored), table, max(1, math.ceil(n_files / batches)))
+    n_bytes, *_ = source.stamp(stored)
+    return watch(spark, source.path_of(stored), table, min(n_bytes // batches + 1, BATCH_BYTES))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -74,15 +85,32 @@ class Destination:
     folder: Folder
     every: str | None = None
 
-    def writer(self, stream: DataFrame, output_mode: str) -> DataStreamWriter:
-        """A writer that resumes from this destination's checkpoint.
+    def start(
+        self, stream: DataFrame, output_mode: str, sink: Callable[[DataFrame, int], None] | str
+    ) -> StreamingQuery:
+        """Resume from the checkpoint, into a function of each batch or into a named table.
 
         No row is too late to count, so state is kept for every key ever seen. Unless the session
         chose otherwise, it lies in RocksDB, off the heap, and a batch uploads only its changes.
         """
-        settings = stream.sparkSession.conf
-        for key, default in _STATE_STORE_DEFAULTS.items():
-            settings.set(key, settings.get(key, default))
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.folder.path_of("checkpoint"))
+        writer = writer.option("checkpointLocation", self.folder.path_of("checkpoint"))
+        with _default_settings(stream.sparkSession, _STATE_STORE_DEFAULTS):
+            if callable(sink):
+                return writer.foreachBatch(sink).start()
+            return writer.format("parquet").start(self.folder.path_of(sink))
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give values to the settings that the session has left open."""
+    with _starting:
+        open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in open_keys:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.features.blocks import join_blocks, log_blocks, web_summary
-from riskloom.features.store import summarise_touched, web_history
+from riskloom.features.store import Touched, web_history
 from riskloom.functions.scores import (
     decision,
     f1_score,
@@ -17,8 +17,10 @@ from riskloom.functions.scores import (
     surprise,
 )
 from riskloom.learning.model import RiskModel
+from riskloom.session import map_concurrently
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
-from riskloom.sources.folders import Folder, materialize, scratch_scope
+from riskloom.sources.clustered import ClusteredHistory, ClusteredTable
+from riskloom.sources.folders import Folder, scratch_folder, scratch_scope
 from riskloom.sources.inputs import Delivery
 from riskloom.sources.schemas import CONTACT_LOGS
 from riskloom.streaming.runtime import Destination, first_sightings
@@ -34,8 +36,7 @@ SHOWN_FEATURES = ("wa_name_count", "wa_down_flow_median")
 def start_queueing(visits: DataFrame, known: DataFrame, destination: Destination) -> StreamingQuery:
     """Append each user who is not in ``known`` to the scoring queue, once, when first seen."""
     newcomers = first_sightings(visits.select("uid").dropna()).join(known, "uid", "left_anti")
-    writer = destination.writer(newcomers, "append").format("parquet")
-    return writer.start(destination.folder.path_of(QUEUE))
+    return destination.start(newcomers, "append", QUEUE)
 
 
 def read_queue(folder: Folder) -> DataFrame:
@@ -63,8 +64,8 @@ def running_metrics(outcomes: DataFrame) -> DataFrame:
 def start_monitoring(outcomes: DataFrame, destination: Destination) -> StreamingQuery:
     """Publish the running metrics after each batch; earlier rows remain as their history."""
     history = AppendTable(destination.folder / METRICS)
-    writer = destination.writer(running_metrics(outcomes), "complete")
-    return writer.foreachBatch(lambda metrics, batch: history.write(batch, metrics)).start()
+    metrics = running_metrics(outcomes)
+    return destination.start(metrics, "complete", lambda rows, batch: history.write(batch, rows))
 
 
 def read_latest_metrics(folder: Folder) -> DataFrame:
@@ -79,23 +80,29 @@ def start_rescoring(
 
     ``background`` supplies all calls and messages and the train side of the web log. The model
     needs exact medians, which no running state of bounded size can give, so arrived rows are
-    kept in a table and the features of the touched users are rebuilt from it.
+    kept in a table and the features of the touched users are rebuilt from it. All tables are
+    clustered by user at the start, so a batch opens only the files that hold its users.
     """
-    earlier = web_history(background.table("wa_train"))
+    spark = visits.sparkSession
     contact_logs = {log: background.log(log) for log in CONTACT_LOGS}
-    blocks = [materialize(block) for block in log_blocks(contact_logs, model.catalog)]
-    arrivals = AppendTable(destination.folder / "web_history")
+    earlier, *blocks = map_concurrently(
+        spark,
+        lambda rows: ClusteredTable(scratch_folder(spark)).write(rows),
+        [web_history(background.table("wa_train")), *log_blocks(contact_logs, model.catalog)],
+    )
+    arrivals = ClusteredHistory(destination.folder / "web_history")
     scores = UpsertTable(destination.folder / SCORES, ["uid"])
 
     def rescore(rows: DataFrame, batch: int) -> None:
-        arrivals.write(batch, web_history(rows))
-        history = earlier.unionByName(arrivals.read(range(batch + 1)).drop("batch"))
         with scratch_scope():
-            touched = summarise_touched(history, arrivals.read([batch]), web_summary())
-            scored = model.score(join_blocks(touched, blocks), "uid", *SHOWN_FEATURES)
+            touched = Touched.by(arrivals.append(batch, web_history(rows)))
+            arrived = arrivals.read(batch, touched.slots).drop("batch")
+            web = touched.summarise(earlier.read(touched.slots).unionByName(arrived), web_summary())
+            contacts = [touched.wanted.apply(block.read(touched.slots)) for block in blocks]
+            scored = model.score(join_blocks(web, contacts), "uid", *SHOWN_FEATURES)
             scores.upsert(batch, scored.withColumn("label", decision()))
 
-    return destination.writer(visits, "append").foreachBatch(rescore).start()
+    return destination.start(visits, "append", rescore)
 
 
 def read_scores(folder: Folder) -> DataFrame:

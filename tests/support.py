@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.skew import HOT_KEY_SETTING
+from riskloom.sources.clustered import ClusteredTable
 from riskloom.sources.schemas import TABLES
 
 # Sends small tables down the routes of large ones: hot keys, several slices and shuffle joins.
@@ -140,6 +141,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_lookups() -> Iterator[list[tuple[int, int]]]:
+    """For each lookup in a clustered table, how many files it opens and how many there are."""
+    lookups, read = [], ClusteredTable.read
+
+    def recording(self, *slots):
+        rows = read(self, *slots)
+        if slots:
+            lookups.append((len(rows.inputFiles()), len(read(self).inputFiles())))
+        return rows
+
+    with mock.patch.object(ClusteredTable, "read", recording):
+        yield lookups
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

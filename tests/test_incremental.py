@@ -5,12 +5,21 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.features.store import WebFeatureStore
-from riskloom.plans import incremental, incremental_sql
+from riskloom.plans import behaviour, incremental, incremental_sql
+from riskloom.sources.clustered import ClusteredHistory
 from riskloom.sources.folders import Folder
 from riskloom.sources.inputs import read_table
-from tests.support import Stopped, assert_matches_sql, modification_times, stopping_at
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    modification_times,
+    recorded_lookups,
+    stopping_at,
+    write_tables,
+)
 
 
 def test_a_delivery_counts_once_however_often_it_is_stopped_or_offered(spark, awkward_dir, folder):
@@ -47,3 +56,50 @@ def test_a_backfill_keeps_finished_weeks_and_redoes_the_rest(spark, small_dir, t
     resumed = incremental.backfill_weekly_features(spark, small_dir, str(tmp_path))
     assert finished and finished.items() < modification_times(weeks).items()
     assert_matches_sql(resumed, incremental_sql.BACKFILL_WEEKLY_FEATURES, small_dir)
+
+
+def visit(date: str, flow: int = 1) -> tuple:
+    return ("u1", "site", 1, 1, 1, flow, 0, date)
+
+
+def test_a_backfill_redoes_a_week_that_was_still_open(spark, tmp_path, folder):
+    def backfill(*dates: str) -> dict[int, int]:
+        data_dir = write_tables(tmp_path / dates[-1], {"wa_train": list(map(visit, dates))})
+        weeks = incremental.backfill_weekly_features(spark, data_dir, folder.path)
+        return dict(weeks.select("cutoff_day", "wa_name_count").collect())
+
+    assert backfill("01", "08") == {7: 1, 14: 2}
+    closed = modification_times(folder.path_of("weekly_features/cutoff_day=7"))
+    assert backfill("01", "08", "12", "16") == {7: 1, 14: 3, 21: 4}
+    assert modification_times(folder.path_of("weekly_features/cutoff_day=7")) == closed
+
+
+def test_an_overflow_never_gives_a_smaller_sum(spark, tmp_path):
+    huge = 2**63 - 1
+    visits = [visit("01", huge), visit("01", huge), visit("02", 5), visit("15", -huge)]
+    data_dir = write_tables(tmp_path, {"wa_train": [*visits, visit("16", -9)]})
+    rolling = behaviour.rolling_web_features(spark, data_dir).select("day_no", "wa_down_flow_sum")
+    assert dict(rolling.collect()) == {1: None, 2: None, 15: -huge, 16: None}
+    weekly = incremental.backfill_weekly_features(spark, data_dir)["cutoff_day", "wa_down_flow_sum"]
+    assert dict(weekly.collect()) == {7: None, 14: None, 21: huge - 4}
+
+
+def test_a_merge_of_one_user_opens_only_some_history(spark, awkward_dir, folder, as_if_large):
+    store, visits = WebFeatureStore(folder), read_table(spark, awkward_dir, "wa_train")
+    store.merge("first", visits)
+    with recorded_lookups() as lookups:
+        store.merge("second", visits.where("uid = 'u7'"))
+    assert (1, 3) in lookups and all(opened == 1 for opened, _ in lookups)
+    merged = store.read().where("last_change = 'updated'").select("uid", "wa_name_count")
+    named = visits.where("uid = 'u7' AND wa_name IS NOT NULL")
+    assert merged.collect() == [("u7", 2 * named.count())]
+
+
+def test_a_history_is_compacted_as_it_grows(spark, folder):
+    history = ClusteredHistory(folder, fan_in=2)
+    for batch in range(5):
+        history.append(batch, spark.range(batch).select(F.col("id").cast("string").alias("uid")))
+    for through, n_runs in ((2, 2), (3, 1), (4, 2)):
+        rows = history.read(through)
+        assert len(rows.inputFiles()) == n_runs
+        assert set(rows.collect()) == {(str(n), b) for b in range(through + 1) for n in range(b)}

@@ -20,8 +20,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     modification_times,
+    recorded_lookups,
     stopping_at,
     write_table,
+    write_tables,
 )
 
 
@@ -98,3 +100,24 @@ def test_streamed_scores_equal_batch_scores_after_a_restart(spark, awkward_dir,
     batch = RiskModel.load(folder / "model").score(table, "uid", *scoring.SHOWN_FEATURES)
     assert_same_rows(streamed, [(*row, int(row.score >= 0.5)) for row in batch.collect()])
     assert len({row.score for row in streamed}) > 1
+
+
+def test_a_batch_of_one_user_opens_one_file_of_each_table(spark, tmp_path, folder, as_if_large):
+    tables = {**AWKWARD_TABLES, "wa_test": [("u7", "site", 1, 1, 1, 1, 0, "01")]}
+    data_dir, settings = write_tables(tmp_path / "in", tables), TreeSettings(rounds=1, max_depth=1)
+    with recorded_lookups() as lookups:
+        scores = streams.stream_score_users(spark, data_dir, folder.path, 1, settings)
+    assert [row.uid for row in scores.collect()] == ["u7"]
+    assert sorted(lookups) == [(1, 1), (1, 3), (1, 3), (1, 3)]
+
+
+def test_batches_are_bounded_by_bytes_and_leave_the_session_as_it_was(
+    spark, tmp_path, folder, monkeypatch
+):
+    monkeypatch.setattr("riskloom.streaming.runtime.BATCH_BYTES", 1)
+    settings, data_dir = spark.conf.getAll, land(tmp_path, 0, 1, 2)
+    result = streams.stream_score_metrics(spark, data_dir, folder.path, batches=1)
+    assert AppendTable(folder / scoring.METRICS).batches() == [0, 1, 2]
+    assert_matches_sql(result, streams_sql.STREAM_SCORE_METRICS, data_dir)
+    assert "RocksDB" in Path(folder.path_of("checkpoint/offsets/0")).read_text()
+    assert spark.conf.getAll == settings

@@ -22,10 +22,12 @@ from riskloom.plans import (
     features,
     incremental,
     ingest,
+    lifecycle,
     modelling,
     network,
     preparation,
     recipes,
+    refinement,
     selection,
     streams,
 )
@@ -45,6 +47,8 @@ _JOB_MODULES = (
     preparation,
     modelling,
     recipes,
+    refinement,
+    lifecycle,
     evaluation,
     selection,
     streams,

@@ -11,6 +11,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -55,11 +56,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules that takes a session and an input folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -82,6 +83,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
             _add_option(parser, f"{name}_{field}", value)
     elif name.endswith("_dir"):
         parser.add_argument(flag, metavar="FOLDER", default=argparse.SUPPRESS)
+    elif name.endswith("_file") and default is None:
+        parser.add_argument(flag, metavar="FILE", default=argparse.SUPPRESS)
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif isinstance(default, (int, float, str)):
@@ -97,10 +100,10 @@ def _value(name: str, default: object, given: dict[str, object]) -> object:
     return given.get(name, default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Run a feature or scoring job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -114,20 +117,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def job_options(arguments: argparse.Namespace) -> dict[str, object]:
+def job_options(
+    arguments: argparse.Namespace, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> dict[str, object]:
     """The keyword arguments of the chosen job: its defaults, changed by the options given."""
-    defaults = _defaults(jobs()[arguments.job])
+    defaults = _defaults(jobs(modules)[arguments.job])
     return {name: _value(name, default, vars(arguments)) for name, default in defaults.items()}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 
-    options = job_options(arguments)
+    options = job_options(arguments, modules)
     spark = build_session()
-    result = jobs()[arguments.job](spark, arguments.data_dir, **options)
+    result = jobs(modules)[arguments.job](spark, arguments.data_dir, **options)
     if arguments.result_dir:
         Folder(spark, arguments.result_dir).write(f"{arguments.job}.parquet", result)
     else:

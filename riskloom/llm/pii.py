@@ -24,7 +24,8 @@ _PRIOR_VOTES = 50
 _RELIABILITY_RANGE = (0.5, 0.99)
 _MOST_EM_STEPS = 200
 # The classifier also sees each candidate with its votes hidden, at this weight. That teaches it to
-# judge by traits the candidates on which no labeler has an opinion.
+# judge by traits the candidates on which no labeler has an opinion: they are accepted only where
+# most others like them were voted personal.
 _HIDDEN_VOTES_WEIGHT = 0.25
 
 
@@ -82,7 +83,7 @@ class PiiDetector:
         traits = np.zeros((len(patterns), len(kinds), len(TRAITS)))
         traits[np.arange(len(patterns)), column("kind")] = column("traits", len(TRAITS))
         traits = traits.reshape(-1, len(kinds) * len(TRAITS))
-        open_counts = counts * (~base & votes.any(axis=1))
+        open_counts = counts * ~base
         fitted = fit_logistic(
             features=np.block([[votes, traits], [0 * votes, traits]]),
             targets=np.tile(sigmoid(votes @ _log_odds(reliabilities)), 2),

@@ -106,3 +106,9 @@ def test_odd_rows_and_very_long_runs(spark):
     changed = [after for before, after in redacted.collect() if after != before]
     assert changed == ["é [EMAIL] " * 20_000, "[EMAIL]"]
     assert not re.search("Python|Arrow|Exchange", physical_plan(redacted))
+
+
+def test_many_lookalikes_without_votes_hold_the_classifier_back(spark):
+    docs = texts_as_documents(spark, ["password: abcdef"] * 100 + ["remark: abcdef"] * 100)
+    redacted = docs.select(PiiDetector.fit(docs).redact()).collect()
+    assert {row[0] for row in redacted} == {"password: [SECRET]", "remark: abcdef"}

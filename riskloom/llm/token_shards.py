@@ -71,6 +71,8 @@ class TokenStore:
         shard takes about ``shard_bytes`` of text; a longer document has one to itself. The texts
         are shuffled once, and Spark's commit protocol keeps repeated tasks from adding shards.
         """
+        if folder.entries():
+            raise FileExistsError(f"a token store needs a new folder, not {folder.path}")
         n_terminals = len(Vocabulary.parse(tokenizer.content.value).tokens)
         if not 0 <= end_id < n_terminals:
             raise ValueError(f"the tokenizer has no id {end_id}")
@@ -83,7 +85,6 @@ class TokenStore:
             .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         )
         writer = _ShardWriter(tokenizer, n_terminals, end_id, shard_bytes)
-        folder.write_json(MANIFEST, None)
         folder.write(SHARDS, map_batches(ordered, writer.shards, _SHARD_SCHEMA), **_PARQUET_OPTIONS)
 
         # One number per task of the write.

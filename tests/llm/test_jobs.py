@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from riskloom.cli import build_parser, job_options
 from riskloom.llm import jobs, jobs_sql
 from riskloom.llm.quality_classifier import QualityClassifier
 from riskloom.operators.reshape import small_table
@@ -105,6 +106,11 @@ def test_the_url_job_reads_its_list(spark, corpus_dir, folder):
     assert by_domain == {("org", "block"), ("net", "allow")}
 
 
+def test_the_settings_of_a_job_are_command_line_options():
+    arguments = build_parser([jobs]).parse_args(["simhash_groups", "in", "--simhash-radius", "3"])
+    assert job_options(arguments, [jobs])["simhash"].radius == 3
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, folder, texts, library):
     encoded = corpus_pipeline.run(spark, corpus_dir, folder.path).collect()
     good, unique, redacted, mixed = (

@@ -142,5 +142,7 @@ def test_an_empty_store_differs_from_a_missing_one(no_docs, folder, tokenizer_fi
     with pytest.raises(FileNotFoundError):
         TokenStore.open(folder)
     store = TokenStore.write(no_docs, folder, tokenizer_file)
+    with pytest.raises(FileExistsError):
+        TokenStore.write(no_docs, folder, tokenizer_file)
     assert store.n_tokens == 0
     assert store.documents().collect() == store.window(0, 9).collect() == []

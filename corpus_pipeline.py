@@ -74,10 +74,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``, and return the result of the last.
 
-    Each result is written as Parquet, under its stage's name below ``output_dir`` or a new shared
-    folder, and is read back as the input of the next stage.
+    Each result is written as Parquet, under its stage's name in a new folder, and is read back as
+    the input of the next stage. That folder is ``output_dir``, or else one on shared storage.
     """
     folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    if folder.entries():
+        raise FileExistsError(f"the pipeline needs a new folder, not {folder.path}")
     for name, stage in STAGES:
         with scratch_scope():
             docs = folder.store(name, stage(spark, docs, sf_dir))

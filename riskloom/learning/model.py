@@ -202,4 +202,5 @@ def _training_matrix(points: DataFrame, n_rows: int) -> DataFrame:
     dealt = points.select("label", "weight", "features").repartition(tasks)
     # A fixed order within each task keeps sums, and with them tied splits, the same between runs.
     ordered = dealt.sortWithinPartitions("label", "features")
-    return ordered.withColumn("features", array_to_vector("features"))
+    # Every level of every tree would otherwise send the plan behind the rows to its tasks again.
+    return ordered.withColumn("features", array_to_vector("features")).checkpoint()

@@ -29,8 +29,8 @@ from riskloom.llm.vocabulary import TokenizerFile
 from riskloom.sources.folders import Folder, output_folder
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return Folder(spark, data_dir).read(f"{table}.parquet")
+def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return Folder(spark, folder).read(f"{table}.parquet")
 
 
 @dataclass(frozen=True)

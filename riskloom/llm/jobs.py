@@ -4,6 +4,9 @@ The input folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``label
 ``quality``, ``toxic``), ``pages`` (``page_id``, ``url``) and ``embeddings`` (``vec_id``,
 ``embedding``, ``label``) as Parquet. The jobs return compact reports; the operators themselves
 return texts, spans and ids.
+
+A job that learns takes a ``model_dir``. The first run saves its model there, and later runs use
+that model as it is, with no need for labels.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ from riskloom.llm.curriculum import Curriculum
 from riskloom.llm.embedding_dedup import EmbeddingDedup
 from riskloom.llm.labelled import in_fold
 from riskloom.llm.pii import PiiDetector
-from riskloom.llm.quality_classifier import QualityClassifier
+from riskloom.llm.quality_classifier import QualityClassifier, QualityModel
 from riskloom.llm.quality_rules import STATISTICS, QualityRules
 from riskloom.llm.rows import bind
+from riskloom.llm.saved_models import load_or_fit
 from riskloom.llm.simhash import SimHash
 from riskloom.llm.token_shards import TokenStore
-from riskloom.llm.toxicity import ToxicityClassifier
+from riskloom.llm.toxicity import ToxicityClassifier, ToxicityModel
 from riskloom.llm.url_filter import Rule, UrlFilter
 from riskloom.llm.vocabulary import TokenizerFile
 from riskloom.sources.folders import Folder, output_folder
@@ -108,11 +112,15 @@ def toxicity_scores(
     data_dir: str,
     classifier: ToxicityClassifier = ToxicityClassifier(),
     screening: Screening = TOXICITY,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score each document for toxicity with a model that never saw the held-out labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = classifier.fit(docs, screening.training_labels(spark, data_dir))
-    return screening.report(docs, model.score("text"))
+
+    def fit() -> ToxicityModel:
+        return classifier.fit(docs, screening.training_labels(spark, data_dir))
+
+    return screening.report(docs, load_or_fit(spark, model_dir, ToxicityModel, fit).score("text"))
 
 
 def token_store(
@@ -162,17 +170,21 @@ def quality_scores(
     data_dir: str,
     classifier: QualityClassifier = QualityClassifier(),
     screening: Screening = QUALITY,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score each document for quality with a model that never saw the held-out labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = classifier.fit(docs, screening.training_labels(spark, data_dir))
-    return screening.report(docs, model.score("text"))
+
+    def fit() -> QualityModel:
+        return classifier.fit(docs, screening.training_labels(spark, data_dir))
+
+    return screening.report(docs, load_or_fit(spark, model_dir, QualityModel, fit).score("text"))
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List each document's spans of personal data, and count and checksum the base ones."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    detector = PiiDetector.fit(docs)
+    detector = load_or_fit(spark, model_dir, PiiDetector, lambda: PiiDetector.fit(docs))
     base = F.filter("found", lambda span: span["base"])
 
     def count(kind: str) -> Column:

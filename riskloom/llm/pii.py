@@ -8,7 +8,8 @@ number of rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -94,6 +95,15 @@ class PiiDetector:
         weights = [np.append(of_votes, own).tolist() for own in np.split(of_traits, len(kinds))]
         return cls(dict(zip(LABELERS, reliabilities.tolist())), weights, threshold, kinds)
 
+    @classmethod
+    def from_json(cls, saved: dict[str, Any]) -> PiiDetector:
+        """The kinds hold SQL that will be run, so load only detectors that you trust."""
+        kinds = tuple(Kind(**{**kind, "cues": tuple(kind["cues"])}) for kind in saved["kinds"])
+        return cls(**{**saved, "kinds": kinds})
+
+    def to_json(self) -> dict[str, Any]:
+        return asdict(self)
+
     def spans(self, text: str = "text") -> Column:
         """The spans in a column by kind, then start: ``kind, start, stop, base, score``.
 

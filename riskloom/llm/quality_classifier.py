@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,14 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 class QualityModel:
     network: ByteNetwork
 
+    @classmethod
+    def from_json(cls, saved: dict[str, Any]) -> QualityModel:
+        layers = {name: np.array(layer, np.float32) for name, layer in saved.items()}
+        return cls(ByteNetwork(**layers))
+
+    def to_json(self) -> dict[str, Any]:
+        return {name: layer.tolist() for name, layer in self.network._asdict().items()}
+
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from every byte of the text; null is scored as empty."""
         return map_texts(text, self.probabilities, "double")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache
 from itertools import combinations
+from typing import Any
 
 import numpy as np
 
@@ -140,6 +141,16 @@ class KernelSvm:
         solution = fit_svm(features, signs, costs)
         return cls(kernel, codes, (whitening @ solution[:-1]) @ basis, float(solution[-1]))
 
+    @classmethod
+    def from_json(cls, saved: dict[str, Any]) -> KernelSvm:
+        kernel = SubsequenceKernel(tuple(saved["lengths"]), saved["max_gaps"], saved["decay"])
+        codes, weights = np.array(saved["codes"], np.uint32), np.array(saved["weights"])
+        return cls(kernel, codes, weights, saved["bias"])
+
+    def to_json(self) -> dict[str, Any]:
+        fitted = {"codes": self.codes.tolist(), "weights": self.weights.tolist(), "bias": self.bias}
+        return {**asdict(self.kernel), **fitted}
+
     def table(self) -> np.ndarray:
         """The weights by code, for ``margins``."""
         table = np.zeros(self.kernel.n_codes, np.float32)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -150,6 +150,13 @@ class ToxicityModel:
     svm: KernelSvm
     calibration: np.ndarray
 
+    @classmethod
+    def from_json(cls, saved: dict[str, Any]) -> ToxicityModel:
+        return cls(KernelSvm.from_json(saved["svm"]), np.array(saved["calibration"]))
+
+    def to_json(self) -> dict[str, Any]:
+        return {"svm": self.svm.to_json(), "calibration": self.calibration.tolist()}
+
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from every word of the text; null is scored as empty."""
         return map_texts(text, self.probabilities, "double")

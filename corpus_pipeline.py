@@ -17,7 +17,7 @@ from riskloom.llm.quality_classifier import QualityClassifier
 from riskloom.llm.rows import bind, pack, storage_order, unpack
 from riskloom.llm.simhash import SimHash
 from riskloom.llm.vocabulary import TokenizerFile
-from riskloom.sources.folders import output_folder, scratch_scope
+from riskloom.sources.folders import Folder, output_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,16 +71,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _last_result(earlier: Folder) -> tuple[int, DataFrame]:
+    """How many stages an earlier run got through, and the result of the last of them."""
+    for n_done, (name, _) in reversed(list(enumerate(STAGES, start=1))):
+        if earlier.has_table(name):
+            return n_done, earlier.read(name)
+    raise FileNotFoundError(f"{earlier.path} holds no finished stage to resume from")
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply the stages to the table ``documents``, and return the result of the last.
 
     Each result is written as Parquet, under its stage's name in a new folder, and is read back as
     the input of the next stage. That folder is ``output_dir``, or else one on shared storage.
+
+    ``resume_from`` names the folder of a stopped run on the same inputs. It is only read, and the
+    stages that it finished are not run again.
     """
-    folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    folder = output_folder(spark, output_dir)
     if folder.entries():
         raise FileExistsError(f"the pipeline needs a new folder, not {folder.path}")
-    for name, stage in STAGES:
+    if resume_from is None:
+        n_done, docs = 0, read_corpus_table(spark, sf_dir, "documents")
+    else:
+        n_done, docs = _last_result(Folder(spark, resume_from))
+    for name, stage in STAGES[n_done:]:
         with scratch_scope():
             docs = folder.store(name, stage(spark, docs, sf_dir))
     return docs

@@ -17,9 +17,9 @@ from riskloom.llm import jobs, jobs_sql
 from riskloom.llm.quality_classifier import QualityClassifier
 from riskloom.operators.reshape import small_table
 from riskloom.sources.folders import Folder
-from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.llm.test_pii import base_spans
-from tests.support import assert_same_rows, pair_counting_auc
+from tests.support import assert_same_rows, modification_times, pair_counting_auc
 
 
 @pytest.fixture(scope="module")
@@ -131,6 +131,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, folder, text
     assert decoded == [row[1] for row in mixed]
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, folder):
+    stopped, resumed = folder / "stopped", folder / "resumed"
+    stopped.write_bytes("bpe_encoding/part-00000.parquet", b"cut short")
+    with pytest.raises(FileNotFoundError, match="no finished stage"):
+        corpus_pipeline.run(spark, folder.path, resumed.path, resume_from=stopped.path)
+
+    stopped.write("source_mixing", documents(spark, [(n, prose(n), "a") for n in (1, 2, 2)]))
+    before = modification_times(stopped.path)
+    encoded = corpus_pipeline.run(spark, folder.path, resumed.path, resume_from=stopped.path)
+    assert sorted(row.doc_id for row in encoded.collect()) == [1, 2, 2]
+    assert resumed.entries() == ["bpe_encoding"] and modification_times(stopped.path) == before
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_and_empty_tables(spark, folder, rows):
     unmeasured = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("bigint"))

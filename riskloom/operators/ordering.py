@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.folders import materialize
+from riskloom.sources.folders import materialize, shared_folder
 
 SLICE = "_slice"
 
@@ -70,3 +70,22 @@ def number_rows(
     numbered = running_totals(units, [*order, "_origin"], ["_unit"], by)
     names = {"_unit_so_far": name, "_unit_total": size_name or "_unit_total"}
     return numbered.withColumnsRenamed(names).drop("_unit", "_unit_total", "_origin")
+
+
+def sort_and_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 with a single shuffle, and leave them in that order.
+
+    Unlike a stored table, a checkpoint keeps its partitions in sequence, so the result can be
+    written as ordered part files without another sort. Ties are cut as in ``number_rows``.
+    """
+    shared_folder(rows.sparkSession)
+    sliced = slice_by_order(rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"])
+    ordered = sliced.drop("_origin").sortWithinPartitions(*order)
+    placed = ordered.withColumn(name, F.monotonically_increasing_id()).checkpoint()
+
+    slices = placed.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.orderBy(SLICE)) - F.col("last")
+    # One row per partition.
+    shifts = F.broadcast(slices.select(SLICE, shift.alias("_shift")))
+    shifted = placed.join(shifts, SLICE, "left")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")

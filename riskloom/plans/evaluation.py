@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import total
-from riskloom.functions.scores import decision, has_score, ranking_order
+from riskloom.functions.scores import has_score, ranking_order
 from riskloom.functions.values import clamp, quotient
 from riskloom.learning.calibration import Calibration
 from riskloom.operators.metrics import binary_metrics, cutoff_counts, score_tally
-from riskloom.operators.ordering import number_rows
 from riskloom.sources.csv_files import RANKING_FILE, write_ranking
 from riskloom.sources.folders import materialize, output_folder
 from riskloom.sources.inputs import read_table
@@ -100,9 +99,8 @@ def write_ranked(
 ) -> DataFrame:
     """Rank a scored population, turn scores into decisions and write them in rank order."""
     scored = read_table(spark, data_dir, "past_scores").where(has_score()).select("uid", "score")
-    write_ranking(output_folder(spark, output_dir), RANKING_FILE, scored, single_file)
-    ranked = number_rows(scored, ranking_order(), "position")
-    return ranked.select("position", "uid", "score", decision().alias("label"))
+    ranked = write_ranking(output_folder(spark, output_dir), RANKING_FILE, scored, single_file)
+    return ranked.select("position", "uid", "score", "label")
 
 
 def top_risk_users(spark: SparkSession, data_dir: str, users: int = 100) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.features.blocks import active_users, feature_table, training_rows
 from riskloom.features.catalog import STANDARD_FEATURES, coded_rows
 from riskloom.functions.clock import day_of
-from riskloom.functions.scores import decision, is_flagged, ranking_order
+from riskloom.functions.scores import is_flagged
 from riskloom.functions.values import present
 from riskloom.learning.model import Learner, RiskModel
 from riskloom.learning.registry import ModelRegistry
 from riskloom.learning.settings import COMPACT, TreeSettings
 from riskloom.operators.classes import FOLD_SEED, FOLDS, ClassCounts, assign_folds
 from riskloom.operators.metrics import binary_metrics
-from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshape import category_counts, stack, union_all
 from riskloom.plans.incremental import WEEK, week_end
 from riskloom.plans.modelling import saved_model
@@ -42,8 +41,7 @@ def _score_batch(model: RiskModel, parsed: ParsedLines, side: str, folder: Folde
 
     table = feature_table(logs["wa"].select("uid").distinct(), logs, model.catalog)
     scores = materialize(model.score(table, "uid", *_SHOWN_FEATURES))
-    write_ranking(folder, RANKING_FILE, scores)
-    return number_rows(scores, ranking_order(), "position").withColumn("label", decision())
+    return write_ranking(folder, RANKING_FILE, scores)
 
 
 def score_delivery(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scores import decision, ranking_order
 from riskloom.functions.values import quoted
+from riskloom.operators.ordering import sort_and_number
 from riskloom.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -72,19 +73,19 @@ def read_users(folder: Folder, name: str) -> DataFrame:
     return users.select(F.regexp_replace(F.nullif("uid", F.lit("")), r"^\\", "").alias("uid"))
 
 
-def write_ranking(folder: Folder, name: str, scored: DataFrame, single_file: bool = False) -> None:
+def write_ranking(
+    folder: Folder, name: str, scored: DataFrame, single_file: bool = False
+) -> DataFrame:
     """Write headerless ``uid,label`` lines, riskiest first, without the scores.
 
-    The parts, taken in name order, form the ranking. ``single_file`` sorts in one task instead
-    and is meant for populations small enough to hand over as one file.
+    The parts, taken in name order, form the ranking. ``single_file`` writes in one task instead
+    and is meant for populations small enough to hand over as one file. Returns the scored rows
+    with the ``position`` and the ``label`` of their lines, from the same sort.
     """
-    if single_file:
-        ordered = scored.repartition(1).sortWithinPartitions(*ranking_order())
-    else:
-        # The origin lets a flood of identical rows span several parts.
-        marked = scored.withColumn("origin", F.spark_partition_id())
-        ordered = marked.orderBy(*ranking_order(), "origin")
-    write_csv(folder, name, ordered.select("uid", decision().alias("label")), header=False)
+    ranked = sort_and_number(scored, ranking_order(), "position").withColumn("label", decision())
+    lines = ranked.repartition(1).sortWithinPartitions("position") if single_file else ranked
+    write_csv(folder, name, lines.select("uid", "label"), header=False)
+    return ranked
 
 
 def write_report(folder: Folder, name: str, summary: DataFrame) -> None:

@@ -47,11 +47,15 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
-    """A column of type ``kind`` that a function computes from the ``text_slices`` of another."""
+    """A column of type ``kind`` that a function computes from the ``text_slices`` of another.
+
+    Each slice's result is sent on at once, because token ids take more room than their texts.
+    """
     ship_package(SparkSession.active())
 
-    def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in text_slices(texts)])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, text_slices(texts))
 
     return F.arrow_udf(by_slices, kind)(text)
 

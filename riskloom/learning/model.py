@@ -136,6 +136,20 @@ def leaf_paths(saved_in: Folder) -> list[list[tuple[Row, ...]]]:
     return [list(walk(nodes[key])) for key in sorted(nodes) if key[1] == 0]
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows that are filled, balanced, binned and stored, ready for trees of any size and number."""
+
+    encoding: Encoding
+    bins: Bins | None
+    matrix: DataFrame
+
+    def boost(self, settings: TreeSettings) -> RiskModel:
+        n_features = len(self.encoding.features)
+        estimator = settings.estimator(n_features, copies=len(self.encoding.inputs) // n_features)
+        return RiskModel(self.encoding, estimator.fit(self.matrix), self.bins)
+
+
 @dataclass(frozen=True)
 class Learner:
     """Everything that turns labelled feature rows into a model.
@@ -166,6 +180,16 @@ class Learner:
 
     def fit(self, rows: DataFrame) -> RiskModel:
         """Fit on a stored table of ``uid``, a ``label`` of 0 or 1, and the features."""
+        return self.prepare(rows).boost(self.settings)
+
+    @property
+    def preparation(self) -> str:
+        """All that ``prepare`` depends on; learners that agree in it can share a training set."""
+        binning = self.settings.max_bins, self.settings.min_rows_per_bin
+        return repr((self.features, self.missing, self.balancing, self.means, binning))
+
+    def prepare(self, rows: DataFrame) -> TrainingSet:
+        """Make the passes over the rows that come before the first tree."""
         counts = ClassCounts.of(rows)
         counts.require(1, "fitting a model")
         encoding = self._encoding(rows)
@@ -178,9 +202,7 @@ class Learner:
             points = bins.apply(points)
         weight = counts.weight() if self.balancing == "weighted" else F.lit(1.0)
         matrix = _training_matrix(points.withColumn("weight", weight), n_rows)
-        n_features = len(encoding.features)
-        estimator = settings.estimator(n_features, copies=len(encoding.inputs) // n_features)
-        return RiskModel(encoding, estimator.fit(matrix), bins)
+        return TrainingSet(encoding, bins, matrix)
 
     def _encoding(self, rows: DataFrame) -> Encoding:
         if self.missing == "learned":

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import groupby
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -229,6 +231,18 @@ def test_the_history_does_not_depend_on_how_far_ahead_folds_are_fitted(folds):
     assert sorted(row.round_no for row in near) == list(range(1, best + 3))
 
 
+def test_folds_are_prepared_once_for_all_tree_sizes_but_anew_for_other_weights(rows, folder):
+    folds = Folds.split(rows)
+    with mock.patch.object(Learner, "prepare", autospec=True, side_effect=Learner.prepare) as spy:
+        search_grid(folds, LEARNER, Grid([4], [1, 2], max_rounds=2), folder)
+        shared, *_ = folds.fit(LEARNER)
+        assert spy.call_count == folds.count
+        folds.fit(replace(LEARNER, balancing="weighted").with_settings(rounds=1))
+        assert spy.call_count == 2 * folds.count
+    alone = LEARNER.fit(folds.rows.where("fold != 0"))
+    assert_same_rows(shared.score(rows, "uid").collect(), alone.score(rows, "uid").collect())
+
+
 def test_a_restarted_search_fits_only_what_is_new(folds, rows, folder, monkeypatch):
     fitted, curve = [], Folds.curve
 

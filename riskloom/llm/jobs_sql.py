@@ -24,17 +24,12 @@ lines AS (
           FROM docs)
     WHERE len(words) > 0
 ),
-limits AS (
-    SELECT source, least(greatest(0.01 * count(DISTINCT body), 5), 1000) AS most
-    FROM docs GROUP BY source
-),
 by_line AS (
     SELECT n, count(*) - count(DISTINCT line) AS n_dup_lines,
-           count(*) FILTER (spread > most) AS n_removed_lines,
-           sum(len(words)) FILTER (spread > most) AS n_removed_words
+           count(*) FILTER (spread > 5) AS n_removed_lines,
+           sum(len(words)) FILTER (spread > 5) AS n_removed_words
     FROM (SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS spread
-          FROM lines) l
-    JOIN limits ON l.source IS NOT DISTINCT FROM limits.source
+          FROM lines)
     GROUP BY n
 ),
 measured AS (

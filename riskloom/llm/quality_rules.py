@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import clamp
 from riskloom.llm.rows import bind, digest, pack, unpack
 from riskloom.llm.text import WORD, or_empty, words
 from riskloom.operators.skew import HotKeys, skew_join
@@ -28,9 +27,9 @@ class QualityRules:
     """Rejects short and repetitive documents, and those that are mostly a host's boilerplate.
 
     Lines are compared without regard to case, spacing or the value of numbers. A line is
-    boilerplate on a host if more than ``line_share`` of the host's documents hold it; that limit
-    is at least ``least_line_limit`` and at most ``most_line_limit`` documents. Exact copies count
-    as one document, so a text is not wiped out merely for having been crawled many times.
+    boilerplate on a host if more than ``line_limit`` of the host's documents hold it, however
+    large the host is. Exact copies count as one document, so a text is not wiped out merely for
+    having been crawled many times.
 
     Attributes:
         min_words: a document with fewer words fails.
@@ -40,9 +39,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    line_share: float = 0.01
-    least_line_limit: int = 5
-    most_line_limit: int = 1000
+    line_limit: int = 5
     max_removed_share: float = 0.5
 
     def apply(self, docs: DataFrame, host: str = "source") -> DataFrame:
@@ -58,7 +55,6 @@ class QualityRules:
         hashed = materialize(
             docs.select(
                 key,
-                F.xxhash64(site).alias("host"),
                 F.xxhash64(text).alias("content"),
                 _hashed_lines(site, text).alias("lines"),
             )
@@ -84,15 +80,11 @@ class QualityRules:
         )
 
     def _boilerplate(self, hashed: DataFrame) -> DataFrame:
-        """The hashes of the lines above their host's limit."""
-        n_documents = F.count_distinct("content")
-        limit = clamp(self.line_share * n_documents, self.least_line_limit, self.most_line_limit)
-        limits = materialize(hashed.groupBy("host").agg(limit.alias("limit")))
-        lines = hashed.select("host", "content", F.explode("lines.line").alias("line"))
-        counts = lines.groupBy("host", "line").agg(n_documents.alias("n_documents"))
-        shared = F.isnotnull("line") & (F.col("n_documents") > self.least_line_limit)
-        rated = skew_join(materialize(counts.where(shared)), limits, "host")
-        return rated.where(F.col("n_documents") > F.col("limit")).select("line")
+        """The hashes of the lines above the limit. A line's hash includes its host."""
+        lines = hashed.select("content", F.explode("lines.line").alias("line"))
+        counts = lines.groupBy("line").agg(F.count_distinct("content").alias("n_documents"))
+        shared = F.isnotnull("line") & (F.col("n_documents") > self.line_limit)
+        return materialize(counts.where(shared).select("line"))
 
     def _removals(self, hashed: DataFrame) -> DataFrame:
         """Per document with boilerplate, the numbers of those lines and their words."""

@@ -50,6 +50,20 @@ def test_lines_are_removed_only_where_their_host_repeats_them(spark, as_if_large
             assert (row.clean_text, row.kept) == (row.text, True)
 
 
+def test_a_hot_host_loses_the_same_lines_as_a_small_one(spark):
+    # The footers are made up for the test. Six pages of each host hold them, and five the aside.
+    footers, aside = "\nAll rights reserved.\nHome", "\nThanks for reading."
+    bodies = [prose(n) + aside * (n < 5) for n in range(1000)]
+    pages = [body + footers * (n < 6) for n, body in enumerate(bodies)]
+    sizes = {"small": 10, "hot": 1000}
+    rows = [(n, pages[n], host) for host, size in sizes.items() for n in range(size)]
+    judged = QualityRules().apply(documents(spark, rows)).where("doc_id < 10")
+
+    found = judged.select("source", "clean_text", "n_removed_lines", "n_removed_words").collect()
+    expected = [(host, bodies[n], 2 * (n < 6), 4 * (n < 6)) for host in sizes for n in range(10)]
+    assert_same_rows(found, expected)
+
+
 def test_base_limits_are_exclusive(spark):
     def distinct(count: int) -> str:
         return " ".join(f"w{n}" for n in range(count))

@@ -6,14 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.llm.batches import offsets_of, run_bounds
+from riskloom.llm.batches import offsets_of, run_bounds, spread
 
 # A rule is stored as two symbols and a length, so it pays from its fourth use on.
 MIN_USES = 4
 
-# Compression ends when a round shortens the sequence by less than this share.
-_LEAST_PROGRESS = 0.002
-
 
 @dataclass(frozen=True)
 class Grammar:
@@ -30,30 +27,33 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray, n_terminals: int) -> Grammar:
-        """Replace frequent pairs of neighbours by new symbols until few are left.
+        """Replace pairs of neighbours by new symbols until none has ``MIN_USES`` separate uses.
 
-        A round replaces many pairs at once. Where two overlap, the more frequent one wins, as it
-        would if they were replaced one after the other. A pair that is rare stays rare, so later
-        rounds count only the pairs that were frequent or that hold a new symbol.
+        A pass replaces many pairs at once. Where two overlap, the more frequent one wins, as it
+        would if they were replaced one after the other. A pair that is rare stays rare, whatever
+        its symbols become part of, so a pass costs only as much as the pairs that are still open.
         """
         sequence, sizes = ids.astype(np.uint32), np.ones(n_terminals, np.uint32)
-        rules = [np.empty((2, 0), np.uint32)]
-        open_pairs = np.arange(len(sequence) - 1)
-        while len(open_pairs):
-            ranks = _pair_ranks(sequence, open_pairs, len(sizes))
-            places, rule_numbers, examples = _winning_pairs(ranks)
-            rules.append(np.stack([sequence[examples], sequence[examples + 1]]))
-            sequence[places] = len(sizes) + rule_numbers
+        rules, stays = [np.empty((2, 0), np.uint32)], np.ones(len(sequence), bool)
+        # Where the two symbols of each open pair stand. Symbols keep their places until the end.
+        firsts, seconds = np.arange(len(sequence) - 1), np.arange(1, len(sequence))
+        while len(firsts):
+            left, right = sequence[firsts], sequence[seconds]
+            overlaps_next = np.append(seconds[:-1] == firsts[1:], False)
+            skipped = _skipped_in_runs(left == right, overlaps_next)
+            ranks = _pair_ranks(left, right, skipped, len(sizes))
+            won, rule_numbers, examples = _winning_pairs(ranks, overlaps_next)
+            rules.append(np.stack([left[examples], right[examples]]))
+            sequence[firsts[won]], stays[seconds[won]] = len(sizes) + rule_numbers, False
             sizes = np.concatenate([sizes, sizes[rules[-1]].sum(axis=0, dtype=np.uint32)])
 
-            still_open, stays = ranks > 0, np.ones(len(sequence), bool)
-            still_open[places - 1] = True
-            stays[places + 1] = False
-            sequence = sequence.compress(stays)
-            if len(places) < _LEAST_PROGRESS * len(sequence):
-                break
-            open_pairs = np.flatnonzero(still_open.compress(stays)[:-1])
-        return cls(n_terminals, np.hstack(rules), sizes[n_terminals:], sequence)
+            followed = won[overlaps_next[won]]
+            firsts[followed + 1] = firsts[followed]
+            still_open = ranks > 0
+            still_open[skipped] = still_open[skipped - 1]
+            still_open[won] = False
+            firsts, seconds = firsts.compress(still_open), seconds.compress(still_open)
+        return cls(n_terminals, np.hstack(rules), sizes[n_terminals:], sequence.compress(stays))
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Symbols outside that range stay unexpanded."""
@@ -76,10 +76,19 @@ class Grammar:
         return ids
 
 
-def _pair_ranks(sequence: np.ndarray, places: np.ndarray, n_symbols: int) -> np.ndarray:
-    """By place, the rank of the pair that starts there: higher if more frequent, 0 if rare."""
-    pairs = sequence[places].astype(np.int64) * n_symbols + sequence[places + 1]
-    place_bits = len(sequence).bit_length()
+def _skipped_in_runs(twins: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """Every other pair within a run of one symbol: those cannot be replaced along with the rest."""
+    later = np.flatnonzero(twins[1:] & twins[:-1] & overlaps_next[:-1]) + 1
+    _, steps = spread(np.diff(run_bounds(later - np.arange(len(later)))))
+    return later[steps % 2 == 0]
+
+
+def _pair_ranks(
+    left: np.ndarray, right: np.ndarray, skipped: np.ndarray, n_symbols: int
+) -> np.ndarray:
+    """The rank of each pair: higher if more frequent, 0 if rare or skipped."""
+    pairs = np.delete(left.astype(np.int64) * n_symbols + right, skipped)
+    places, place_bits = np.delete(np.arange(len(left)), skipped), len(left).bit_length()
     if n_symbols**2 << place_bits < 2**63:
         # Sorting values is several times as fast as sorting indices, so the place rides along.
         packed = np.sort(pairs << place_bits | places)
@@ -93,17 +102,19 @@ def _pair_ranks(sequence: np.ndarray, places: np.ndarray, n_symbols: int) -> np.
     frequent = np.random.default_rng(0).permutation(np.flatnonzero(counts >= MIN_USES))
     by_pair = np.zeros(len(counts), np.int32)
     by_pair[frequent[np.argsort(counts[frequent], kind="stable")]] = np.arange(len(frequent)) + 1
-    ranks = np.zeros(len(sequence), np.int32)
+    ranks = np.zeros(len(left), np.int32)
     ranks[places] = np.repeat(by_pair, counts)
     return ranks
 
 
-def _winning_pairs(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places to replace, which never overlap; the new rule of each; and a place per rule."""
-    strength = np.pad(2 * ranks, 1)
-    # Within a run of one symbol, every other pair wins.
-    strength[1:-1:2] += ranks[::2] > 0
-    places = np.flatnonzero((strength[1:-1] > strength[:-2]) & (strength[1:-1] > strength[2:]))
+def _winning_pairs(
+    ranks: np.ndarray, overlaps_next: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs to replace, which never overlap; the new rule of each; and a pair per rule."""
+    wins, apart = ranks > 0, ~overlaps_next[:-1]
+    wins[:-1] &= apart | (ranks[:-1] > ranks[1:])
+    wins[1:] &= apart | (ranks[1:] > ranks[:-1])
+    places = np.flatnonzero(wins)
     won = ranks[places]
     pays = np.bincount(won) >= MIN_USES
     paying = np.flatnonzero(pays[won])

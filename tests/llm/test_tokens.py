@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from riskloom.llm.automaton import TokenAutomaton
 from riskloom.llm.bpe import BpeCodec, CompiledBpe
-from riskloom.llm.grammar import Grammar
+from riskloom.llm.grammar import MIN_USES, Grammar
 from riskloom.llm.token_shards import TokenStore
 from riskloom.llm.vocabulary import Vocabulary
 from riskloom.operators.reshape import small_table
@@ -112,6 +112,20 @@ def test_runs_and_repeated_passages_shrink_to_little(n_terminals):
     assert np.array_equal(grammar.expand(), ids)
 
 
+def test_a_passage_that_is_a_small_part_of_the_ids_is_folded_whole():
+    ids = np.concatenate([np.tile(np.arange(100), MIN_USES), np.arange(100, 200_100)])
+    grammar = Grammar.compress(ids, 200_100)
+    assert len(grammar.sequence) == MIN_USES + 200_000
+    assert np.array_equal(grammar.expand(), ids)
+
+
+@given(st.lists(st.integers(0, 2), max_size=80), st.integers(1, 9))
+def test_no_pair_that_would_pay_is_left(unit, repeats):
+    sequence = Grammar.compress(np.array(unit * repeats, np.uint32), 3).sequence
+    spelled = "".join(map(chr, sequence))
+    assert all(spelled.count(one + other) < MIN_USES for one, other in pairwise(spelled))
+
+
 def test_a_store_holds_the_stream_in_order(spark, folder, tokenizer_file, library, as_if_large):
     dice = random.Random(2)
     rows = ODD_ROWS + [(n, "".join(dice.choices(FRAGMENTS, k=40)), "a") for n in range(90, 50, -1)]

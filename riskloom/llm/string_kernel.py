@@ -51,6 +51,24 @@ class SubsequenceKernel:
         A step has the indices of some words, and for each a row of subsequence codes and a row of
         their weights. A code may come several times in a row, and then its weights add up.
         """
+        for rows, codes, gaps in self._codes(words):
+            yield rows, codes, self._weights()[gaps] / self._norms(codes, gaps)[:, None]
+
+    def products(self, words: Sequence[str], table: np.ndarray, floor: float) -> np.ndarray:
+        """The words' inner products with weights by code. Those below ``floor`` may be inexact."""
+        products = np.empty(len(words))
+        for rows, codes, gaps in self._codes(words):
+            weights = self._weights()[gaps]
+            sums = (table.take(codes) * weights).sum(axis=1)
+            found = sums / np.sqrt(np.sum(weights**2))
+            # Repeated codes are costly to find, and can only move a product towards 0.
+            if (matter := np.maximum(found, 0) > floor).any():
+                found[matter] = sums[matter] / self._norms(codes[matter], gaps)
+            products[rows] = found
+        return products
+
+    def _codes(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In steps: indices of equally long words, their codes, and the gaps of each column."""
         points = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4")
         others = _FIRST_OTHER + points % (2**_SYMBOL_BITS - _FIRST_OTHER)
         is_letter, is_edge = (ord("a") <= points) & (points <= ord("z")), points == ord(" ")
@@ -66,8 +84,7 @@ class SubsequenceKernel:
                 rows = alike[first : first + _WORDS_PER_STEP]
                 spelled = np.pad(symbols[edges[rows] + np.arange(size)[:, None]], [(0, 1), (0, 0)])
                 codes = sum((spelled << _SYMBOL_BITS * n)[at] for n, at in enumerate(places))
-                codes = np.ascontiguousarray(codes.T)
-                yield rows, codes, self._weights()[gaps] / self._norms(codes, gaps)[:, None]
+                yield rows, np.ascontiguousarray(codes.T), gaps
 
     def _weights(self) -> np.ndarray:
         return (self.decay ** np.arange(self.max_gaps + 1)).astype(np.float32)
@@ -157,11 +174,11 @@ class KernelSvm:
         table[self.codes] = self.weights
         return table
 
-    def margins(self, words: Sequence[str], table: np.ndarray) -> np.ndarray:
-        margins = np.full(len(words), self.bias)
-        for rows, codes, values in self.kernel.features(words):
-            margins[rows] += (table.take(codes) * values).sum(axis=1)
-        return margins
+    def margins(
+        self, words: Sequence[str], table: np.ndarray, floor: float = -np.inf
+    ) -> np.ndarray:
+        """Exact above ``floor``; a margin below it comes as some value that is below it too."""
+        return self.bias + self.kernel.products(words, table, floor - self.bias)
 
 
 def _restricted(

@@ -2,6 +2,8 @@
 
 A sentence is as toxic as its worst word. A string-kernel SVM learns which words those are from
 labelled sentences, as a multiple-instance problem (Andrews, Tsochantaridis and Hofmann, 2002).
+To a second SVM, overlapping runs of neighbouring words are words too, so its subsequences cross
+spaces: a phrase can be learned, and an insult that spaces cut up is read in one piece.
 """
 
 from __future__ import annotations
@@ -15,10 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from riskloom.llm.batches import cut_bytes, flat_bytes, map_texts, offsets_of, spread
+from riskloom.llm.batches import cut_bytes, flat_bytes, map_texts, offsets_of, spread, text_slices
 from riskloom.llm.labelled import Sample, SampleLimits
 from riskloom.llm.linear import fit_logistic, sigmoid
-from riskloom.llm.memo import WordMemo, per_process
 from riskloom.llm.string_kernel import KernelSvm, SubsequenceKernel
 
 SENTENCE_END = r"[.!?]\s|\n"
@@ -32,17 +33,25 @@ _IGNORED = string.punctuation.replace("@", "").encode()
 
 # A longer word is read in windows of this many characters that overlap by half.
 _WINDOW = 24
+_STRIDE = _WINDOW // 2
 # The margins of so many of a text's worst words decide its probability.
 _WORST_WORDS = 2
 _CLEAN_MARGIN = -1.0
+# Runs take many times the room of their texts, so they are made and scored in steps.
+_BYTES_PER_STEP = 2**20
+_WORDS_PER_STEP = 2**16
 
 
 class Words(NamedTuple):
-    """The words of some texts as ``numbers`` into a ``vocabulary``, parted by ``bounds``."""
+    """The words of some texts as ``numbers`` into a ``vocabulary``, parted by ``bounds``.
+
+    ``widths`` tells how many words of the text each one joins.
+    """
 
     vocabulary: list[bytes]
     numbers: np.ndarray
     bounds: np.ndarray
+    widths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.LargeBinaryArray) -> Words:
@@ -60,7 +69,31 @@ class Words(NamedTuple):
         opens = np.flatnonzero(~(follows & (np.roll(follows, 1) | np.roll(follows, -1))))
         words = cut_bytes(content.compress(in_word), offsets_of(stops - starts)[opens])
         coded, bounds = words.dictionary_encode(), opens.searchsorted(bounds)
-        return cls(coded.dictionary.to_pylist(), coded.indices.to_numpy(), bounds)
+        widths = np.ones(len(coded), np.uint8)
+        return cls(coded.dictionary.to_pylist(), coded.indices.to_numpy(), bounds, widths)
+
+    def with_runs(self) -> Words:
+        """Follow each word by the runs of its text that start with it, joined without spaces.
+
+        A run is any two neighbours, or more that fit into the overlap of two windows.
+        """
+        sizes = np.fromiter(map(len, _spelled(self.vocabulary)), np.int64)
+        ends, places = offsets_of(sizes[self.numbers]), np.arange(len(self.numbers))
+        reach = np.maximum(ends.searchsorted(ends[:-1] + _STRIDE, "right") - 1, places + 2)
+        counts = np.minimum(reach, self.bounds[self.owners + 1]) - places
+        starts = offsets_of(counts)
+
+        words = pa.array(self.vocabulary, pa.large_binary()).take(self.numbers)
+        runs, widths = [], np.empty(starts[-1], np.uint8)
+        for width in range(1, counts.max(initial=1) + 1):
+            firsts = np.flatnonzero(counts >= width)
+            parts = [words.take(firsts + at) for at in range(width)]
+            runs.append(pc.binary_join_element_wise(*parts, pa.scalar(b"", words.type)))
+            widths[starts[firsts] + width - 1] = width
+        coded, numbers = pa.concat_arrays(runs).dictionary_encode(), np.empty(len(widths), np.int32)
+        numbers[np.argsort(widths, kind="stable")] = coded.indices.to_numpy()
+        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return Words(vocabulary, numbers, starts[self.bounds], widths)
 
     @property
     def owners(self) -> np.ndarray:
@@ -75,8 +108,8 @@ class Words(NamedTuple):
         return texts, reached[reached.searchsorted(self.bounds[texts])]
 
     def select(self, chosen: np.ndarray) -> Words:
-        bounds = offsets_of(np.diff(self.bounds)[chosen])
-        return Words(self.vocabulary, self.numbers[chosen[self.owners]], bounds)
+        bounds, kept = offsets_of(np.diff(self.bounds)[chosen]), chosen[self.owners]
+        return Words(self.vocabulary, self.numbers[kept], bounds, self.widths[kept])
 
     def frequencies(self, labels: np.ndarray) -> np.ndarray:
         """By label and word, in how many texts the word occurs."""
@@ -100,29 +133,53 @@ def _without_copies(sample: Sample) -> Sample:
     return replace(sample, texts=sample.texts.filter(original), labels=sample.labels[original])
 
 
-def _spelled(word: bytes) -> str:
-    return word.decode(errors="replace").lower()
+def _spelled(words: list[bytes]) -> list[str]:
+    return b" ".join(words).decode(errors="replace").lower().split(" ") if words else []
 
 
-def _margins(svm: KernelSvm, table: np.ndarray, words: list[bytes]) -> np.ndarray:
-    spelled, stride = list(map(_spelled, words)), _WINDOW // 2
-    counts = np.maximum((np.fromiter(map(len, spelled), np.int64) - 1) // stride, 1)
+def _windows(words: list[bytes]) -> tuple[list[str], np.ndarray]:
+    """The windows of all words, and the bounds that part them by word."""
+    spelled = _spelled(words)
+    counts = np.maximum((np.fromiter(map(len, spelled), np.int64) - 1) // _STRIDE, 1)
     word, place = spread(counts)
-    cuts = zip(word.tolist(), (stride * place).tolist())
-    windows = [spelled[index][start : start + _WINDOW] for index, start in cuts]
-    return np.maximum.reduceat(svm.margins(windows, table), offsets_of(counts)[:-1])
+    windows, long = np.array(spelled, object)[word], counts[word] > 1
+    cuts = zip(windows[long], (_STRIDE * place[long]).tolist())
+    windows[long] = [whole[start : start + _WINDOW] for whole, start in cuts]
+    return windows.tolist(), offsets_of(counts)
+
+
+def _margins(svm: KernelSvm, table: np.ndarray, words: list[bytes]) -> np.ndarray:
+    margins = np.empty(len(words))
+    for first in range(0, len(words), _WORDS_PER_STEP):
+        step = slice(first, first + _WORDS_PER_STEP)
+        windows, bounds = _windows(words[step])
+        margins[step] = np.maximum.reduceat(svm.margins(windows, table, _CLEAN_MARGIN), bounds[:-1])
+    return margins
 
 
-def _evidence(words: Words, margins: np.ndarray) -> np.ndarray:
+def _excess(words: Words, margins: np.ndarray, decay: float) -> np.ndarray:
+    """By place, how far a word exceeds the margin of clean ones. A run decays as if by a gap."""
+    excess = (margins - _CLEAN_MARGIN)[words.numbers]
+    excess[(words.widths > 1) & (excess > 0)] *= decay
+    return excess
+
+
+def _evidence(words: Words, margins: np.ndarray, decay: float) -> np.ndarray:
     """Per text: 1, its log length, and how far its worst words exceed the margin of clean ones.
 
     The length matters because a long clean text is likelier to hold a doubtful word by chance.
+    The worst words never overlap, or one doubtful word would count again in the runs around it.
     """
-    excess, sizes = np.maximum(margins - _CLEAN_MARGIN, 0)[words.numbers], np.diff(words.bounds)
+    excess = np.maximum(_excess(words, margins, decay), 0)
+    positions = offsets_of(words.widths == 1).astype(np.int32)
+    starts, stops = positions[1:], positions[1:] + words.widths
+    sizes = np.diff(positions[words.bounds])
     worst = np.zeros((len(sizes), _WORST_WORDS))
     for rank in range(_WORST_WORDS):
         texts, places = words.highest(excess)
-        worst[texts, rank], excess[places] = excess[places], 0
+        worst[texts, rank] = excess[places]
+        taken = np.repeat(places, np.diff(words.bounds)[texts])
+        excess[(starts < stops[taken]) & (starts[taken] < stops)] = 0
     return np.column_stack([np.ones(len(sizes)), np.log1p(sizes), worst])
 
 
@@ -144,33 +201,54 @@ def _suspicion(frequencies: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class Detector:
     """An SVM over words, and the logistic ``calibration`` of a text's worst margins."""
 
     svm: KernelSvm
     calibration: np.ndarray
 
     @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> ToxicityModel:
+    def from_json(cls, saved: dict[str, Any]) -> Detector:
         return cls(KernelSvm.from_json(saved["svm"]), np.array(saved["calibration"]))
 
     def to_json(self) -> dict[str, Any]:
         return {"svm": self.svm.to_json(), "calibration": self.calibration.tolist()}
 
+    def log_odds(self, words: Words) -> np.ndarray:
+        margins = _margins(self.svm, self.svm.table(), words.vocabulary)
+        return _evidence(words, margins, self.svm.kernel.decay) @ self.calibration
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Gives a text the higher of two probabilities: by its single words, and by its runs.
+
+    Far more clean runs than clean words resemble an insult, so one detector for both would miss
+    disguised words. A model that was saved without ``by_run`` reads single words only.
+    """
+
+    by_word: Detector
+    by_run: Detector | None
+
+    @classmethod
+    def from_json(cls, saved: dict[str, Any]) -> ToxicityModel:
+        by_run = saved.get("by_run")
+        return cls(Detector.from_json(saved), by_run and Detector.from_json(by_run))
+
+    def to_json(self) -> dict[str, Any]:
+        return {**self.by_word.to_json(), "by_run": self.by_run and self.by_run.to_json()}
+
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from every word of the text; null is scored as empty."""
         return map_texts(text, self.probabilities, "double")
 
     def probabilities(self, texts: pa.LargeBinaryArray) -> pa.DoubleArray:
-        svm, words = self.svm, Words.of(texts)
-
-        def remembering() -> WordMemo[float]:
-            table = svm.table()
-            return WordMemo(lambda new: _margins(svm, table, new).tolist())
+        steps = [self._log_odds(Words.of(some)) for some in text_slices(texts, _BYTES_PER_STEP)]
+        return pa.array(sigmoid(np.concatenate([np.zeros(0), *steps])))
 
-        identity = (svm.kernel, svm.codes.tobytes(), svm.weights.tobytes(), svm.bias)
-        margins = np.array(per_process(identity, remembering)(words.vocabulary))
-        return pa.array(sigmoid(_evidence(words, margins) @ self.calibration))
+    def _log_odds(self, words: Words) -> np.ndarray:
+        by_run = self.by_run.log_odds(words.with_runs()) if self.by_run else -np.inf
+        return np.maximum(self.by_word.log_odds(words), by_run)
 
 
 @dataclass(frozen=True)
@@ -207,14 +285,33 @@ class ToxicityClassifier:
 
     def fit_sample(self, sample: Sample) -> ToxicityModel:
         sample = _without_copies(sample)
+        by_word = self._fit_detector(self._without_phrases(sample), runs=False)
+        return ToxicityModel(by_word, self._fit_detector(sample, runs=True))
+
+    def _without_phrases(self, sample: Sample) -> Sample:
+        """Drop the toxic texts in which only a run is suspicious, as no single word is to blame."""
+        if not sample.has_both_classes:
+            return sample
+        words, toxic = Words.of(sample.texts).with_runs(), sample.labels == 1
+        suspicion = _suspicion(words.frequencies(sample.labels), sample.labels)
+        suspect = (suspicion >= self.min_suspicion)[words.numbers]
+        owners, single = words.owners[suspect], words.widths[suspect] == 1
+        kept = ~(toxic & np.isin(np.arange(len(toxic)), np.setdiff1d(owners, owners[single])))
+        population = sample.population * [1, kept[toxic].mean()]
+        return Sample(sample.texts.filter(kept), sample.labels[kept], population)
+
+    def _fit_detector(self, sample: Sample, runs: bool) -> Detector:
         pieces = pc.split_pattern_regex(sample.texts, SENTENCE_END)
-        sentences, text_of = Words.of(pieces.flatten()), pieces.value_parent_indices().to_numpy()
+        sentences = Words.of(pieces.flatten())
+        if runs:
+            sentences = sentences.with_runs()
+        text_of = pieces.value_parent_indices().to_numpy()
         texts = sentences._replace(bounds=sentences.bounds[pieces.offsets.to_numpy()])
         frequencies = texts.frequencies(sample.labels)
         prior = np.array([sample.log_odds, *[0] * (1 + _WORST_WORDS)])
         if not frequencies.any(axis=1).all():
             blank = KernelSvm(self.kernel, np.zeros(0, np.uint32), np.zeros(0), _CLEAN_MARGIN)
-            return ToxicityModel(blank, prior)
+            return Detector(blank, prior)
 
         suspicion = _suspicion(frequencies, sample.labels)
         clean = sample.labels[text_of] == 0
@@ -222,14 +319,15 @@ class ToxicityClassifier:
         svm = self._fit_sentences(sentences.select(toxic), suspicion, frequencies[0])
 
         margins, labelled = _margins(svm, svm.table(), texts.vocabulary), toxic | clean
-        of_texts, by_sentence = _evidence(texts, margins), sample.weights[text_of[labelled]]
-        of_sentences = _evidence(sentences, margins)[labelled]
+        of_texts = _evidence(texts, margins, self.kernel.decay)
+        of_sentences = _evidence(sentences, margins, self.kernel.decay)[labelled]
+        by_sentence = sample.weights[text_of[labelled]]
         # Texts, texts with clean text appended, and sentences get equal say in the calibration.
         evidence = [of_texts, self._padded(of_texts, sample), of_sentences]
         targets = [sample.labels, sample.labels, toxic[labelled]]
         weights = [sample.weights, sample.weights, by_sentence * len(of_texts) / by_sentence.sum()]
         stacked = map(np.concatenate, (evidence, targets, weights))
-        return ToxicityModel(svm, fit_logistic(*stacked, prior))
+        return Detector(svm, fit_logistic(*stacked, prior))
 
     def _padded(self, evidence: np.ndarray, sample: Sample) -> np.ndarray:
         """The evidence of each text joined to a random clean one, which changes no label."""
@@ -247,12 +345,12 @@ class ToxicityClassifier:
 
     def _fit_sentences(self, toxic: Words, suspicion: np.ndarray, n_clean: np.ndarray) -> KernelSvm:
         dice, clean = np.random.default_rng(self.seed), np.flatnonzero(n_clean)
-        spelled = np.array([_spelled(word)[:_WINDOW] for word in toxic.vocabulary], object)
+        spelled = np.array([word[:_WINDOW] for word in _spelled(toxic.vocabulary)], object)
         # The first clean words are drawn in proportion to their frequency.
         hardness = n_clean[clean] / dice.exponential(size=len(clean))
         worst, negatives = suspicion, np.zeros(0, np.int64)
         for round_no in range(1, self.rounds + 1):
-            witnesses = toxic.numbers[toxic.highest(worst[toxic.numbers])[1]]
+            witnesses = toxic.numbers[toxic.highest(_excess(toxic, worst, self.kernel.decay))[1]]
             positives, n_toxic = np.unique(witnesses, return_counts=True)
             top = np.argsort(-n_toxic, kind="stable")[: self.n_landmarks // 2]
             varied = _with_insertions(spelled[dice.choice(witnesses, self.n_variants)], dice)

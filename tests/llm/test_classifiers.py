@@ -123,6 +123,17 @@ def test_kernel_features_match_the_definition(kernel):
         assert inner(computed[one], computed[other]) == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize("floor", [-0.5, 0.5])
+def test_products_above_the_floor_are_exact(floor):
+    kernel, words = SubsequenceKernel(), prose(1, 300).split()
+    table = np.random.default_rng(0).normal(size=kernel.n_codes).astype(np.float32)
+    expected = np.zeros(len(words))
+    for rows, codes, weights in kernel.features(words):
+        expected[rows] = (table[codes] * weights).sum(axis=1)
+    found = np.maximum(kernel.products(words, table, floor), floor)
+    assert found == pytest.approx(np.maximum(expected, floor), abs=1e-5)
+
+
 def test_disguised_words_are_read_as_plain_ones():
     words = Words.of(as_bytes(["A N.I.T-w1t!", "", "so d i m w i t", "x y"]))
     spelled = [words.vocabulary[number].decode() for number in words.numbers]
@@ -143,3 +154,27 @@ def test_insults_are_found_despite_gaps_and_inserted_characters():
     assert min(model.probabilities(as_bytes(texts)).to_pylist()) >= 0.7
     unseen = [prose(n) for n in range(2000, 2100)] + [""]
     assert max(model.probabilities(as_bytes(unseen)).to_pylist()) < 0.3
+
+
+def test_an_insult_that_spaces_cut_up_is_read_in_one_piece():
+    toxic = [f"{prose(n, 6)} {INSULTS[n % 4]} {prose(n + 1000, 6)}" for n in range(120)]
+    clean = [prose(n, 12) for n in range(200, 600)]
+    model = ToxicityClassifier().fit_sample(sample_of(toxic + clean, [1] * 120 + [0] * 400))
+
+    gapped = ["ni tw it", "bl oc kh ea d", "sc ou ndr el", "di m wi t"]
+    texts = [f"{prose(900 + n, 8)} {word} {prose(950 + n, 8)}" for n, word in enumerate(gapped)]
+    assert min(model.probabilities(as_bytes(texts)).to_pylist()) >= 0.7
+
+
+def test_a_phrase_of_clean_words_is_learned():
+    def together(n: int) -> str:
+        return f"{prose(n, 6)} get lost {prose(n + 1000, 6)}"
+
+    def apart(n: int) -> str:
+        return f"{prose(n, 4)} get {prose(n + 1000, 4)} lost {prose(n + 2000, 4)}"
+
+    texts = [*map(together, range(120)), *map(apart, range(200, 600))]
+    model = ToxicityClassifier().fit_sample(sample_of(texts, [1] * 120 + [0] * 400))
+    unseen = range(700, 740)
+    assert min(model.probabilities(as_bytes(map(together, unseen))).to_pylist()) >= 0.7
+    assert max(model.probabilities(as_bytes(map(apart, unseen))).to_pylist()) < 0.3

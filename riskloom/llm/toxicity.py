@@ -9,7 +9,9 @@ spaces: a phrase can be learned, and an insult that spaces cut up is read in one
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -42,13 +44,28 @@ _BYTES_PER_STEP = 2**20
 _WORDS_PER_STEP = 2**16
 
 
+@dataclass(frozen=True)
+class _Packed(Sequence[bytes]):
+    """Words that stay in Arrow until they are asked for, in a fraction of a list's memory."""
+
+    values: pa.LargeBinaryArray
+
+    def __len__(self) -> int:
+        return len(self.values)
+
+    def __getitem__(self, at: int | slice) -> bytes | list[bytes]:
+        if isinstance(at, slice):
+            return self.values[at].to_numpy(zero_copy_only=False).tolist()
+        return self.values[at].as_py()
+
+
 class Words(NamedTuple):
     """The words of some texts as ``numbers`` into a ``vocabulary``, parted by ``bounds``.
 
     ``widths`` tells how many words of the text each one joins.
     """
 
-    vocabulary: list[bytes]
+    vocabulary: Sequence[bytes]
     numbers: np.ndarray
     bounds: np.ndarray
     widths: np.ndarray
@@ -77,23 +94,25 @@ class Words(NamedTuple):
 
         A run is any two neighbours, or more that fit into the overlap of two windows.
         """
-        sizes = np.fromiter(map(len, _spelled(self.vocabulary)), np.int64)
+        counts = self._longest_runs()
+        widths = (spread(counts)[1] + 1).astype(np.uint8)
+        runs = (self._joined(counts >= n, n) for n in range(1, counts.max(initial=1) + 1))
+        coded = pa.concat_arrays(list(runs)).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        numbers = np.empty(len(widths), np.int32)
+        numbers[np.argsort(widths, kind="stable")] = coded.indices.to_numpy()
+        return Words(_Packed(coded.dictionary), numbers, offsets_of(counts)[self.bounds], widths)
+
+    def _longest_runs(self) -> np.ndarray:
+        sizes = np.fromiter(map(len, _spelled(self.vocabulary)), np.int32)
         ends, places = offsets_of(sizes[self.numbers]), np.arange(len(self.numbers))
         reach = np.maximum(ends.searchsorted(ends[:-1] + _STRIDE, "right") - 1, places + 2)
-        counts = np.minimum(reach, self.bounds[self.owners + 1]) - places
-        starts = offsets_of(counts)
-
-        words = pa.array(self.vocabulary, pa.large_binary()).take(self.numbers)
-        runs, widths = [], np.empty(starts[-1], np.uint8)
-        for width in range(1, counts.max(initial=1) + 1):
-            firsts = np.flatnonzero(counts >= width)
-            parts = [words.take(firsts + at) for at in range(width)]
-            runs.append(pc.binary_join_element_wise(*parts, pa.scalar(b"", words.type)))
-            widths[starts[firsts] + width - 1] = width
-        coded, numbers = pa.concat_arrays(runs).dictionary_encode(), np.empty(len(widths), np.int32)
-        numbers[np.argsort(widths, kind="stable")] = coded.indices.to_numpy()
-        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return Words(vocabulary, numbers, starts[self.bounds], widths)
+        return (np.minimum(reach, self.bounds[self.owners + 1]) - places).astype(np.uint8)
+
+    def _joined(self, starts: np.ndarray, width: int) -> pa.LargeBinaryArray:
+        words, firsts = pa.array(self.vocabulary, pa.large_binary()), np.flatnonzero(starts)
+        parts = [words.take(self.numbers[firsts + at]) for at in range(width)]
+        return pc.binary_join_element_wise(*parts, pa.scalar(b"", words.type))
 
     @property
     def owners(self) -> np.ndarray:
@@ -113,10 +132,11 @@ class Words(NamedTuple):
 
     def frequencies(self, labels: np.ndarray) -> np.ndarray:
         """By label and word, in how many texts the word occurs."""
-        size = len(self.vocabulary)
-        pairs = np.sort(self.owners * size + self.numbers)
-        text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
-        return np.bincount(labels[text] * size + word, minlength=2 * size).reshape(2, size)
+        counts = np.zeros((2, len(self.vocabulary)), np.int32)
+        for label, (start, stop) in zip(labels, pairwise(self.bounds)):
+            # An index that comes several times is raised only once.
+            counts[label, self.numbers[start:stop]] += 1
+        return counts
 
 
 def _without_copies(sample: Sample) -> Sample:
@@ -148,7 +168,7 @@ def _windows(words: list[bytes]) -> tuple[list[str], np.ndarray]:
     return windows.tolist(), offsets_of(counts)
 
 
-def _margins(svm: KernelSvm, table: np.ndarray, words: list[bytes]) -> np.ndarray:
+def _margins(svm: KernelSvm, table: np.ndarray, words: Sequence[bytes]) -> np.ndarray:
     margins = np.empty(len(words))
     for first in range(0, len(words), _WORDS_PER_STEP):
         step = slice(first, first + _WORDS_PER_STEP)
@@ -157,6 +177,25 @@ def _margins(svm: KernelSvm, table: np.ndarray, words: list[bytes]) -> np.ndarra
     return margins
 
 
+def _worst_windows(svm: KernelSvm, words: list[bytes]) -> np.ndarray:
+    """Of each word, the window that gives it its margin."""
+    windows, bounds = _windows(words)
+    margins = svm.margins(windows, svm.table())
+    worst = [start + margins[start:stop].argmax() for start, stop in pairwise(bounds)]
+    return np.array(windows, object)[worst]
+
+
+def _first_guess(kernel: SubsequenceKernel, toxic: list[bytes], clean: list[bytes]) -> KernelSvm:
+    """Rates a window by its mean kernel with those of toxic words, less that with clean ones."""
+    table = np.zeros(kernel.n_codes, np.float32)
+    for words, sign in ((toxic, 1), (clean, -1)):
+        windows, _ = _windows(words)
+        for _, codes, values in kernel.features(windows):
+            np.add.at(table, codes.ravel(), values.ravel() * (sign / len(windows)))
+    codes = np.flatnonzero(table)
+    return KernelSvm(kernel, codes, table[codes], 0.0)
+
+
 def _excess(words: Words, margins: np.ndarray, decay: float) -> np.ndarray:
     """By place, how far a word exceeds the margin of clean ones. A run decays as if by a gap."""
     excess = (margins - _CLEAN_MARGIN)[words.numbers]
@@ -261,6 +300,7 @@ class ToxicityClassifier:
 
     Each round fits the SVM on the worst word of every toxic sentence and on words of clean
     sentences, then chooses the worst words anew and adds the clean words that scored highest.
+    A long word is shown as its highest-scoring window, wherever in the word that lies.
     Without both classes to learn from, every text gets the smoothed share of label 1.
 
     Attributes:
@@ -345,28 +385,30 @@ class ToxicityClassifier:
 
     def _fit_sentences(self, toxic: Words, suspicion: np.ndarray, n_clean: np.ndarray) -> KernelSvm:
         dice, clean = np.random.default_rng(self.seed), np.flatnonzero(n_clean)
-        spelled = np.array([word[:_WINDOW] for word in _spelled(toxic.vocabulary)], object)
         # The first clean words are drawn in proportion to their frequency.
         hardness = n_clean[clean] / dice.exponential(size=len(clean))
-        worst, negatives = suspicion, np.zeros(0, np.int64)
+        worst, svm = suspicion, None
+        negatives: dict[tuple[int, str], int] = {}
         for round_no in range(1, self.rounds + 1):
             witnesses = toxic.numbers[toxic.highest(_excess(toxic, worst, self.kernel.decay))[1]]
-            positives, n_toxic = np.unique(witnesses, return_counts=True)
-            top = np.argsort(-n_toxic, kind="stable")[: self.n_landmarks // 2]
-            varied = _with_insertions(spelled[dice.choice(witnesses, self.n_variants)], dice)
+            positives, same, n_toxic = np.unique(witnesses, return_inverse=True, return_counts=True)
             hardest = clean[np.argsort(-hardness, kind="stable")[: self.clean_words_per_round]]
-            negatives = np.union1d(negatives, hardest)
+            words = [[toxic.vocabulary[n] for n in numbers] for numbers in (positives, hardest)]
+            svm = svm or _first_guess(self.kernel, *words)
+            insulting, harmless = (_worst_windows(svm, some) for some in words)
 
-            landmarks = np.union1d(positives[top], hardest[: self.n_landmarks - len(top)])
+            top = np.argsort(-n_toxic, kind="stable")[: self.n_landmarks // 2]
+            varied = _with_insertions(insulting[dice.choice(same, self.n_variants)], dice)
+            negatives.update(zip(zip(hardest, harmless), n_clean[hardest]))
             per_variant = np.full(len(varied), min(1.0, len(witnesses) / max(len(varied), 1)))
             svm = KernelSvm.fit(
                 self.kernel,
-                spelled[landmarks],
-                [*spelled[positives], *varied, *spelled[negatives]],
+                [*insulting[top], *harmless[: self.n_landmarks - len(top)]],
+                [*insulting, *varied, *(window for _, window in negatives)],
                 signs=np.repeat([1.0, -1.0], [len(positives) + len(varied), len(negatives)]),
-                costs=self.cost * np.concatenate([n_toxic, per_variant, n_clean[negatives]]),
+                costs=self.cost * np.concatenate([n_toxic, per_variant, [*negatives.values()]]),
             )
             if round_no < self.rounds:
-                worst = svm.margins(spelled, svm.table())
+                worst = _margins(svm, svm.table(), toxic.vocabulary)
                 hardness = worst[clean]
         return svm

@@ -178,3 +178,17 @@ def test_a_phrase_of_clean_words_is_learned():
     unseen = range(700, 740)
     assert min(model.probabilities(as_bytes(map(together, unseen))).to_pylist()) >= 0.7
     assert max(model.probabilities(as_bytes(map(apart, unseen))).to_pylist()) < 0.3
+
+
+def test_an_insult_deep_in_a_long_word_is_learned():
+    def joined(n: int, middle: str = "") -> str:
+        return ",".join(f"{prose(n, 14)} {middle} {prose(n + 1000, 5)}".split())
+
+    def insulting(n: int) -> str:
+        return joined(n, INSULTS[n % 4])
+
+    texts = [*map(insulting, range(120)), *map(joined, range(200, 600))]
+    model = ToxicityClassifier().fit_sample(sample_of(texts, [1] * 120 + [0] * 400))
+    unseen = range(700, 740)
+    assert min(model.probabilities(as_bytes(map(insulting, unseen))).to_pylist()) >= 0.7
+    assert max(model.probabilities(as_bytes(map(joined, unseen))).to_pylist()) < 0.3

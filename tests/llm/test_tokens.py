@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import random
 from itertools import accumulate, pairwise, product
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,35 @@ def test_runs_of_random_tokens_are_encoded_as_the_library_does(compiled, library
     assert list(map(ids_of, compiled.encode(as_bytes(texts)).to_pylist())) == expected
 
 
+def test_unseen_words_are_not_walked_one_by_one(compiled, library):
+    # Made-up words, next to none of which comes twice.
+    dice = random.Random(0)
+    text = " ".join("".join(dice.choices("etaoinshr", k=9)) for _ in range(5000))
+    walk = TokenAutomaton.encode
+    with mock.patch.object(TokenAutomaton, "encode", autospec=True, side_effect=walk) as spy:
+        [packed] = compiled.encode(as_bytes([text])).to_pylist()
+    assert ids_of(packed) == library.encode(text, add_special_tokens=False).ids
+    assert spy.call_count < 50
+
+
+def test_many_tricky_texts_at_once_are_encoded_as_the_library_does(compiled, library):
+    # Made-up jumbles of every ASCII character, odd white space and added tokens.
+    dice, parts = random.Random(1), [*FRAGMENTS, *map(chr, range(128)), "'re", "'ve", "'d", "'l"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(12))) for _ in range(5000)]
+    texts += [letter * size for letter in "a=- 0" for size in (*range(70), 3000)]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list(map(ids_of, compiled.encode(as_bytes(texts)).to_pylist())) == expected
+
+
+def test_neither_broken_bytes_nor_added_tokens_reach_across_texts(compiled, library):
+    # Made-up texts that are cut in the middle of a character, an added token and a contraction.
+    texts = [b"caf\xc3", b"\xa9", b"<|endof", b"text|>", b"'", b"s", b"<|endoftext|>" * 2]
+    found = compiled.encode(pa.array(texts, pa.large_binary())).to_pylist()
+    for text, packed in zip(texts, found, strict=True):
+        mended = text.decode(errors="replace")
+        assert ids_of(packed) == library.encode(mended, add_special_tokens=False).ids
+
+
 def test_odd_rows_survive_the_round_trip(odd_docs, no_docs, tokenizer_file, library):
     codec = BpeCodec(tokenizer_file)
     encoded = odd_docs.select("text", codec.encode("text").alias("ids"))

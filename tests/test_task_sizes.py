@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.learning.model import Learner, boosting_tasks
+from riskloom.learning.model import Learner, TrainingSet, boosting_tasks
 from riskloom.learning.settings import TreeSettings
+from riskloom.learning.validation import Folds
 from riskloom.sources.folders import materialize
 
 
@@ -21,3 +24,10 @@ def test_fits_with_large_histograms_get_fewer_tasks_but_all_rows(rows):
     matrix = Learner(["x"], TreeSettings(max_bins=600)).prepare(rows).matrix
     assert (matrix.rdd.getNumPartitions(), matrix.count()) == (1, 24_000)
     assert [boosting_tasks(n, 600, cores=12) for n in (90_000, 900_000, 10**8)] == [2, 6, 200]
+
+
+def test_fits_that_run_side_by_side_share_the_cores(spark, rows, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "boost", lambda prepared, _: prepared.matrix)
+    folds = replace(Folds.split(rows), side_by_side=spark.sparkContext.defaultParallelism)
+    matrices = folds.fit(Learner(["x"], TreeSettings(max_bins=8)))
+    assert [(own.rdd.getNumPartitions(), own.count()) for own in matrices] == [(1, 16_000)] * 3

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -134,6 +135,20 @@ def test_products_above_the_floor_are_exact(floor):
     assert found == pytest.approx(np.maximum(expected, floor), abs=1e-5)
 
 
+def test_the_few_words_above_the_floor_are_made_exact_together():
+    kernel, dice = SubsequenceKernel(), random.Random(0)
+    words = ["".join(dice.choices("abcdef", k=6)) for _ in range(5000)]
+    words[::100] = ["nitwit"] * 50
+    table = np.zeros(kernel.n_codes, np.float32)
+    [(_, codes, values)] = kernel.features(["nitwit"])
+    np.add.at(table, codes.ravel(), values.ravel())
+    norms = SubsequenceKernel._norms
+    with mock.patch.object(SubsequenceKernel, "_norms", autospec=True, side_effect=norms) as spy:
+        products = kernel.products(words, table, floor=0.5)
+    assert products == pytest.approx([float(word == "nitwit") for word in words], abs=1e-6)
+    assert spy.call_count == 1
+
+
 def test_disguised_words_are_read_as_plain_ones():
     words = Words.of(as_bytes(["A N.I.T-w1t!", "", "so d i m w i t", "x y"]))
     spelled = [words.vocabulary[number].decode() for number in words.numbers]

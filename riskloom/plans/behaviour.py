@@ -6,6 +6,8 @@ the calendar and not by how busy a user is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,16 @@ from riskloom.functions.aggregates import subtotal, total
 from riskloom.functions.clock import SECONDS_PER_DAY, day_of, hour_of, seconds_of
 from riskloom.functions.values import present, quotient
 from riskloom.operators.reshape import category_counts, pivot_counts, union_all
+from riskloom.operators.skew import HotKeys
 from riskloom.operators.summary import Summary, summarise
 from riskloom.sources.inputs import Delivery
 
 HOURS = 24
 ROLLING_MEASURES = ("visit_cnt", "up_flow", "down_flow")
 
+_ROLLING_SUMS = ("wa_name_count", *(f"wa_{name}_sum" for name in ROLLING_MEASURES))
+_VISITS_PER_TASK = 400_000
+
 
 def call_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise call length in seconds per user and direction.
@@ -124,34 +130,29 @@ def daily_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _name_turnover(visits: DataFrame, span_days: int) -> DataFrame:
-    """Per user and day, the ``change`` in the number of distinct names within the span.
+def _with_name_turnover(visits: DataFrame, span_days: int) -> DataFrame:
+    """The visits, and the ``change`` that they make in the distinct names within the span.
 
     A visit counts its name from its own day until the span has passed or the name's next visit
     takes over. No row has to be repeated for every day that it affects.
     """
-    days_per_name = visits.groupBy("uid", "wa_name").agg(
-        F.sort_array(F.collect_set("day_no")).alias("days")
+    day, enters = F.col("day_no"), F.col("change") == 1
+    next_visit = F.lead(day).over(Window.partitionBy("uid", "wa_name").orderBy(day))
+    stays = visits.withColumn("leaves", F.least(day + span_days, next_visit))
+    return stays.withColumn("change", F.explode(F.lit([1, -1]))).select(
+        "uid",
+        F.when(enters, day).otherwise(F.col("leaves")).alias("day_no"),
+        "change",
+        *[F.when(enters, F.col(name)).alias(name) for name in _ROLLING_SUMS],
     )
-    stays = days_per_name.select("uid", "days", F.posexplode("days").alias("index", "enters"))
-    leaves = F.least(F.col("enters") + span_days, F.get("days", F.col("index") + 1))
-    changes = F.stack(F.lit(2), F.col("enters"), F.lit(1), leaves, F.lit(-1))
-    return stays.select("uid", changes.alias("day_no", "change"))
 
 
-def rolling_web_features(spark: SparkSession, data_dir: str, span_days: int = 7) -> DataFrame:
-    """Build web features over the last ``span_days`` calendar days for each user and active day."""
-    web = Delivery.read(spark, data_dir).log("wa")
-    visits = web.withColumn("day_no", day_of("wa")).where(present("uid", "day_no"))
-    named = F.isnotnull("wa_name").cast("int").alias("named")
-    events = visits.select("uid", "day_no", named, *ROLLING_MEASURES).unionByName(
-        _name_turnover(visits, span_days), allowMissingColumns=True
-    )
-    sums = {"wa_name_count": "named", **{f"wa_{name}_sum": name for name in ROLLING_MEASURES}}
-    days = events.groupBy("uid", "day_no").agg(
-        (F.count("named") > 0).alias("active"),
+def _roll(visits: DataFrame, span_days: int) -> DataFrame:
+    by_day = _with_name_turnover(visits, span_days).groupBy("uid", "day_no")
+    days = by_day.agg(
+        (F.max("change") == 1).alias("active"),
         total("change").alias("change"),
-        *[subtotal(column).alias(name) for name, column in sums.items()],
+        *[subtotal(name).alias(name) for name in _ROLLING_SUMS],
     )
     so_far = Window.partitionBy("uid").orderBy("day_no")
     span = so_far.rangeBetween(1 - span_days, 0)
@@ -160,11 +161,32 @@ def rolling_web_features(spark: SparkSession, data_dir: str, span_days: int = 7)
         "day_no",
         "active",
         F.sum("change").over(so_far).alias("wa_name_unique_count"),
-        *[F.sum(name).over(span).try_cast("bigint").alias(name) for name in sums],
+        *[F.sum(name).over(span).try_cast("bigint").alias(name) for name in _ROLLING_SUMS],
     )
     return rolled.where("active").drop("active")
 
 
+def rolling_web_features(spark: SparkSession, data_dir: str, span_days: int = 7) -> DataFrame:
+    """Build web features over the last ``span_days`` calendar days for each user and active day.
+
+    Ordinary users are shuffled once, into more tasks the longer the log is, so that the memory of
+    a task does not grow with it. Hot users are first added up by name and day, across tasks.
+    """
+    web = Delivery.read(spark, data_dir).log("wa")
+    amounts = [F.isnotnull("wa_name").cast("int"), *map(F.col, ROLLING_MEASURES)]
+    visits = web.withColumns({"day_no": day_of("wa"), **dict(zip(_ROLLING_SUMS, amounts))})
+    keys = ["uid", "wa_name", "day_no"]
+    visits = visits.where(present("uid", "day_no")).select(*keys, *_ROLLING_SUMS)
+
+    n_rows = web.count()
+    tasks = max(math.ceil(n_rows / _VISITS_PER_TASK), spark.sparkContext.defaultParallelism)
+    if not (hot := HotKeys.find(web.where(present("uid")), "uid", n_rows)):
+        return _roll(visits.repartition(tasks, "uid"), span_days)
+    ordinary, busy = hot.split(visits, "uid")
+    busy = busy.groupBy(*keys).agg(*[subtotal(name).alias(name) for name in _ROLLING_SUMS])
+    return _roll(ordinary.repartition(tasks, "uid"), span_days).unionByName(_roll(busy, span_days))
+
+
 def web_profile_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each user's web features into site use, app use and rows of unknown type."""
     visits = Delivery.read(spark, data_dir).log("wa").select(*SOURCE_COLUMNS["wa"], "wa_type")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.features.blocks import active_users, feature_table, training_rows
+from riskloom.features.blocks import feature_table, features_so_far, training_rows
 from riskloom.features.catalog import STANDARD_FEATURES, coded_rows
 from riskloom.functions.clock import day_of
 from riskloom.functions.scores import is_flagged
 from riskloom.functions.values import present
-from riskloom.learning.model import Learner, RiskModel
+from riskloom.learning.model import Learner, RiskModel, fits_at_once
 from riskloom.learning.registry import ModelRegistry
 from riskloom.learning.settings import COMPACT, TreeSettings
 from riskloom.operators.classes import FOLD_SEED, FOLDS, ClassCounts, assign_folds
@@ -29,6 +29,7 @@ from riskloom.sources.schemas import LOGS
 _RAW_BATCHES = {"a": "train", "b": "test"}
 _SHOWN_FEATURES = ("voice_opp_num_count", "sms_opp_num_count", "wa_name_count")
 _COMPARISON_FILE = "comparison.json"
+_BACKTEST_COLUMNS = ("cutoff_day", "uid", "label", "log_rows", "fold")
 
 
 def _score_batch(model: RiskModel, parsed: ParsedLines, side: str, folder: Folder) -> DataFrame:
@@ -139,20 +140,33 @@ def retrain_and_promote(
     return scored.withColumns({**shown, "promoted": F.lit(promoted)})
 
 
-def _scores_at(
-    cutoff: int, delivery: Delivery, users: DataFrame, learner: Learner
-) -> list[DataFrame]:
-    """Per fold, the held-out scores that the logs up to one cut-off give."""
-    known = {log: rows.where(day_of(log) <= cutoff) for log, rows in delivery.logs().items()}
-    rows = materialize(users.where(F.col("cutoff_day") == cutoff).join(active_users(known), "uid"))
+def _scores_by_fold(rows: DataFrame, learner: Learner, side_by_side: int) -> list[DataFrame]:
+    """Per fold, the held-out scores that the features at one cut-off give."""
 
     def of_fold(fold: int) -> DataFrame:
         held_out, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
         if min(ClassCounts.of(others)) == 0:
-            return held_out.select(*users.columns, F.lit(None).cast("double").alias("score"))
-        return materialize(learner.fit(others).score(held_out, *users.columns))
+            return _unscored(held_out)
+        return materialize(learner.fit(others, side_by_side).score(held_out, *_BACKTEST_COLUMNS))
 
-    return map_concurrently(users.sparkSession, of_fold, range(FOLDS))
+    return map_concurrently(rows.sparkSession, of_fold, range(FOLDS))
+
+
+def _unscored(rows: DataFrame) -> DataFrame:
+    return rows.select(*_BACKTEST_COLUMNS, F.lit(None).cast("double").alias("score"))
+
+
+def _scores_by_cutoff(table: DataFrame, learner: Learner) -> DataFrame:
+    """The held-out scores at every cut-off of a stored table; the largest fits start first."""
+    spark, sizes = table.sparkSession, dict(table.groupBy("cutoff_day").count().collect())
+    fitted_rows = (FOLDS - 1) * max(sizes.values(), default=0)
+    at_once = min(fits_at_once(fitted_rows, spark.sparkContext.defaultParallelism), len(sizes) or 1)
+
+    def scores_at(day: int) -> list[DataFrame]:
+        return _scores_by_fold(table.where(F.col("cutoff_day") == day), learner, FOLDS * at_once)
+
+    parts = map_concurrently(spark, scores_at, sorted(sizes, reverse=True), at_once)
+    return union_all([_unscored(table.limit(0)), *(part for by_fold in parts for part in by_fold)])
 
 
 def backtest_detection(
@@ -170,19 +184,13 @@ def backtest_detection(
     dated = union_all(
         rows.select("uid", day_of(log).alias("day_no")) for log, rows in delivery.logs().items()
     )
-    weeks = dated.where(present("uid", "day_no")).groupBy("uid", week_end().alias("week_end"))
-    weeks = materialize(weeks.count())
-    last_cutoff = weeks.agg(F.max("week_end")).first()[0] or 0
-    onward = F.explode(F.sequence("week_end", F.lit(last_cutoff), F.lit(WEEK)))
-    so_far = weeks.withColumn("cutoff_day", onward).groupBy("cutoff_day", "uid")
+    last_day = dated.where(present("uid")).agg(F.max("day_no").alias("day_no"))
+    last_cutoff = last_day.select(F.when(present("day_no"), week_end())).first()[0] or 0
     folds = assign_folds(delivery.known_labels().withColumnRenamed("known_label", "label"))
-    users = so_far.agg(F.sum("count").alias("log_rows")).join(folds, "uid")
-    users = materialize(users.select("cutoff_day", "uid", "label", "log_rows", "fold"))
+    table = features_so_far(folds, delivery.logs(), range(WEEK, last_cutoff + 1, WEEK))
+    table = materialize(table, partition_by=["cutoff_day"])
 
-    learner, cutoffs = Learner(STANDARD_FEATURES, settings), range(WEEK, last_cutoff + 1, WEEK)
-    parts = map_concurrently(spark, lambda day: _scores_at(day, delivery, users, learner), cutoffs)
-    nobody = users.limit(0).withColumn("score", F.lit(None).cast("double"))
-    scored = union_all([nobody, *(part for by_fold in parts for part in by_fold)])
+    scored = _scores_by_cutoff(table, Learner(STANDARD_FEATURES, settings))
     flagged_on = F.when(is_flagged(), F.col("cutoff_day"))
     first_flagged = F.min(flagged_on).over(Window.partitionBy("uid").orderBy("cutoff_day"))
     result = folder.store("backtest.parquet", scored.withColumn("first_flagged_day", first_flagged))

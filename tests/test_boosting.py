@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.learning.boosting import BoostingRun
 from riskloom.learning.model import Learner, TrainingSet
+from riskloom.learning.search import Grid, search_grid
 from riskloom.learning.settings import BASELINE, TUNED, WEIGHTED, TreeSettings
 from riskloom.learning.validation import Folds, Stopping, validation_history
 from riskloom.operators.classes import ClassCounts
@@ -80,6 +81,12 @@ def test_many_rows_are_fitted_further_ahead(folds, fitted_rounds):
     assert fitted_rounds == [5] * 3
 
 
+def test_a_search_on_few_rows_is_not_fitted_to_its_round_limit(folds, folder, fitted_rounds):
+    flat = STUMPS.with_settings(min_split_gain=1e6)
+    [trial] = search_grid(folds, flat, Grid([2], [1], patience=1, max_rounds=10), folder)
+    assert (fitted_rounds, trial.best_round) == ([6] * 3, 1)
+
+
 def test_rounds_are_added_only_where_the_trees_stay_the_same():
     assert TUNED.is_extendable(10**9) and BASELINE.is_extendable(360_000)
     assert not BASELINE.is_extendable(360_001)
